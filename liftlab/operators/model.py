@@ -77,12 +77,19 @@ def user_revenue(checkout_orders: DataFrame) -> DataFrame:
 def user_funnel(arm_assignments: DataFrame, shoppers: DataFrame,
                 funnel_events: DataFrame, checkout_orders: DataFrame) -> DataFrame:
     """One outcome row per experiment and assigned, known, active shopper."""
+    return outcome_rows(arm_assignments, shoppers,
+                        event_flags(funnel_events.select("user_id", "event_name")),
+                        user_revenue(checkout_orders))
+
+
+def outcome_rows(arm_assignments: DataFrame, shoppers: DataFrame,
+                 flags: DataFrame, revenue: DataFrame) -> DataFrame:
+    """user_funnel from raw assignments and shoppers plus per-shopper flags and revenue."""
     assigned = first_assignments(arm_assignments)
     profiles = current_shoppers(
         shoppers.select("user_id", "acquisition_channel", "device", "country", "updated_at")
     ).drop("updated_at")
-    flags = event_flags(funnel_events.select("user_id", "event_name"))
-    revenue = user_revenue(checkout_orders).select("user_id", "revenue")
+    revenue = revenue.select("user_id", "revenue")
     joined = (assigned.join(profiles, "user_id")
               .join(flags, "user_id")
               .join(revenue, "user_id", "left"))

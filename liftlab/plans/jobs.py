@@ -7,11 +7,15 @@ filters reach the Parquet scans, so a job reads only the columns it uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.operators import (arrivals, diagnostics, inference, metrics, model, quality, readouts,
-                               resampling, sessions)
+from liftlab.operators import (arrivals, assignment, diagnostics, inference, metrics, model, quality,
+                               readouts, resampling, sessions)
+from liftlab.session import new_run_dir
+from liftlab.sources import exports
 from liftlab.sources.tables import load_raw_tables, read_table
 
 
@@ -304,3 +308,99 @@ def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return resampling.revenue_bootstrap_interval(_uf(spark, data_dir))
+
+
+# --- stored and exported outputs ------------------------------------------
+# These jobs write under a fresh folder of the session's store
+# (liftlab.session.store_root) and return what they wrote.
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the five typed tables, registers the model views, reports counts."""
+    from liftlab.plans import pipeline
+    folder = new_run_dir(spark, "warehouse")
+    return pipeline.warehouse_load(spark, load_raw_tables(spark, data_dir), folder)
+
+
+def summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the five summaries as headered CSV and reports the data lines written."""
+    from liftlab.plans import pipeline
+    folder = new_run_dir(spark, "summaries")
+    return exports.export_summaries(spark, pipeline.summaries_of(_uf(spark, data_dir)), folder)
+
+
+def decision_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes one JSON decision document per experiment and returns the documents."""
+    folder = new_run_dir(spark, "decisions")
+    dec = experiment_decision(spark, data_dir)
+    exports.write_decisions(dec, folder)
+    return exports.decision_documents(dec)
+
+
+def report_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON payload per experiment: the decision and the rows behind the dashboard."""
+    uf = _uf(spark, data_dir)
+    dec = inference.decision(inference.arm_counts(uf), _catalog(spark, data_dir))
+    return exports.report_payloads(dec, {
+        "summary": metrics.experiment_summary(uf),
+        "funnel": metrics.funnel_summary(uf),
+        "devices": metrics.segment_results(uf),
+        "channels": metrics.acquisition_results(uf),
+        "daily": metrics.daily_experiment_results(uf),
+    })
+
+
+def experiment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run to a decision per experiment, with stored checks, outcomes and exports."""
+    from liftlab.plans import pipeline
+    root = new_run_dir(spark, "experiment_run")
+    return pipeline.experiment_run(spark, load_raw_tables(spark, data_dir), root)
+
+
+def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash-based control/treatment split of every shopper for a new experiment."""
+    return assignment.assign_variants(read_table(spark, data_dir, "shoppers"))
+
+
+# --- streaming -----------------------------------------------------------
+# The raw event and order tables are consumed as streams of their files.
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from liftlab.sources import schemas
+    from liftlab.streaming.feeds import file_stream
+    return file_stream(spark, data_dir, schemas.RAW_SCHEMAS[name], file_name=f"{name}.parquet")
+
+
+def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams funnel events into a stored table of first receipts."""
+    from liftlab.streaming import ingest
+    root = new_run_dir(spark, "events_stream_ingest")
+    return ingest.ingest_to_end(_stream(spark, data_dir, "funnel_events"),
+                                os.path.join(root, "events"), os.path.join(root, "_checkpoint"))
+
+
+def streaming_user_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from liftlab.streaming import outcomes
+    return outcomes.stream_outcomes(
+        _stream(spark, data_dir, "funnel_events"), _stream(spark, data_dir, "checkout_orders"),
+        read_table(spark, data_dir, "arm_assignments"), read_table(spark, data_dir, "shoppers"),
+        new_run_dir(spark, "streaming_user_outcomes"))
+
+
+def streaming_funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from liftlab.streaming import outcomes
+    return outcomes.stream_funnel_summary(
+        _stream(spark, data_dir, "funnel_events"), _stream(spark, data_dir, "checkout_orders"),
+        read_table(spark, data_dir, "arm_assignments"), read_table(spark, data_dir, "shoppers"),
+        new_run_dir(spark, "streaming_funnel_summary"))
+
+
+def streaming_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from liftlab.streaming import arrivals as stream_arrivals
+    return stream_arrivals.stream_hourly_arrivals(_stream(spark, data_dir, "funnel_events"),
+                                                  new_run_dir(spark, "streaming_hourly_arrivals"))
+
+
+def streaming_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from liftlab.streaming import arrivals as stream_arrivals
+    return stream_arrivals.stream_event_time_windows(_stream(spark, data_dir, "funnel_events"),
+                                                     new_run_dir(spark, "streaming_event_time_windows"))

@@ -51,11 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: liftlab.store.dir, else under the checkpoint folder."""
+    """Shared folder for stored tables.
+
+    liftlab.store.dir when set; else a folder under spark.checkpoint.dir; else
+    a folder under the session's table warehouse (spark.sql.warehouse.dir).
+    """
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured
-    return os.path.join(checkpoint_dir(spark), "liftlab-store")
+    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint:
+        return os.path.join(checkpoint, "liftlab-store")
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "liftlab-store")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
