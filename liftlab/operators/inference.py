@@ -66,15 +66,19 @@ def _arm_aggs(keep: Column | None = None) -> list[Column]:
     ]
 
 
-def arm_counts(uf: DataFrame, by: Sequence[str] = (), keep: Column | None = None) -> DataFrame:
+def arm_counts(uf: DataFrame, by: Sequence[str] = (), keep: Column | None = None,
+               extra: Sequence[Column] = ()) -> DataFrame:
     """Per experiment (and `by`), users and purchasers of control and treatment.
 
     `keep` optionally restricts which rows are counted while every group of
-    the input still gets its row.
+    the input still gets its row; `extra` aggregates ride along in the same pass.
     """
-    g = uf.groupBy("experiment_id", *by).agg(*_arm_aggs(keep))
+    g = uf.groupBy("experiment_id", *by).agg(*_arm_aggs(keep), *extra)
     return g.select("experiment_id", *by, "control_users", "control_conversions",
-                    "treatment_users", "treatment_conversions")
+                    "treatment_users", "treatment_conversions",
+                    *[c for c in g.columns if c not in (
+                        "experiment_id", *by, "control_users", "control_conversions",
+                        "treatment_users", "treatment_conversions")])
 
 
 def plan_parameters(catalog: DataFrame) -> DataFrame:

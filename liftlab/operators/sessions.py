@@ -33,44 +33,56 @@ def session_funnel(funnel_events: DataFrame) -> DataFrame:
                  F.min(ts).alias("first_event_at"), F.max(ts).alias("last_event_at")))
 
 
-def visit_steps(funnel_events: DataFrame, steps=ORDERED_STEPS) -> DataFrame:
+def timed_first_receipts(funnel_events: DataFrame) -> DataFrame:
+    """First receipts with a parsed event time: session_id, user_id, event_name, ts."""
+    ev = first_receipts(funnel_events.select("event_id", "received_at", "session_id", "user_id",
+                                             "event_name", "event_at"))
+    return (ev.select("session_id", "user_id", "event_name", parse_time("event_at").alias("ts"))
+            .where(F.col("ts").isNotNull()))
+
+
+def visit_steps(events: DataFrame, steps=ORDERED_STEPS, store=None) -> DataFrame:
     """Per visit: its shopper and the deepest step reached in strict order (0 to len(steps)).
 
-    Step 1 is reached at the earliest time of its event; step k+1 at the
-    earliest time of its event strictly after step k was reached. Each step is
-    one aggregation of that step's events against the visits that reached the
-    previous step, so no visit's events are ever gathered into one row.
+    `events` are timed first receipts (see timed_first_receipts). Step 1 is
+    reached at the earliest time of its event; step k+1 at the earliest time
+    of its event strictly after step k was reached. Each step is one
+    aggregation of that step's events joined to the visits that reached the
+    previous step, so a visit's events are never gathered into one row, and
+    each step's table depends only on the one before it. `store(df, name)`,
+    when given, stores each step's table so later steps do not recompute it.
     """
-    ev = first_receipts(funnel_events.select("event_id", "received_at", "session_id", "user_id",
-                                             "event_name", "event_at"))
-    ev = ev.select("session_id", "user_id", "event_name",
-                   parse_time("event_at").alias("ts")).where(F.col("ts").isNotNull())
-    visits = ev.groupBy("session_id").agg(
+    keep = store or (lambda df, name: df)
+    visits = events.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
-        F.min(F.when(F.col("event_name") == F.lit(steps[0]), F.col("ts"))).alias("_t1"))
-    reached = visits.select("session_id", "user_id",
-                            F.when(F.col("_t1").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("step"),
-                            F.col("_t1").alias("_t"))
+        F.min(F.when(F.col("event_name") == F.lit(steps[0]), F.col("ts"))).alias("t1"))
+    visits = keep(visits, "visits")
+    reached = [visits.where(F.col("t1").isNotNull()).select("session_id", F.col("t1").alias("t"))]
     for k, name in enumerate(steps[1:], start=2):
-        frontier = reached.where(F.col("step") == k - 1).select("session_id", F.col("_t").alias("_prev"))
-        nxt = (ev.where(F.col("event_name") == F.lit(name)).select("session_id", "ts")
-               .join(frontier, "session_id")
-               .where(F.col("ts") > F.col("_prev"))
-               .groupBy("session_id").agg(F.min("ts").alias("_tk")))
-        reached = (reached.join(nxt, "session_id", "left")
-                   .select("session_id", "user_id",
-                           F.when(F.col("_tk").isNotNull(), F.lit(k)).otherwise(F.col("step")).alias("step"),
-                           F.coalesce(F.col("_tk"), F.col("_t")).alias("_t")))
-    return reached.select("session_id", "user_id", "step")
+        prev = reached[-1].withColumnRenamed("t", "_prev")
+        reached.append(keep(
+            events.where(F.col("event_name") == F.lit(name)).select("session_id", "ts")
+            .join(prev, "session_id")
+            .where(F.col("ts") > F.col("_prev"))
+            .groupBy("session_id").agg(F.min("ts").alias("t")), f"step{k}"))
+    depth = None
+    for k, table in enumerate(reached, start=1):
+        marked = table.select("session_id", F.lit(k).alias("step"))
+        depth = marked if depth is None else depth.unionByName(marked)
+    deepest = depth.groupBy("session_id").agg(F.max("step").alias("step"))
+    return (visits.select("session_id", "user_id").join(deepest, "session_id", "left")
+            .select("session_id", "user_id", F.coalesce("step", F.lit(0)).alias("step")))
 
 
-def ordered_session_funnel(uf: DataFrame, funnel_events: DataFrame, steps=ORDERED_STEPS) -> DataFrame:
+def ordered_session_funnel(uf: DataFrame, timed_events: DataFrame, steps=ORDERED_STEPS,
+                           store=None) -> DataFrame:
     """Per experiment and arm, visits reaching each step 0..n of the strict in-order funnel.
 
-    Visits are first counted per (shopper, deepest step), which bounds the
-    rows per shopper by the number of steps before meeting user_funnel.
+    `timed_events` are timed first receipts. Visits are first counted per
+    (shopper, deepest step), which bounds the rows per shopper by the number
+    of steps before meeting user_funnel.
     """
-    per_user = (visit_steps(funnel_events, steps).where(F.col("user_id").isNotNull())
+    per_user = (visit_steps(timed_events, steps, store).where(F.col("user_id").isNotNull())
                 .groupBy("user_id", "step").agg(F.count(F.lit(1)).alias("_n")))
     arms = uf.select("experiment_id", "user_id", "variant")
     j = per_user.join(arms, "user_id")

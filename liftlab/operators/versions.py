@@ -1,9 +1,10 @@
 """Picking one row per key from versioned or redelivered records.
 
-Each helper is one hash aggregation on the key with a max or min over a
-struct whose first field orders the versions. Spark combines it map-side, so a
-key with very many rows is reduced before the shuffle and never lands whole
-in one task.
+Each helper is one aggregation on the key with max_by or min_by: the row (as a
+struct) whose ordering value is greatest or smallest. Spark combines it
+map-side, so a key with very many rows is reduced before the shuffle and
+never lands whole in one task. Rows that tie on the ordering are copies by
+the tables' contract, so whichever is kept is the same row.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: bool) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
-    order_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, *[F.col(c) for c in others])
-    agg = F.max(packed) if latest else F.min(packed)
+    if not others:
+        return df.select(*keys).distinct()
+    packed = F.struct(*[F.col(c) for c in others])
+    ordering = order[0] if len(order) == 1 else F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    agg = F.max_by(packed, ordering) if latest else F.min_by(packed, ordering)
     picked = df.groupBy(*keys).agg(agg.alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
@@ -26,8 +29,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: b
 def latest_rows(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """Per key, the row with the greatest version_col.
 
-    Rows that tie on key and version are expected to be copies; among them
-    the greatest row is kept, so the choice is deterministic.
+    Rows that tie on key and version are expected to be copies.
     """
     return _pick(df, keys, [F.col(version_col)], latest=True)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from liftlab.operators import (arrivals, assignment, diagnostics, inference, metrics, model, quality,
                                readouts, resampling, sessions)
-from liftlab.session import new_run_dir
+from liftlab.session import materialize, new_run_dir
 from liftlab.sources import exports
 from liftlab.sources.tables import load_raw_tables, read_table
 
@@ -208,8 +208,12 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict in-order visit funnel; the timed first receipts are stored once for the steps."""
     t = load_raw_tables(spark, data_dir)
-    return sessions.ordered_session_funnel(model.user_funnel_of(t), t.funnel_events)
+    run = new_run_dir(spark, "ordered_session_funnel")
+    timed = materialize(sessions.timed_first_receipts(t.funnel_events), os.path.join(run, "timed_events"))
+    return sessions.ordered_session_funnel(model.user_funnel_of(t), timed,
+                                           store=lambda df, name: materialize(df, os.path.join(run, name)))
 
 
 # --- readouts ------------------------------------------------------------
@@ -293,11 +297,10 @@ def bot_filtered_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     uf = model.user_funnel_of(t)
     auto = diagnostics.automated_shoppers(t.shoppers, t.funnel_events).withColumn("_auto", F.lit(True))
     flagged = uf.join(auto, "user_id", "left").withColumn("_auto", F.coalesce("_auto", F.lit(False)))
-    counts = inference.arm_counts(flagged, keep=~F.col("_auto"))
-    removed = flagged.groupBy("experiment_id").agg(
-        F.count_if(inference.is_two_arm() & F.col("_auto")).alias("removed_users"))
-    dec = inference.decision(counts, t.experiment_catalog)
-    return dec.join(removed, "experiment_id").select(
+    counts = inference.arm_counts(flagged, keep=~F.col("_auto"), extra=[
+        F.count_if(inference.is_two_arm() & F.col("_auto")).alias("removed_users")])
+    dec = inference.decision(counts.drop("removed_users"), t.experiment_catalog)
+    return dec.join(counts.select("experiment_id", "removed_users"), "experiment_id").select(
         "experiment_id", "removed_users", "control_users", "treatment_users", "absolute_lift",
         "p_value", "srm_passed", "adequately_powered", "recommendation")
 
@@ -337,8 +340,11 @@ def decision_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON payload per experiment: the decision and the rows behind the dashboard."""
-    uf = _uf(spark, data_dir)
+    """One JSON payload per experiment: the decision and the rows behind the dashboard.
+
+    The outcome rows feed six branches, so they are stored once first.
+    """
+    uf = materialize(_uf(spark, data_dir), os.path.join(new_run_dir(spark, "report_payload"), "user_funnel"))
     dec = inference.decision(inference.arm_counts(uf), _catalog(spark, data_dir))
     return exports.report_payloads(dec, {
         "summary": metrics.experiment_summary(uf),

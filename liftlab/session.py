@@ -68,3 +68,14 @@ def store_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a storing job, never reused by another run."""
     return os.path.join(store_root(spark), job, f"run-{uuid.uuid4().hex}")
+
+
+def materialize(df, folder: str):
+    """Writes df as Parquet to a folder of the shared store and returns it read back.
+
+    Used where one intermediate feeds several branches of a job: the work is
+    done once and the lineage is cut, so a lost executor recomputes from the
+    stored table instead of from the raw input.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
