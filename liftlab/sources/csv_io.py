@@ -27,6 +27,9 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
+    # Values are kept exactly: Spark would otherwise trim white space on write.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
