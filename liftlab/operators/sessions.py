@@ -85,15 +85,14 @@ def ordered_session_funnel(uf: DataFrame, timed_events: DataFrame, steps=ORDERED
     per_user = (visit_steps(timed_events, steps, store).where(F.col("user_id").isNotNull())
                 .groupBy("user_id", "step").agg(F.count(F.lit(1)).alias("_n")))
     arms = uf.select("experiment_id", "user_id", "variant")
-    j = per_user.join(arms, "user_id")
-    by_depth = j.groupBy("experiment_id", "variant", "step").agg(F.sum("_n").alias("_n"))
-    grid = (by_depth.select("experiment_id", "variant").distinct()
-            .select("experiment_id", "variant",
-                    F.explode(F.sequence(F.lit(0), F.lit(len(steps)))).alias("step")))
-    reach = (grid.join(by_depth.withColumnRenamed("step", "_depth"), ["experiment_id", "variant"])
-             .where(F.col("_depth") >= F.col("step"))
-             .groupBy("experiment_id", "variant", "step")
-             .agg(F.sum("_n").cast("long").alias("visits")))
-    return (grid.join(reach, ["experiment_id", "variant", "step"], "left")
-            .select("experiment_id", "variant", F.col("step").cast("int").alias("step"),
-                    F.coalesce("visits", F.lit(0)).cast("long").alias("visits")))
+    by_depth = (per_user.join(arms, "user_id")
+                .groupBy("experiment_id", "variant", "step").agg(F.sum("_n").alias("_n")))
+    # Each depth counts towards every step up to it; every step 0..n gets a
+    # row (zero when no visit reaches it), and a null variant stays a group.
+    spread = by_depth.select(
+        "experiment_id", "variant", F.col("step").alias("_depth"), "_n",
+        F.explode(F.sequence(F.lit(0), F.lit(len(steps)))).alias("step"))
+    return (spread.groupBy("experiment_id", "variant", "step")
+            .agg(F.sum(F.when(F.col("_depth") >= F.col("step"), F.col("_n")).otherwise(F.lit(0)))
+                 .cast("long").alias("visits"))
+            .select("experiment_id", "variant", F.col("step").cast("int").alias("step"), "visits"))

@@ -30,13 +30,13 @@ def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows and new events by name over everything consumed so far."""
     rows = (read_store(spark, os.path.join(root, "rows"))
-            .groupBy("window_start", "event_name").agg(F.sum("rows").cast("long").alias("rows")))
+            .select("window_start", "event_name", "rows", F.lit(0).cast("long").alias("new_events")))
     new = (read_store(spark, os.path.join(root, "first"))
-           .groupBy(utc_hour("received_at").alias("window_start"), "event_name")
-           .agg(F.count(F.lit(1)).alias("new_events")))
-    return (rows.join(new, ["window_start", "event_name"], "left")
-            .select("window_start", "event_name", "rows",
-                    F.coalesce("new_events", F.lit(0)).cast("long").alias("new_events")))
+           .select(utc_hour("received_at").alias("window_start"), "event_name",
+                   F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("new_events")))
+    # A union and one aggregation (not a join), so a null event name stays its own group.
+    return (rows.unionByName(new).groupBy("window_start", "event_name")
+            .agg(F.sum("rows").cast("long").alias("rows"), F.sum("new_events").cast("long").alias("new_events")))
 
 
 def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:

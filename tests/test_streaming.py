@@ -81,9 +81,12 @@ def test_hourly_arrivals_match_batch_counts(spark, data_root, scratch_dir):
     rows = events.groupBy(utc_hour("received_at").alias("window_start"), "event_name").agg(F.count(F.lit(1)).alias("rows"))
     new = (first_receipts(events).groupBy(utc_hour("received_at").alias("window_start"), "event_name")
            .agg(F.count(F.lit(1)).alias("new_events")))
-    want = rows.join(new, ["window_start", "event_name"], "left").select(
-        "window_start", "event_name", "rows", F.coalesce("new_events", F.lit(0)).cast("long").alias("new_events"))
+    want = rows.join(new, rows["window_start"].eqNullSafe(new["window_start"])
+                     & rows["event_name"].eqNullSafe(new["event_name"]), "left").select(
+        rows["window_start"], rows["event_name"], "rows",
+        F.coalesce("new_events", F.lit(0)).cast("long").alias("new_events"))
     assert_same_rows(rows_of(got), rows_of(want), "hourly")
+    assert any(r.event_name is None and r.new_events > 0 for r in rows_of(got) and got.collect())
 
 
 def test_event_time_windows_close_and_count(spark, data_root, scratch_dir):
