@@ -287,6 +287,12 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.approx_daily_active_users(model.user_funnel_of(t), t.funnel_events)
 
 
+def sketched_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog daily actives straight from raw events (relative error about 1%)."""
+    t = load_raw_tables(spark, data_dir)
+    return diagnostics.sketched_daily_active_users(model.user_funnel_of(t), t.funnel_events)
+
+
 def revenue_winsorized_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.revenue_winsorized_per_user(_uf(spark, data_dir))
 
