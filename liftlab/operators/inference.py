@@ -321,7 +321,9 @@ def experiment_runtime_estimate(uf: DataFrame, counts: DataFrame, catalog: DataF
         "days_observed", F.coalesce("days_observed", F.lit(0)).cast("long"))
     pace_ok = (F.col("days_observed") > 0) & (F.col("smaller_arm") > 0)
     pace = F.when(pace_ok, F.col("smaller_arm") / F.col("days_observed"))
-    remaining = F.greatest(F.lit(0), F.col("required_users_per_variant") - F.col("smaller_arm"))
+    # greatest() skips nulls, so an unknown requirement is kept null explicitly.
+    remaining = F.when(F.col("required_users_per_variant").isNotNull(),
+                       F.greatest(F.lit(0), F.col("required_users_per_variant") - F.col("smaller_arm")))
     days_needed = F.when(remaining == 0, F.lit(0)).otherwise(F.ceil(remaining / pace))
     return df.select(
         "experiment_id", "days_observed", "smaller_arm", pace.alias("daily_pace"),

@@ -142,7 +142,9 @@ def quality_gate(variant_domain: DataFrame, single_assignment: DataFrame,
     def per_experiment(check: str, violations: DataFrame) -> DataFrame:
         counts = violations.groupBy(F.col("experiment_id").alias("scope")).agg(
             F.count(F.lit(1)).alias("violations"))
-        return (experiments.join(counts, "scope", "left")
+        # Outer join: catalog experiments without violations get 0, and
+        # experiments seen only in the violations keep their row.
+        return (experiments.join(counts, "scope", "full")
                 .select(F.lit(check).alias("check_name"), "scope",
                         F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 

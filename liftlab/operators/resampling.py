@@ -39,11 +39,16 @@ def poisson_one_thresholds(max_k: int = 16) -> list[float]:
 
 
 def poisson_weight(u: Column) -> Column:
-    """Poisson(1) draw from a uniform u in [0, 1) by inverting the distribution function."""
-    w = F.lit(0)
-    for c in poisson_one_thresholds():
-        w = w + F.when(u >= F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    return w
+    """Poisson(1) draw from a uniform u in [0, 1) by inverting the distribution function.
+
+    A CASE chain stops at the first threshold above u, so most draws (0, 1 or
+    2) take one to three comparisons.
+    """
+    thresholds = poisson_one_thresholds()
+    w = F.when(u < F.lit(thresholds[0]), F.lit(0))
+    for k, c in enumerate(thresholds[1:], start=1):
+        w = w.when(u < F.lit(c), F.lit(k))
+    return w.otherwise(F.lit(len(thresholds)))
 
 
 def _uniform(*cols: Column) -> Column:
@@ -53,10 +58,15 @@ def _uniform(*cols: Column) -> Column:
 def replicate_sums(uf: DataFrame, value: Column, replicates: int = DEFAULT_REPLICATES,
                    seed: int = DEFAULT_SEED) -> DataFrame:
     """Per experiment, arm and replicate: sum of weights and weighted sum of `value`."""
-    rows = uf.where(is_two_arm()).select("experiment_id", "user_id", "variant", value.alias("_v"))
+    rows = uf.where(is_two_arm()).select(
+        "experiment_id", "variant", value.alias("_v"),
+        F.xxhash64(F.lit(seed), F.col("experiment_id"), F.col("user_id")).alias("_h"))
+    # The expansion multiplies rows by the replicate count inside the map
+    # stage, so spread the input over every core first (small outcome tables
+    # arrive in very few partitions).
+    rows = rows.repartition(max(1, uf.sparkSession.sparkContext.defaultParallelism))
     rep = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson_weight(_uniform(F.lit(seed), F.col("experiment_id"), F.col("user_id"), F.col("replicate")))
-    rep = rep.withColumn("_w", w)
+    rep = rep.withColumn("_w", poisson_weight(_uniform(F.col("_h"), F.col("replicate"))))
     return rep.groupBy("experiment_id", "replicate").agg(
         F.sum(F.when(is_control(), F.col("_w"))).alias("wc"),
         F.sum(F.when(is_control(), F.col("_w") * F.col("_v"))).alias("sc"),

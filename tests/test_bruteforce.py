@@ -214,3 +214,21 @@ def test_session_funnel_counts_each_event_once(odd):
 def test_normal_tail_helper(spark):
     r = spark.range(1).select(stats.normal_two_sided_p(F.lit(1.959963984540054)).alias("p")).collect()[0]
     assert r.p == pytest.approx(0.05, rel=1e-12)
+
+
+def test_runtime_estimate_definitions(spark):
+    from tests.builders import catalog, outcome_rows
+    import datetime as dt
+    uf = outcome_rows(spark, {"ok": {"control": (30, 100), "treatment": (35, 100)},
+                              "zero": {"control": (0, 50), "treatment": (5, 50)}})
+    uf = uf.withColumn("assigned_at", F.lit(dt.datetime(2026, 3, 2, 12, 0)))
+    cat = catalog(spark, [(e, ["control", "treatment"], [0.5, 0.5], 0.05, 0.05, 0.8) for e in ("ok", "zero")])
+    got = {r.experiment_id: r for r in
+           inference.experiment_runtime_estimate(uf, inference.arm_counts(uf), cat).collect()}
+    ok = got["ok"]
+    req = inference.power_check(inference.arm_counts(uf), cat).where("experiment_id = 'ok'").collect()[0]
+    assert ok.days_observed == 1 and ok.daily_pace == 100.0
+    assert ok.remaining_users == max(0, req.required_users_per_variant - 100)
+    assert ok.days_needed == math.ceil(ok.remaining_users / 100.0)
+    zero = got["zero"]
+    assert zero.remaining_users is None and zero.days_needed is None and zero.daily_pace == 50.0

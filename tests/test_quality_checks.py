@@ -68,7 +68,8 @@ def test_both_variants_and_gate(spark):
     assert rows[("variant_domain", "e1")] == (0, True)
     assert rows[("primary_key", "experiment_catalog")] == (0, True)
     assert rows[("both_arms", "e2")] == (1, False)
-    assert len(rows) == 3 * 2 + 4
+    assert rows[("variant_domain", "e9")] == (1, False)
+    assert len(rows) == 3 * 2 + 1 + 4
 
 
 def test_time_quarantine_and_orphans(spark):
