@@ -99,6 +99,22 @@ def outcome_rows(arm_assignments: DataFrame, shoppers: DataFrame,
     )
 
 
+def assigned_profiles(arm_assignments: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """First assignments joined to current shopper profiles (unknown shoppers drop out)."""
+    profiles = current_shoppers(
+        shoppers.select("user_id", "acquisition_channel", "device", "country", "updated_at")
+    ).drop("updated_at")
+    return first_assignments(arm_assignments).join(profiles, "user_id").select(
+        "experiment_id", "user_id", "acquisition_channel", "device", "country", "variant", "assigned_at")
+
+
+def assigned_active(arm_assignments: DataFrame, shoppers: DataFrame, funnel_events: DataFrame) -> DataFrame:
+    """assigned_profiles joined to stage flags: only shoppers with at least one event remain."""
+    flags = event_flags(funnel_events.select("user_id", "event_name"))
+    return assigned_profiles(arm_assignments, shoppers).join(flags, "user_id").select(
+        *[c for c in USER_FUNNEL_COLUMNS if c != "revenue"])
+
+
 def user_funnel_of(tables) -> DataFrame:
     """user_funnel over a RawTables bundle."""
     return user_funnel(tables.arm_assignments, tables.shoppers,

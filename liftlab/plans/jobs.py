@@ -48,6 +48,45 @@ def user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _uf(spark, data_dir)
 
 
+def join_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First assignment per experiment and shopper, with the shopper's current profile."""
+    t = load_raw_tables(spark, data_dir)
+    return model.assigned_profiles(t.arm_assignments, t.shoppers)
+
+
+def join_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned, known shoppers with their stage flags; shoppers without events drop out."""
+    t = load_raw_tables(spark, data_dir)
+    return model.assigned_active(t.arm_assignments, t.shoppers, t.funnel_events)
+
+
+def join_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome rows with revenue attached (0 for shoppers without orders)."""
+    return _uf(spark, data_dir)
+
+
+def join_assignment_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rows with their UTC assignment date, the key of the daily cohorts."""
+    return metrics.with_experiment_date(_uf(spark, data_dir))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw table."""
+    from liftlab.sources.csv_io import table_row_counts
+    return table_row_counts(load_raw_tables(spark, data_dir).as_dict())
+
+
+def model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers user_funnel and the five summaries as named views; returns each view's row count."""
+    from liftlab.plans import pipeline
+    from liftlab.sources.csv_io import table_row_counts
+    uf = _uf(spark, data_dir)
+    pipeline.register_model_views(uf)
+    names = ["user_funnel", *pipeline.SUMMARY_BUILDERS]
+    counts = table_row_counts({name: spark.table(name) for name in names})
+    return counts.withColumnRenamed("table_name", "view_name")
+
+
 # --- summaries -----------------------------------------------------------
 
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:

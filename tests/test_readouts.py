@@ -69,3 +69,16 @@ def test_headline_revenue_impact(spark):
     assert r.total_users == 3 and r.smaller_arm == 1
     assert r.revenue_impact == Decimal("15.50")
     assert r.relative_lift == -0.5 and r.revenue_per_user_diff == 25.5 / 2 - 10.0
+
+
+def _null_first_key(row, n):
+    return tuple((v is not None, v) for v in row[:n])
+
+
+def test_segment_outputs_are_ordered_nulls_first(spark, data_root):
+    uf = jobs.user_funnel(spark, f"{data_root}/odd")
+    for df in (metrics.segment_results(uf), metrics.acquisition_results(uf), metrics.country_results(uf),
+               metrics.daily_experiment_results(uf)):
+        rows = [tuple(r) for r in df.collect()]
+        assert rows == sorted(rows, key=lambda r: _null_first_key(r, 3))
+        assert any(r[1] is None for r in rows) or any(r[2] is None for r in rows)
