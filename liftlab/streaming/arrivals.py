@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import parse_plausible_time, utc_hour
 from liftlab.operators.versions import first_receipts
 from liftlab.streaming.feeds import read_store, run_to_end, write_batch
+from liftlab.streaming.ingest import drop_seen
 
 # Lateness allowed before an event-time hour is closed.
 DEFAULT_LATENESS = "2 hours"
@@ -21,9 +22,7 @@ def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
             .agg(F.count(F.lit(1)).alias("rows")))
     write_batch(rows, os.path.join(root, "rows"), batch_id)
     first = first_receipts(batch.select("event_id", "received_at", "event_name"))
-    seen = read_store(spark, os.path.join(root, "first"), before_batch=batch_id)
-    if seen is not None:
-        first = first.join(seen.select("event_id"), "event_id", "left_anti")
+    first = drop_seen(spark, first, os.path.join(root, "first"), batch_id)
     write_batch(first, os.path.join(root, "first"), batch_id)
 
 

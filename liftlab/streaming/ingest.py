@@ -2,15 +2,17 @@
 
 Each micro-batch keeps the earliest receipt of every event_id in the batch,
 drops ids already stored by earlier batches (however late the redelivery),
-parses event_at to UTC and appends the rest as the batch's folder.
+parses event_at to UTC and appends the rest as the batch's folder. Bound the
+micro-batch (maxFilesPerTrigger or maxBytesPerTrigger on the source) so its
+ids can be broadcast when probing the store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_time
+from liftlab.operators.joins import join_small
 from liftlab.operators.versions import first_receipts
 from liftlab.streaming.feeds import read_store, run_to_end, write_batch
 
@@ -18,11 +20,23 @@ INGESTED_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_at
                     "received_at", "user_agent")
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
-    first = first_receipts(batch)
+def drop_seen(spark: SparkSession, rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """rows without the event_ids stored by earlier batches.
+
+    The batch's own ids (bounded by the trigger size, and checked before the
+    broadcast) probe the store, so the store is scanned on its event_id
+    column only and never shuffled; only the matches come back to be removed.
+    """
     seen = read_store(spark, store, before_batch=batch_id)
-    if seen is not None:
-        first = first.join(seen.select("event_id"), "event_id", "left_anti")
+    if seen is None:
+        return rows
+    ids = rows.select("event_id")
+    hits = join_small(seen.select("event_id"), ids, "event_id", "left_semi")
+    return rows.join(hits.distinct(), "event_id", "left_anti")
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
+    first = drop_seen(spark, first_receipts(batch), store, batch_id)
     out = first.withColumn("event_at_utc", parse_time("event_at")).select(*INGESTED_COLUMNS)
     write_batch(out, store, batch_id)
 
@@ -50,4 +64,3 @@ def ingest_to_end(events: DataFrame, store: str, checkpoint: str) -> DataFrame:
     return ingested_events(events.sparkSession, store)
 
 
-__all__ = ["ingest_batch", "start_ingest", "ingested_events", "ingest_to_end", "F"]
