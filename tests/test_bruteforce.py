@@ -232,3 +232,20 @@ def test_runtime_estimate_definitions(spark):
     assert ok.days_needed == math.ceil(ok.remaining_users / 100.0)
     zero = got["zero"]
     assert zero.remaining_users is None and zero.days_needed is None and zero.daily_pace == 50.0
+
+
+@pytest.mark.parametrize("pct", [50, 90, 99])
+def test_revenue_caps_exact_on_skewed_amounts(spark, pct):
+    import random
+    from decimal import Decimal
+    rnd = random.Random(7)
+    # Made-up revenues: mostly zero, a long tail, a few negatives.
+    vals = [0.0] * 3000 + [round(rnd.lognormvariate(3, 1.5), 2) for _ in range(2000)] + [-5.0, -0.01]
+    rows = [("e1" if i % 3 else "e2", f"u{i}", "control", 0, Decimal(f"{v:.2f}")) for i, v in enumerate(vals)]
+    uf = spark.createDataFrame(rows, "experiment_id string, user_id string, variant string, purchased int, "
+                                     "revenue decimal(18,2)")
+    got = {r.experiment_id: r.cap for r in diagnostics.revenue_caps(uf, pct).collect()}
+    for e in ("e1", "e2"):
+        v = sorted(float(r[4]) for r in rows if r[0] == e)
+        k = next(i for i in range(1, len(v) + 1) if i * 100 >= pct * len(v))
+        assert got[e] == pytest.approx(v[k - 1])
