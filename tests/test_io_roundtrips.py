@@ -118,3 +118,28 @@ def test_upserts_ignore_batching_order_and_replays(spark, data_root, scratch_dir
                                      [key], "updated_at")
     assert_same_rows(rows_of(forward), expected, "forward")
     assert_same_rows(rows_of(backward), expected, "backward")
+
+
+def test_report_payload_lists_are_the_summaries_in_key_order(spark, data_root):
+    from liftlab.operators import metrics
+    from liftlab.plans import jobs
+    d = f"{data_root}/odd"
+    payloads = {r.experiment_id: json.loads(r.payload) for r in jobs.report_payload(spark, d).collect()}
+    uf = jobs.user_funnel(spark, d)
+    sources = {"summary": (metrics.experiment_summary(uf), 2), "funnel": (metrics.funnel_summary(uf), 2),
+               "devices": (metrics.segment_results(uf), 3), "channels": (metrics.acquisition_results(uf), 3),
+               "daily": (metrics.daily_experiment_results(uf), 3)}
+    for key, (df, nkeys) in sources.items():
+        by_exp: dict = {}
+        for r in df.collect():
+            row = {k: (str(v) if k == "experiment_date" and v is not None else
+                       float(v) if hasattr(v, "as_tuple") else v) for k, v in r.asDict().items()}
+            by_exp.setdefault(r.experiment_id, []).append(row)
+        for exp, payload in payloads.items():
+            got = payload[key]
+            want = sorted(by_exp.get(exp, []), key=lambda x: tuple((x[c] is not None, x[c]) for c in list(x)[:nkeys]))
+            assert [{k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
+                     for k, v in g.items()} for g in got] == \
+                   [{k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
+                     for k, v in w.items()} for w in want], (exp, key)
+    assert all(set(p) == {"result", *sources} for p in payloads.values())
