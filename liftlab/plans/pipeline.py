@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.operators import inference, metrics, model, quality
+from liftlab.session import run_concurrently
 from liftlab.sources import exports, warehouse
 from liftlab.sources.tables import RawTables
 
@@ -107,8 +108,8 @@ def run_quality_checks(stored: dict[str, DataFrame], uf: DataFrame, folder: str,
         "both_variants": quality.check_both_variants(uf, catalog),
         "primary_keys": quality.check_primary_keys(stored),
     }
-    for name, df in checks.items():
-        df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    run_concurrently({name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(os.path.join(folder, n)))
+                      for name, df in checks.items()})
     kept = {name: spark.read.parquet(os.path.join(folder, name)) for name in checks}
     gate = quality.quality_gate(kept["variant_domain"], kept["single_assignment"],
                                 kept["both_variants"], kept["primary_keys"], catalog)

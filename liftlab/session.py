@@ -42,14 +42,6 @@ def build_session(app_name: str = "liftlab", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
-    return path
-
-
 def store_root(spark: SparkSession) -> str:
     """Shared folder for stored tables.
 
@@ -79,3 +71,23 @@ def materialize(df, folder: str):
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Runs independent Spark actions as concurrent jobs and returns their results by name.
+
+    Each task is a function of no arguments that runs one action (a write or
+    a count). Spark schedules jobs from several threads side by side, which
+    keeps executors busy when each job alone is small; the first failure is
+    raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+        if errors:
+            raise errors[0]
+        return {name: f.result() for name, f in futures.items()}

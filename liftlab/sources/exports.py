@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlab.session import run_concurrently
 from liftlab.sources.csv_io import read_csv, write_csv
 
 
@@ -16,11 +17,11 @@ def export_summaries(spark: SparkSession, summaries: dict[str, DataFrame], folde
     The count is taken by reading each folder back with the summary's schema,
     so it is the number of rows that actually landed.
     """
+    paths = {name: os.path.join(folder, name) for name in summaries}
+    run_concurrently({name: (lambda n=name: write_csv(summaries[n], paths[n])) for name in summaries})
     counts = []
     for name, df in summaries.items():
-        path = os.path.join(folder, name)
-        write_csv(df, path)
-        written = read_csv(spark, path, df.schema)
+        written = read_csv(spark, paths[name], df.schema)
         counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("summary_name"), "rows"))
     out = counts[0]

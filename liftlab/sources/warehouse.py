@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import is_unreadable, parse_time
+from liftlab.session import run_concurrently
 from liftlab.sources import schemas
 
 
@@ -39,11 +40,16 @@ def bad_time_rows(name: str, df: DataFrame):
 
 
 def store_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Writes each typed table to folder/<table> as Parquet, replacing earlier contents."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = os.path.join(folder, name)
-        typed_table(name, df).write.mode("overwrite").parquet(paths[name])
+    """Writes each typed table to folder/<table> as Parquet, replacing earlier contents.
+
+    The tables are independent, so they are written as concurrent jobs.
+    """
+    paths = {name: os.path.join(folder, name) for name in tables}
+
+    def writer(name: str):
+        return lambda: typed_table(name, tables[name]).write.mode("overwrite").parquet(paths[name])
+
+    run_concurrently({name: writer(name) for name in tables})
     return paths
 
 
