@@ -4,20 +4,24 @@ The event stream merges per-shopper stage flags (max per batch) and the order
 stream merges order versions into batch folders. Merging is a maximum for
 flags and a latest-version pick for orders, both insensitive to repeats,
 order and batch boundaries, so redeliveries, re-sent orders and replayed
-batches change nothing and late rows still count. The outcome table joins the
-merged state with the assignment and shopper tables.
+batches change nothing and late rows still count. After each micro-batch the
+outcome rows of the shoppers it touched are recomputed from the merged state
+and stored, so the outcome table is current batch by batch.
 """
 
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.operators import metrics, model
-from liftlab.streaming.feeds import read_store, run_to_end, write_batch
+from liftlab.operators.joins import join_small
+from liftlab.operators.versions import latest_rows
+from liftlab.streaming.feeds import batch_folder, read_store, run_to_end, write_batch
 
 
 @dataclass(frozen=True)
@@ -42,50 +46,77 @@ class OutcomeStore:
         return os.path.join(self.root, "_checkpoints", name)
 
 
-def start_flag_merge(events: DataFrame, store: OutcomeStore):
+def refresh_touched(spark: SparkSession, store: OutcomeStore, arm_assignments: DataFrame,
+                    shoppers: DataFrame, touched: DataFrame, batch_tag: str) -> None:
+    """Recomputes the outcome rows of the shoppers a micro-batch touched and stores them as a delta.
+
+    `touched` holds the batch's user_ids (bounded by the trigger size); it is
+    broadcast after a size check to probe the merged flags and orders, so
+    the cost follows the batch, not the whole state. Each delta carries a
+    sequence number (the refresh time), and the current table keeps the
+    latest row per experiment and shopper. Outcome rows only gain flags or
+    change revenue, never vanish, so the latest refresh is always complete
+    for its shoppers.
+    """
+    ids = touched.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    flags = join_small(read_store(spark, store.flags), ids, "user_id", "left_semi")
+    flags = flags.groupBy("user_id").agg(*[F.max(c).alias(c) for c in model.FLAG_COLUMNS])
+    orders = read_store(spark, store.orders)
+    revenue = (model.user_revenue(join_small(orders, ids, "user_id", "left_semi")) if orders is not None
+               else spark.createDataFrame([], "user_id string, orders bigint, revenue decimal(18,2)"))
+    rows = model.outcome_rows(join_small(arm_assignments, ids, "user_id", "left_semi"),
+                              join_small(shoppers, ids, "user_id", "left_semi"), flags, revenue)
+    seq = time.time_ns() // 1000
+    rows.withColumn("_seq", F.lit(seq)).write.mode("overwrite").parquet(
+        os.path.join(store.outcomes, f"tag={batch_tag}"))
+
+
+def current_outcomes(spark: SparkSession, store: OutcomeStore) -> DataFrame:
+    """The outcome table: latest stored row per experiment and shopper."""
+    deltas = spark.read.parquet(store.outcomes).drop("tag")
+    latest = latest_rows(deltas, ["experiment_id", "user_id"], "_seq")
+    return latest.select(*model.USER_FUNNEL_COLUMNS)
+
+
+def start_flag_merge(events: DataFrame, store: OutcomeStore, arm_assignments: DataFrame,
+                     shoppers: DataFrame):
+    """Merges each event micro-batch's stage flags and refreshes the touched shoppers' outcomes."""
+    spark = events.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(model.event_flags(batch.select("user_id", "event_name")), store.flags, batch_id)
+        flags = model.event_flags(batch.select("user_id", "event_name"))
+        write_batch(flags, store.flags, batch_id)
+        stored = spark.read.parquet(batch_folder(store.flags, batch_id))
+        refresh_touched(spark, store, arm_assignments, shoppers, stored, f"events-{batch_id:010d}")
     return (events.writeStream.option("checkpointLocation", store.checkpoint("flags"))
             .foreachBatch(handle).trigger(availableNow=True).start())
 
 
-def start_order_merge(orders: DataFrame, store: OutcomeStore):
+def start_order_merge(orders: DataFrame, store: OutcomeStore, arm_assignments: DataFrame,
+                      shoppers: DataFrame):
+    """Merges each order micro-batch's versions and refreshes the touched shoppers' outcomes."""
+    spark = orders.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("order_id", "user_id", "revenue", "updated_at"), store.orders, batch_id)
+        stored = spark.read.parquet(batch_folder(store.orders, batch_id))
+        refresh_touched(spark, store, arm_assignments, shoppers, stored, f"orders-{batch_id:010d}")
     return (orders.writeStream.option("checkpointLocation", store.checkpoint("orders"))
             .foreachBatch(handle).trigger(availableNow=True).start())
 
 
-def merged_flags(spark: SparkSession, store: OutcomeStore) -> DataFrame:
-    df = read_store(spark, store.flags)
-    return df.groupBy("user_id").agg(*[F.max(c).alias(c) for c in model.FLAG_COLUMNS])
-
-
-def merged_revenue(spark: SparkSession, store: OutcomeStore) -> DataFrame:
-    df = read_store(spark, store.orders)
-    if df is None:
-        return spark.createDataFrame([], "user_id string, orders bigint, revenue decimal(18,2)")
-    return model.user_revenue(df)
-
-
-def refresh_outcomes(spark: SparkSession, store: OutcomeStore, arm_assignments: DataFrame,
-                     shoppers: DataFrame) -> DataFrame:
-    """Rebuilds the stored outcome table from the merged state and returns it read back."""
-    rows = model.outcome_rows(arm_assignments, shoppers, merged_flags(spark, store),
-                              merged_revenue(spark, store))
-    rows.write.mode("overwrite").parquet(store.outcomes)
-    return spark.read.parquet(store.outcomes).select(*model.USER_FUNNEL_COLUMNS)
-
-
 def stream_outcomes(events: DataFrame, orders: DataFrame, arm_assignments: DataFrame,
                     shoppers: DataFrame, root: str) -> DataFrame:
-    """Consumes both streams to their current end and returns the outcome table."""
+    """Consumes the event stream, then the order stream, to their current end; returns the outcome table.
+
+    The two streams run one after the other so that every refresh sees all
+    batches committed before it.
+    """
     spark = events.sparkSession
     store = OutcomeStore(root)
-    q1, q2 = start_flag_merge(events, store), start_order_merge(orders, store)
-    run_to_end(q1)
-    run_to_end(q2)
-    return refresh_outcomes(spark, store, arm_assignments, shoppers)
+    run_to_end(start_flag_merge(events, store, arm_assignments, shoppers))
+    run_to_end(start_order_merge(orders, store, arm_assignments, shoppers))
+    return current_outcomes(spark, store)
 
 
 def stream_funnel_summary(events: DataFrame, orders: DataFrame, arm_assignments: DataFrame,
