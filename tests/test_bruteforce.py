@@ -249,3 +249,15 @@ def test_revenue_caps_exact_on_skewed_amounts(spark, pct):
         v = sorted(float(r[4]) for r in rows if r[0] == e)
         k = next(i for i in range(1, len(v) + 1) if i * 100 >= pct * len(v))
         assert got[e] == pytest.approx(v[k - 1])
+
+
+def test_sketched_daily_actives_close_to_exact(odd):
+    t, uf = odd
+    exact = {(r.experiment_id, r.variant, r.event_date): r.active_users
+             for r in diagnostics.approx_daily_active_users(uf, t.funnel_events).collect()}
+    sketch = {(r.experiment_id, r.variant, r.event_date): r.active_users
+              for r in diagnostics.sketched_daily_active_users(uf, t.funnel_events).collect()}
+    assert set(sketch) == set(exact)
+    big = [k for k, v in exact.items() if v >= 100]
+    for k in big:
+        assert abs(sketch[k] - exact[k]) <= 0.1 * exact[k]
