@@ -108,14 +108,15 @@ def _with_plan(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _tp(df: DataFrame) -> dict[str, Column]:
+def _arm_stats() -> dict[str, Column]:
+    """Two-arm statistics over the count columns of arm_counts."""
     return stats.two_proportion(F.col("control_users"), F.col("control_conversions"),
                                 F.col("treatment_users"), F.col("treatment_conversions"))
 
 
 def conversion_lift(counts: DataFrame) -> DataFrame:
     """Control and treatment conversion rates with absolute and relative lift."""
-    s = _tp(counts)
+    s = _arm_stats()
     return counts.select("experiment_id", *[s[k].alias(k) for k in
                          ("control_rate", "treatment_rate", "absolute_lift", "relative_lift")])
 
@@ -123,14 +124,14 @@ def conversion_lift(counts: DataFrame) -> DataFrame:
 def two_proportion_test(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pooled two-sided z-test; significant when p < the experiment's alpha."""
     df = _with_plan(counts, catalog)
-    s = _tp(df)
+    s = _arm_stats()
     return df.select("experiment_id", s["z_score"].alias("z_score"), s["p_value"].alias("p_value"),
                      F.coalesce(s["p_value"] < F.col("alpha"), F.lit(False)).alias("significant"))
 
 
 def lift_confidence_interval(counts: DataFrame) -> DataFrame:
     """Unpooled Wald interval of the absolute lift with multiplier 1.96."""
-    s = _tp(counts)
+    s = _arm_stats()
     return counts.select("experiment_id", s["absolute_lift"].alias("absolute_lift"),
                          s["ci_low"].alias("ci_low"), s["ci_high"].alias("ci_high"))
 
@@ -151,14 +152,14 @@ def sample_ratio_mismatch(counts: DataFrame, catalog: DataFrame) -> DataFrame:
                      *[s[k].alias(k) for k in ("chi_square", "p_value", "passed")])
 
 
-def _required(df_alpha: Column, df_power: Column, baseline: Column, mde: Column) -> Column:
-    return stats.required_sample_size(baseline, mde, df_alpha, df_power)
+def _required(alpha: Column, power: Column, baseline: Column, mde: Column) -> Column:
+    return stats.required_sample_size(baseline, mde, alpha, power)
 
 
 def required_sample_size(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Users per arm to detect the planned MDE from the observed control rate."""
     df = _with_plan(counts, catalog)
-    b = _tp(df)["control_rate"]
+    b = _arm_stats()["control_rate"]
     return df.select("experiment_id", b.alias("baseline_rate"), "planned_mde",
                      _required(F.col("alpha"), F.col("power"), b, F.col("planned_mde"))
                      .alias("required_users_per_variant"))
@@ -192,7 +193,7 @@ def decision(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     df = _with_plan(counts, catalog)
     ok = (F.col("control_users") > 0) & (F.col("treatment_users") > 0)
-    s = _tp(df)
+    s = _arm_stats()
     srm = _srm_columns(F.col("control_users"), F.col("treatment_users"), F.col("control_share"))
     required = _required(F.col("alpha"), F.col("power"), s["control_rate"], F.col("planned_mde"))
     stat = {
@@ -238,7 +239,7 @@ def multi_arm_comparisons(uf: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("control_conversions", F.lit(0)).alias("control_conversions"),
         F.col("users").alias("treatment_users"), F.col("conversions").alias("treatment_conversions"))
     df = _with_plan(df, catalog)
-    s = _tp(df)
+    s = _arm_stats()
     return df.select(
         "experiment_id", "variant", "control_users", F.col("treatment_users").alias("arm_users"),
         s["control_rate"].alias("control_rate"), s["treatment_rate"].alias("arm_rate"),
@@ -305,7 +306,7 @@ def cumulative_daily_lift(uf: DataFrame) -> DataFrame:
     cum = daily.select("experiment_id", "experiment_date", *[
         F.sum(c).over(w).cast("long").alias(c) for c in
         ("control_users", "control_conversions", "treatment_users", "treatment_conversions")])
-    s = _tp(cum)
+    s = _arm_stats()
     return cum.select("experiment_id", "experiment_date", "control_users", "control_conversions",
                       "treatment_users", "treatment_conversions",
                       s["absolute_lift"].alias("absolute_lift"), s["z_score"].alias("z_score"),
@@ -336,7 +337,7 @@ def experiment_runtime_estimate(uf: DataFrame, counts: DataFrame, catalog: DataF
 def power_curve(counts: DataFrame, catalog: DataFrame, mdes: Sequence[float] = POWER_CURVE_MDES) -> DataFrame:
     """Required users per arm over a grid of minimum detectable effects."""
     df = _with_plan(counts, catalog)
-    b = _tp(df)["control_rate"]
+    b = _arm_stats()["control_rate"]
     base = df.select("experiment_id", "alpha", "power", "control_users", "treatment_users",
                      b.alias("baseline_rate"),
                      F.explode(F.array(*[F.lit(float(m)) for m in mdes])).alias("mde"))
@@ -354,7 +355,7 @@ def detectable_effect(counts: DataFrame, catalog: DataFrame, step: float = DETEC
     normal quantiles computed once per experiment before the grid is expanded.
     """
     df = _with_plan(counts, catalog)
-    b = _tp(df)["control_rate"]
+    b = _arm_stats()["control_rate"]
     n_steps = int(round(1.0 / step))
     base = df.select(
         "experiment_id", b.alias("baseline_rate"),

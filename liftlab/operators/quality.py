@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, parse_time
-from liftlab.operators.inference import CONTROL, TREATMENT, is_control, is_treatment
+from liftlab.operators.inference import is_control, is_treatment
 from liftlab.operators.joins import join_small
 from liftlab.sources.schemas import TABLE_KEYS, TIME_TEXT_COLUMNS
 
@@ -163,8 +163,3 @@ def quality_gate(variant_domain: DataFrame, single_assignment: DataFrame,
            .unionByName(both).unionByName(keys))
     return out.withColumn("passed", F.col("violations") == 0)
 
-
-__all__ = [
-    "CONTROL", "TREATMENT", "check_variant_domain", "check_primary_keys", "check_single_assignment",
-    "check_both_variants", "time_quarantine", "orphan_references", "quality_gate", "duplicate_keys",
-]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions import stats
-from liftlab.functions.ratios import money_ratio, percent
+from liftlab.functions.ratios import percent
 from liftlab.functions.times import utc_date
 from liftlab.operators.inference import is_control, is_treatment, is_two_arm
 from liftlab.sources.schemas import MONEY
@@ -173,6 +173,3 @@ def segment_significance(uf: DataFrame) -> DataFrame:
         s["p_value"].alias("p_value"), s["ci_low"].alias("ci_low"), s["ci_high"].alias("ci_high"),
         F.coalesce(s["p_value"] < F.lit(SEGMENT_ALPHA), F.lit(False)).alias("significant"))
 
-
-__all__ = ["headline_kpis", "funnel_stage_reach", "funnel_step_lift", "daily_trend", "scorecard",
-           "largest_funnel_drop", "effect_consistency", "segment_significance", "money_ratio"]
