@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.operators.inference import is_control, is_treatment, is_two_arm
+from liftlab.session import parallelism
 
 # Number of bootstrap replicates and the two-sided confidence level.
 DEFAULT_REPLICATES = 400
@@ -64,7 +65,7 @@ def replicate_sums(uf: DataFrame, value: Column, replicates: int = DEFAULT_REPLI
     # The expansion multiplies rows by the replicate count inside the map
     # stage, so spread the input over every core first (small outcome tables
     # arrive in very few partitions).
-    rows = rows.repartition(max(1, uf.sparkSession.sparkContext.defaultParallelism))
+    rows = rows.repartition(parallelism(uf.sparkSession))
     rep = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     rep = rep.withColumn("_w", poisson_weight(_uniform(F.col("_h"), F.col("replicate"))))
     return rep.groupBy("experiment_id", "replicate").agg(

@@ -51,7 +51,12 @@ def store_root(spark: SparkSession) -> str:
     configured = spark.conf.get(STORE_CONF, None)
     if configured:
         return configured
-    checkpoint = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    if not checkpoint:
+        try:
+            checkpoint = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            checkpoint = None
     if checkpoint:
         return os.path.join(checkpoint, "liftlab-store")
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "liftlab-store")
@@ -62,6 +67,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(store_root(spark), job, f"run-{uuid.uuid4().hex}")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Number of task slots to spread map-side work over (default parallelism)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def materialize(df, folder: str):
     """Writes df as Parquet to a folder of the shared store and returns it read back.
 
