@@ -82,3 +82,31 @@ def test_segment_outputs_are_ordered_nulls_first(spark, data_root):
         rows = [tuple(r) for r in df.collect()]
         assert rows == sorted(rows, key=lambda r: _null_first_key(r, 3))
         assert any(r[1] is None for r in rows) or any(r[2] is None for r in rows)
+
+
+def test_published_device_cuts_flag_only_tablet(spark):
+    """Published purchasers/users by device: tablet alone has a negative lift."""
+    from liftlab.operators import inference
+    cuts = {"desktop": ((378, 1948), (429, 1942)), "mobile": ((611, 3666), (818, 3707)),
+            "tablet": ((80, 375), (74, 362))}
+    spec = [(dev, arm, x, n) for dev, arms in cuts.items() for arm, (x, n) in zip(("control", "treatment"), arms)]
+    base = spark.createDataFrame(spec, "device string, variant string, x long, n long")
+    uf = (base.select("device", "variant", "x", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("i"))
+          .select(F.lit("e").alias("experiment_id"), F.concat_ws("-", "device", "variant", F.col("i").cast("string"))
+                  .alias("user_id"), "device", F.lit("organic").alias("acquisition_channel"), "variant",
+                  (F.col("i") <= F.col("x")).cast("int").alias("purchased"),
+                  F.lit(None).cast("timestamp").alias("assigned_at")))
+    overall = inference.conversion_lift(inference.arm_counts(uf))
+    rows = {r.segment: r for r in readouts.effect_consistency(uf, overall).where("dimension = 'device'").collect()}
+    assert {k for k, r in rows.items() if r.absolute_lift < 0} == {"tablet"}
+    assert [k for k, r in rows.items() if not r.same_sign] == ["tablet"]
+    assert rows["mobile"].control_rate == 611 / 3666
+
+
+def test_published_funnel_largest_drop(spark):
+    """Published step rates: the largest drop is view to cart in both arms."""
+    fs = spark.createDataFrame(
+        [("e", "control", 81.73, 38.71, 56.41), ("e", "treatment", 82.76, 41.71, 63.66)],
+        "experiment_id string, variant string, session_to_view_pct double, view_to_cart_pct double, "
+        "cart_to_purchase_pct double")
+    assert {r.worst_step for r in readouts.largest_funnel_drop(fs).collect()} == {"view_to_cart"}
