@@ -6,10 +6,9 @@ output group (experiment, segment, day), never per raw row.
 
 erfc(x) for x >= 0 uses the Taylor series of erf in nested form below 2 and the
 Laplace continued fraction from 2 up; the relative error is below 1e-13 and
-erfc(0) is exactly 1. The normal quantile starts from Acklam's rational
-approximation and takes one Halley step on the exact tail, which brings it to
-double precision. The chi-square upper tail uses the closed forms for integer
-degrees of freedom.
+erfc(0) is exactly 1. The normal quantile is Wichura's rational approximation
+AS241, accurate to double precision. The chi-square upper tail uses the closed
+forms for integer degrees of freedom.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 SQRT_PI = math.sqrt(math.pi)
 SQRT_2 = math.sqrt(2.0)
-SQRT_2PI = math.sqrt(2.0 * math.pi)
 
 # Number of nested terms of the erf series (x < 2) and of the continued
 # fraction (x >= 2).
@@ -31,16 +29,28 @@ ERFC_FRACTION_TERMS = 60
 # Fixed multiplier of the Wald interval for the lift.
 WALD_MULTIPLIER = 1.96
 
-# Coefficients of Acklam's rational approximation to the normal quantile.
-ACKLAM_A = (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-            1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00)
-ACKLAM_B = (-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-            6.680131188771972e01, -1.328068155288572e01)
-ACKLAM_C = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-            -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00)
-ACKLAM_D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00,
-            3.754408661907416e00)
-ACKLAM_P_LOW = 0.02425
+# Coefficients of Wichura's algorithm AS241 (Applied Statistics 37, 1988) for
+# the normal quantile, in the paper's order: numerator a0..a7 and denominator
+# b1..b7 for |p - 0.5| <= 0.425; c0..c7 / d1..d7 for r = sqrt(-log(min(p, 1-p)))
+# up to 5; e0..e7 / f1..f7 beyond.
+AS241_A = (3.3871328727963666080e0, 1.3314166789178437745e+2, 1.9715909503065514427e+3,
+           1.3731693765509461125e+4, 4.5921953931549871457e+4, 6.7265770927008700853e+4,
+           3.3430575583588128105e+4, 2.5090809287301226727e+3)
+AS241_B = (1.0, 4.2313330701600911252e+1, 6.8718700749205790830e+2, 5.3941960214247511077e+3,
+           2.1213794301586595867e+4, 3.9307895800092710610e+4, 2.8729085735721942674e+4,
+           5.2264952788528545610e+3)
+AS241_C = (1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0,
+           3.64784832476320460504e0, 1.27045825245236838258e0, 2.41780725177450611770e-1,
+           2.27238449892691845833e-2, 7.74545014278341407640e-4)
+AS241_D = (1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+           1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4,
+           1.05075007164441684324e-9)
+AS241_E = (6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0,
+           2.96560571828504891230e-1, 2.65321895265761230930e-2, 1.24266094738807843860e-3,
+           2.71155556874348757815e-5, 2.01033439929228813265e-7)
+AS241_F = (1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+           7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7,
+           2.04426310338993978564e-15)
 
 
 def _col(c: Column | str | float) -> Column:
@@ -97,36 +107,33 @@ def _normal_cdf(x: Column) -> Column:
     return F.when(x >= 0, F.lit(1.0) - tail).otherwise(tail)
 
 
-def _horner(coefs: tuple[float, ...], v: Column) -> Column:
-    acc = F.lit(coefs[0])
-    for c in coefs[1:]:
+def _poly(coefs: tuple[float, ...], v: Column) -> Column:
+    """coefs[0] + coefs[1] v + ... evaluated in nested (Horner) form."""
+    acc = F.lit(coefs[-1])
+    for c in reversed(coefs[:-1]):
         acc = acc * v + F.lit(c)
     return acc
 
 
 def normal_quantile(p: Column | str) -> Column:
-    """Standard normal quantile for 0 < p < 1; null outside."""
+    """Standard normal quantile for 0 < p < 1 (null outside), by AS241 to double precision."""
     return let(_col(p).cast("double"), _normal_quantile)
 
 
 def _normal_quantile(p: Column) -> Column:
-    q_low = F.sqrt(F.lit(-2.0) * F.log(p))
-    low = _horner(ACKLAM_C, q_low) / (_horner(ACKLAM_D, q_low) * q_low + F.lit(1.0))
-    q_mid = p - F.lit(0.5)
-    r = q_mid * q_mid
-    mid = _horner(ACKLAM_A, r) * q_mid / (_horner(ACKLAM_B, r) * r + F.lit(1.0))
-    q_high = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - p))
-    high = -_horner(ACKLAM_C, q_high) / (_horner(ACKLAM_D, q_high) * q_high + F.lit(1.0))
-    start = (F.when(p < ACKLAM_P_LOW, low)
-             .when(p <= 1 - ACKLAM_P_LOW, mid)
-             .otherwise(high))
-
-    def halley(x0: Column) -> Column:
-        u = let((normal_cdf(x0) - p) * F.lit(SQRT_2PI) * F.exp(x0 * x0 / F.lit(2.0)),
-                lambda u: x0 - u / (F.lit(1.0) + x0 * u / F.lit(2.0)))
-        return u
-
-    return F.when((p > 0) & (p < 1), let(start, halley))
+    q = p - F.lit(0.5)
+    r_mid = F.lit(0.180625) - q * q
+    mid = q * _poly(AS241_A, r_mid) / _poly(AS241_B, r_mid)
+
+    def tail(r: Column) -> Column:
+        near = _poly(AS241_C, r - F.lit(1.6)) / _poly(AS241_D, r - F.lit(1.6))
+        far = _poly(AS241_E, r - F.lit(5.0)) / _poly(AS241_F, r - F.lit(5.0))
+        x = F.when(r <= 5.0, near).otherwise(far)
+        return F.when(q < 0, -x).otherwise(x)
+
+    r_tail = F.sqrt(-F.log(F.when(q <= 0, p).otherwise(F.lit(1.0) - p)))
+    value = F.when(F.abs(q) <= 0.425, mid).otherwise(let(r_tail, tail))
+    return F.when((p > 0) & (p < 1), value)
 
 
 def chi_square_sf(x: Column | str, df: Column | str) -> Column:
