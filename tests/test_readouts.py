@@ -84,8 +84,8 @@ def test_segment_outputs_are_ordered_nulls_first(spark, data_root):
         assert any(r[1] is None for r in rows) or any(r[2] is None for r in rows)
 
 
-def test_published_device_cuts_flag_only_tablet(spark):
-    """Published purchasers/users by device: tablet alone has a negative lift."""
+def test_device_cuts_flag_only_tablet(spark):
+    """A worked example of purchasers/users by device: tablet alone has a negative lift."""
     from liftlab.operators import inference
     cuts = {"desktop": ((378, 1948), (429, 1942)), "mobile": ((611, 3666), (818, 3707)),
             "tablet": ((80, 375), (74, 362))}
@@ -103,8 +103,8 @@ def test_published_device_cuts_flag_only_tablet(spark):
     assert rows["mobile"].control_rate == 611 / 3666
 
 
-def test_published_funnel_largest_drop(spark):
-    """Published step rates: the largest drop is view to cart in both arms."""
+def test_worked_funnel_largest_drop(spark):
+    """Worked step rates: the largest drop is view to cart in both arms."""
     fs = spark.createDataFrame(
         [("e", "control", 81.73, 38.71, 56.41), ("e", "treatment", 82.76, 41.71, 63.66)],
         "experiment_id string, variant string, session_to_view_pct double, view_to_cart_pct double, "

@@ -1,4 +1,4 @@
-"""Statistical vectors and the published decision, through the real aggregations."""
+"""Statistical vectors and a full worked decision, through the real aggregations."""
 
 from __future__ import annotations
 
@@ -74,8 +74,8 @@ def test_sample_size_from_baseline(spark):
     assert df.collect()[0].n == 3904
 
 
-def test_published_decision(spark):
-    """The published default run: 1069 of 5989 against 1321 of 6011 ships."""
+def test_worked_example_decision(spark):
+    """A worked example: 1069 of 5989 against 1321 of 6011 ships."""
     r = _decision(spark, {"control": (1069, 5989), "treatment": (1321, 6011)})
     assert r.absolute_lift == pytest.approx(0.04126986093481036, rel=1e-12)
     assert r.relative_lift == pytest.approx(0.2312115969490919, rel=1e-12)
