@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import parse_plausible_time, utc_hour
 from liftlab.operators.versions import first_receipts
 from liftlab.streaming.feeds import read_store, run_to_end, write_batch
-from liftlab.streaming.ingest import drop_seen
+from liftlab.streaming.ingest import drop_seen, with_id_range
 
 # Lateness allowed before an event-time hour is closed.
 DEFAULT_LATENESS = "2 hours"
@@ -23,7 +23,7 @@ def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     write_batch(rows, os.path.join(root, "rows"), batch_id)
     first = first_receipts(batch.select("event_id", "received_at", "event_name"))
     first = drop_seen(spark, first, os.path.join(root, "first"), batch_id)
-    write_batch(first, os.path.join(root, "first"), batch_id)
+    write_batch(with_id_range(first), os.path.join(root, "first"), batch_id, partition_by=("id_range",))
 
 
 def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:

@@ -25,17 +25,18 @@ def batch_folder(store: str, batch_id: int) -> str:
     return os.path.join(store, f"batch={batch_id:010d}")
 
 
-def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, store: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Writes one micro-batch's rows; a replay of the batch rewrites the same folder."""
-    df.write.mode("overwrite").parquet(batch_folder(store, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_folder(store, batch_id))
 
 
-def read_store(spark: SparkSession, store: str, schema: T.StructType | None = None,
-               before_batch: int | None = None) -> DataFrame | None:
+def read_store(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
     """All stored batches (optionally only those before a batch id); None when empty."""
     try:
-        reader = spark.read
-        df = reader.parquet(store)
+        df = spark.read.parquet(store)
     except AnalysisException:
         return None
     if before_batch is not None:

@@ -10,6 +10,7 @@ ids can be broadcast when probing the store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_time
 from liftlab.operators.joins import join_small
@@ -19,26 +20,43 @@ from liftlab.streaming.feeds import read_store, run_to_end, write_batch
 INGESTED_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_at", "event_at_utc",
                     "received_at", "user_agent")
 
+# Stored receipts are partitioned by event_id // ID_RANGE_WIDTH. Ids are given
+# at first receipt, so a batch's ids fall in few ranges and the probe for
+# earlier receipts reads only the stored partitions of those ranges.
+ID_RANGE_WIDTH = 1_000_000
+# Beyond this many distinct ranges in one batch the probe reads every range.
+MAX_PRUNED_RANGES = 10_000
+
+
+def with_id_range(df: DataFrame) -> DataFrame:
+    return df.withColumn("id_range", F.floor(F.col("event_id") / F.lit(ID_RANGE_WIDTH)).cast("long"))
+
 
 def drop_seen(spark: SparkSession, rows: DataFrame, store: str, batch_id: int) -> DataFrame:
     """rows without the event_ids stored by earlier batches.
 
     The batch's own ids (bounded by the trigger size, and checked before the
     broadcast) probe the store, so the store is scanned on its event_id
-    column only and never shuffled; only the matches come back to be removed.
+    column only, in the id ranges the batch touches, and never shuffled; only
+    the matches come back to be removed.
     """
     seen = read_store(spark, store, before_batch=batch_id)
     if seen is None:
         return rows
-    ids = rows.select("event_id")
-    hits = join_small(seen.select("event_id"), ids, "event_id", "left_semi")
+    keys = ["id_range", "event_id"] if "id_range" in seen.columns else ["event_id"]
+    ids = with_id_range(rows.select("event_id")).select(*keys).distinct()
+    if "id_range" in seen.columns:
+        ranges = [r.id_range for r in ids.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+        if len(ranges) <= MAX_PRUNED_RANGES:
+            seen = seen.where(F.col("id_range").isin(ranges))
+    hits = join_small(seen.select(*keys), ids, keys, "left_semi").select("event_id")
     return rows.join(hits.distinct(), "event_id", "left_anti")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:
     first = drop_seen(spark, first_receipts(batch), store, batch_id)
     out = first.withColumn("event_at_utc", parse_time("event_at")).select(*INGESTED_COLUMNS)
-    write_batch(out, store, batch_id)
+    write_batch(with_id_range(out), store, batch_id, partition_by=("id_range",))
 
 
 def start_ingest(events: DataFrame, store: str, checkpoint: str, available_now: bool = True):
