@@ -51,15 +51,16 @@ def first_assignments(arm_assignments: DataFrame) -> DataFrame:
     return earliest_rows(parsed, ["experiment_id", "user_id"], order)
 
 
-def event_flags(funnel_events: DataFrame, stages=STAGE_FLAGS) -> DataFrame:
+def event_flags(funnel_events: DataFrame, stages=STAGE_FLAGS, extra=()) -> DataFrame:
     """Per non-null user_id, 0/1 flags for ever firing each stage event.
 
     Names compare exactly; null or unknown names give a row with zeros.
+    `extra` per-shopper aggregates ride along in the same pass over events.
     """
     flags = [F.max(F.col("event_name").eqNullSafe(F.lit(name)).cast("int")).alias(flag)
              for name, flag in stages]
     return (funnel_events.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(*flags))
+            .groupBy("user_id").agg(*flags, *extra))
 
 
 def user_revenue(checkout_orders: DataFrame) -> DataFrame:

@@ -391,10 +391,19 @@ def revenue_winsorized_per_user(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bot_filtered_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision recomputed without shoppers whose traffic looks automated."""
+    """The decision recomputed without shoppers whose traffic looks automated.
+
+    Stage flags and the bot-like agent test come from one aggregation of the
+    events per shopper, so events are scanned and shuffled once.
+    """
     t = load_raw_tables(spark, data_dir)
-    uf = model.user_funnel_of(t)
-    auto = diagnostics.automated_shoppers(t.shoppers, t.funnel_events).withColumn("_auto", F.lit(True))
+    per_user = model.event_flags(t.funnel_events.select("user_id", "event_name", "user_agent"),
+                                 extra=[F.max(diagnostics.automated_agent()).alias("_agent")])
+    uf = model.outcome_rows(t.arm_assignments, t.shoppers, per_user.drop("_agent"),
+                            model.user_revenue(t.checkout_orders))
+    auto = (per_user.where(F.col("_agent")).select("user_id")
+            .unionByName(diagnostics.internal_shoppers(t.shoppers)).distinct()
+            .withColumn("_auto", F.lit(True)))
     flagged = uf.join(auto, "user_id", "left").withColumn("_auto", F.coalesce("_auto", F.lit(False)))
     counts = inference.arm_counts(flagged, keep=~F.col("_auto"), extra=[
         F.count_if(inference.is_two_arm() & F.col("_auto")).alias("removed_users")])

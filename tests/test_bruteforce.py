@@ -261,3 +261,20 @@ def test_sketched_daily_actives_close_to_exact(odd):
     big = [k for k, v in exact.items() if v >= 100]
     for k in big:
         assert abs(sketch[k] - exact[k]) <= 0.1 * exact[k]
+
+
+def test_bot_filtered_decision_matches_two_pass_definition(spark, data_root, odd):
+    t, uf = odd
+    auto = diagnostics.automated_shoppers(t.shoppers, t.funnel_events).withColumn("_auto", F.lit(True))
+    flagged = uf.join(auto, "user_id", "left").withColumn("_auto", F.coalesce("_auto", F.lit(False)))
+    want = {r.experiment_id: r for r in
+            inference.decision(inference.arm_counts(flagged.where(~F.col("_auto"))), t.experiment_catalog).collect()}
+    removed = {r.experiment_id: r.n for r in flagged.where(inference.is_two_arm() & F.col("_auto"))
+               .groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.experiment_id: r for r in jobs.bot_filtered_decision(spark, f"{data_root}/odd").collect()}
+    assert set(got) == {r.experiment_id for r in inference.arm_counts(uf).collect()}
+    for e, r in got.items():
+        assert r.removed_users == removed.get(e, 0)
+        w = want[e]
+        assert (r.control_users, r.treatment_users, r.recommendation, r.srm_passed) == \
+               (w.control_users, w.treatment_users, w.recommendation, w.srm_passed)
