@@ -245,15 +245,10 @@ def check_both_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four data checks as violation counts per check and scope (nothing stored)."""
+    """The four data checks: violating rows stored per check, violations and pass/fail per scope."""
     t = load_raw_tables(spark, data_dir)
     uf = model.user_funnel_of(t)
-    return quality.quality_gate(
-        quality.check_variant_domain(t.arm_assignments, t.experiment_catalog),
-        quality.check_single_assignment(t.arm_assignments),
-        quality.check_both_variants(uf, t.experiment_catalog),
-        quality.check_primary_keys(t.as_dict()),
-        t.experiment_catalog)
+    return pipeline.run_quality_checks(t.as_dict(), uf, new_run_dir(spark, "quality_gate"))
 
 
 def time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

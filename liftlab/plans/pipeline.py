@@ -77,9 +77,15 @@ def summaries_of(uf: DataFrame) -> dict[str, DataFrame]:
 
 
 def load_warehouse(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, DataFrame]:
-    """Stores the typed tables and returns the stored tables in raw form (lineage cut)."""
+    """Stores the typed tables, with the unreadable or implausible time texts beside them.
+
+    Returns the stored tables in raw form (lineage cut). The quarantine table
+    (folder/time_quarantine) lists each offending text with its row count.
+    """
     warehouse.store_tables(raw.as_dict(), folder)
-    return {name: warehouse.stored_as_raw(spark, folder, name) for name in raw.as_dict()}
+    stored = {name: warehouse.stored_as_raw(spark, folder, name) for name in raw.as_dict()}
+    quality.time_quarantine(stored).write.mode("overwrite").parquet(os.path.join(folder, "time_quarantine"))
+    return stored
 
 
 def register_model_views(uf: DataFrame) -> None:

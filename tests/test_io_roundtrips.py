@@ -143,3 +143,21 @@ def test_report_payload_lists_are_the_summaries_in_key_order(spark, data_root):
                    [{k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
                      for k, v in w.items()} for w in want], (exp, key)
     assert all(set(p) == {"result", *sources} for p in payloads.values())
+
+
+def test_quality_gate_job_stores_violations(spark, data_root):
+    from liftlab.plans import jobs
+    gate = jobs.quality_gate(spark, f"{data_root}/odd")
+    rows = gate.collect()
+    assert {r.check_name for r in rows} == {"variant_domain", "single_assignment", "both_arms", "primary_key"}
+    folder = os.path.dirname(gate.inputFiles()[0].replace("file:", "")).rsplit("/gate", 1)[0]
+    for check in ("variant_domain", "single_assignment", "both_variants", "primary_keys"):
+        assert os.path.isdir(os.path.join(folder, check))
+
+
+def test_warehouse_keeps_quarantine_beside_tables(spark, data_root, scratch_dir):
+    from liftlab.operators import quality
+    raw = load_raw_tables(spark, f"{data_root}/odd")
+    pipeline.load_warehouse(spark, raw, scratch_dir)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "time_quarantine"))
+    assert_same_rows(rows_of(stored), rows_of(quality.time_quarantine(raw.as_dict())), "quarantine")
