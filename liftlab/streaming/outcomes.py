@@ -6,7 +6,8 @@ flags and a latest-version pick for orders, both insensitive to repeats,
 order and batch boundaries, so redeliveries, re-sent orders and replayed
 batches change nothing and late rows still count. After each micro-batch the
 outcome rows of the shoppers it touched are recomputed from the merged state
-and stored, so the outcome table is current batch by batch.
+and stored, so the outcome table is current batch by batch, and the change of
+the funnel counts those rows cause is stored as a summary delta.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ import os
 import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.operators import metrics, model
+from liftlab.functions.ratios import percent
+from liftlab.operators import model
 from liftlab.operators.joins import join_small
 from liftlab.operators.versions import latest_rows
 from liftlab.streaming.feeds import batch_folder, read_store, run_to_end, write_batch
@@ -42,6 +45,10 @@ class OutcomeStore:
     def outcomes(self) -> str:
         return os.path.join(self.root, "outcomes")
 
+    @property
+    def summary(self) -> str:
+        return os.path.join(self.root, "summary_deltas")
+
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 
@@ -66,14 +73,56 @@ def refresh_touched(spark: SparkSession, store: OutcomeStore, arm_assignments: D
                else spark.createDataFrame([], "user_id string, orders bigint, revenue decimal(18,2)"))
     rows = model.outcome_rows(join_small(arm_assignments, ids, "user_id", "left_semi"),
                               join_small(shoppers, ids, "user_id", "left_semi"), flags, revenue)
-    seq = time.time_ns() // 1000
-    rows.withColumn("_seq", F.lit(seq)).write.mode("overwrite").parquet(
-        os.path.join(store.outcomes, f"tag={batch_tag}"))
+    rows = rows.withColumn("_seq", F.lit(time.time_ns() // 1000))
+    rows.write.mode("overwrite").parquet(os.path.join(store.outcomes, "_staging", f"tag={batch_tag}"))
+    rows = spark.read.parquet(os.path.join(store.outcomes, "_staging", f"tag={batch_tag}")).drop("tag")
+    previous = previous_rows(spark, store, ids, batch_tag)
+    # The summary delta is stored before the outcome delta: a replay of this
+    # batch recomputes both from the state before it and rewrites both.
+    summary_delta(rows, previous).write.mode("overwrite").parquet(os.path.join(store.summary, f"tag={batch_tag}"))
+    rows.write.mode("overwrite").parquet(os.path.join(store.outcomes, f"tag={batch_tag}"))
+
+
+def previous_rows(spark: SparkSession, store: OutcomeStore, ids: DataFrame, batch_tag: str) -> DataFrame | None:
+    """Current outcome rows of the given shoppers before this batch (its own earlier attempts excluded)."""
+    try:
+        deltas = spark.read.parquet(store.outcomes)
+    except AnalysisException:
+        return None
+    deltas = deltas.where(F.col("tag") != F.lit(batch_tag)).drop("tag")
+    deltas = join_small(deltas, ids, "user_id", "left_semi")
+    return latest_rows(deltas, ["experiment_id", "user_id"], "_seq")
+
+
+SUMMARY_COUNTS = (("sessions", None), ("product_views", "viewed_product"),
+                  ("carts", "added_to_cart"), ("purchases", "purchased"))
+
+
+def summary_delta(new: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Change of the funnel counts per experiment and arm: new rows count +1, replaced rows -1."""
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("experiment_id", "variant", *[
+            (F.lit(sign) * (F.lit(1) if flag is None else F.col(flag))).cast("long").alias(name)
+            for name, flag in SUMMARY_COUNTS])
+    parts = signed(new, 1) if previous is None else signed(new, 1).unionByName(signed(previous, -1))
+    return parts.groupBy("experiment_id", "variant").agg(*[F.sum(n).alias(n) for n, _ in SUMMARY_COUNTS])
+
+
+def current_funnel_summary(spark: SparkSession, store: OutcomeStore) -> DataFrame:
+    """The stored funnel summary: summed deltas per experiment and arm, with step percentages."""
+    deltas = spark.read.parquet(store.summary).drop("tag")
+    g = (deltas.groupBy("experiment_id", "variant").agg(*[F.sum(n).cast("long").alias(n) for n, _ in SUMMARY_COUNTS])
+         .where(F.col("sessions") > 0))
+    return g.select(
+        "experiment_id", "variant", "sessions", "product_views", "carts", "purchases",
+        percent("product_views", "sessions").alias("session_to_view_pct"),
+        percent("carts", "product_views").alias("view_to_cart_pct"),
+        percent("purchases", "carts").alias("cart_to_purchase_pct"))
 
 
 def current_outcomes(spark: SparkSession, store: OutcomeStore) -> DataFrame:
     """The outcome table: latest stored row per experiment and shopper."""
-    deltas = spark.read.parquet(store.outcomes).drop("tag")
+    deltas = spark.read.parquet(store.outcomes).where(F.col("tag").isNotNull()).drop("tag")
     latest = latest_rows(deltas, ["experiment_id", "user_id"], "_seq")
     return latest.select(*model.USER_FUNNEL_COLUMNS)
 
@@ -121,5 +170,6 @@ def stream_outcomes(events: DataFrame, orders: DataFrame, arm_assignments: DataF
 
 def stream_funnel_summary(events: DataFrame, orders: DataFrame, arm_assignments: DataFrame,
                           shoppers: DataFrame, root: str) -> DataFrame:
-    """funnel_summary over the streamed outcome table."""
-    return metrics.funnel_summary(stream_outcomes(events, orders, arm_assignments, shoppers, root))
+    """Consumes both streams and returns the funnel summary stored batch by batch."""
+    stream_outcomes(events, orders, arm_assignments, shoppers, root)
+    return current_funnel_summary(events.sparkSession, OutcomeStore(root))

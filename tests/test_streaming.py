@@ -100,3 +100,20 @@ def test_event_time_windows_close_and_count(spark, data_root, scratch_dir):
     assert all(r.window_end > r.window_start for r in rows)
     total = events.where(F.col("event_at").isNotNull()).count()
     assert sum(r.events for r in rows) <= total
+
+
+def test_replayed_refresh_changes_nothing(spark, data_root, scratch_dir):
+    t = load_raw_tables(spark, f"{data_root}/odd")
+    store = outcomes.OutcomeStore(os.path.join(scratch_dir, "state"))
+    from liftlab.streaming.feeds import write_batch
+    flags = model.event_flags(t.funnel_events.select("user_id", "event_name"))
+    write_batch(flags, store.flags, 0)
+    write_batch(t.checkout_orders.select("order_id", "user_id", "revenue", "updated_at"), store.orders, 0)
+    touched = flags.select("user_id")
+    outcomes.refresh_touched(spark, store, t.arm_assignments, t.shoppers, touched, "events-0000000000")
+    once = rows_of(outcomes.current_funnel_summary(spark, store))
+    outcomes.refresh_touched(spark, store, t.arm_assignments, t.shoppers, touched, "events-0000000000")
+    assert_same_rows(rows_of(outcomes.current_funnel_summary(spark, store)), once, "replay")
+    assert_same_rows(once, rows_of(metrics.funnel_summary(model.user_funnel_of(t))), "summary")
+    outcomes.refresh_touched(spark, store, t.arm_assignments, t.shoppers, touched.limit(40), "orders-0000000000")
+    assert_same_rows(rows_of(outcomes.current_funnel_summary(spark, store)), once, "second refresh")
