@@ -36,10 +36,10 @@ def current_table(spark: SparkSession, store: str, keys: list[str], version_col:
 
 def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], store: str,
                   keys: list[str], version_col: str) -> DataFrame:
-    """Appends each batch in turn and returns the current table."""
+    """Appends each batch in turn, stores the merged current table and returns it read back."""
     for i, batch in enumerate(batches):
         append_batch(batch, store, i)
-    return current_table(spark, store, keys, version_col)
+    return compact(spark, store, keys, version_col, os.path.join(store, "current"))
 
 
 def compact(spark: SparkSession, store: str, keys: list[str], version_col: str, snapshot: str) -> DataFrame:
