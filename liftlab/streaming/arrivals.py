@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, utc_hour
 from liftlab.operators.versions import first_receipts
-from liftlab.streaming.feeds import read_store, run_to_end, write_batch
+from liftlab.streaming.feeds import per_batch, read_store, run_to_end, write_batch
 from liftlab.streaming.ingest import drop_seen, with_id_range
 
 # Lateness allowed before an event-time hour is closed.
@@ -41,7 +41,7 @@ def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:
     spark = events.sparkSession
     q = (events.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .foreachBatch(lambda df, bid: hourly_arrivals_batch(spark, df, bid, root))
+         .foreachBatch(per_batch(lambda df, bid: hourly_arrivals_batch(spark, df, bid, root)))
          .trigger(availableNow=True).start())
     run_to_end(q)
     return hourly_arrivals(spark, root)

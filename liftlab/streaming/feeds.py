@@ -44,6 +44,21 @@ def read_store(spark: SparkSession, store: str, before_batch: int | None = None)
     return df.drop("batch")
 
 
+def per_batch(handler):
+    """Wraps a foreachBatch handler so the micro-batch is computed once.
+
+    The batch is persisted while the handler runs its several actions on it
+    and released afterwards; a lost executor recomputes it from the source.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def run_to_end(query) -> None:
     """Waits for an availableNow query and surfaces its failure."""
     query.awaitTermination()

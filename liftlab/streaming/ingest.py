@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import parse_time
 from liftlab.operators.joins import join_small
 from liftlab.operators.versions import first_receipts
-from liftlab.streaming.feeds import read_store, run_to_end, write_batch
+from liftlab.streaming.feeds import per_batch, read_store, run_to_end, write_batch
 
 INGESTED_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_at", "event_at_utc",
                     "received_at", "user_agent")
@@ -63,7 +63,7 @@ def start_ingest(events: DataFrame, store: str, checkpoint: str, available_now:
     """Starts the ingest query from a stream of raw funnel events."""
     spark = events.sparkSession
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, store)))
+              .foreachBatch(per_batch(lambda df, bid: ingest_batch(spark, df, bid, store))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -24,7 +24,7 @@ from liftlab.functions.ratios import percent
 from liftlab.operators import model
 from liftlab.operators.joins import join_small
 from liftlab.operators.versions import latest_rows
-from liftlab.streaming.feeds import batch_folder, read_store, run_to_end, write_batch
+from liftlab.streaming.feeds import batch_folder, per_batch, read_store, run_to_end, write_batch
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def start_flag_merge(events: DataFrame, store: OutcomeStore, arm_assignments: Da
         stored = spark.read.parquet(batch_folder(store.flags, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"events-{batch_id:010d}")
     return (events.writeStream.option("checkpointLocation", store.checkpoint("flags"))
-            .foreachBatch(handle).trigger(availableNow=True).start())
+            .foreachBatch(per_batch(handle)).trigger(availableNow=True).start())
 
 
 def start_order_merge(orders: DataFrame, store: OutcomeStore, arm_assignments: DataFrame,
@@ -151,7 +151,7 @@ def start_order_merge(orders: DataFrame, store: OutcomeStore, arm_assignments: D
         stored = spark.read.parquet(batch_folder(store.orders, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"orders-{batch_id:010d}")
     return (orders.writeStream.option("checkpointLocation", store.checkpoint("orders"))
-            .foreachBatch(handle).trigger(availableNow=True).start())
+            .foreachBatch(per_batch(handle)).trigger(availableNow=True).start())
 
 
 def stream_outcomes(events: DataFrame, orders: DataFrame, arm_assignments: DataFrame,
