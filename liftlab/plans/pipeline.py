@@ -130,17 +130,33 @@ def run_quality_checks(stored: dict[str, DataFrame], uf: DataFrame, folder: str,
 
 
 def experiment_run(spark: SparkSession, raw: RawTables, root: str, strict: bool = False) -> DataFrame:
-    """The whole run; returns the decision record per experiment read from the stored outputs."""
+    """The whole run; returns the decision record per experiment read from the stored outputs.
+
+    After the outcome table is stored, the checks, the decisions and the CSV
+    summaries are independent and run as concurrent jobs; in strict mode the
+    checks run first, so a failed check stops the run before any export.
+    """
     layout = RunLayout(root)
     stored = load_warehouse(spark, raw, layout.warehouse)
     uf = model.user_funnel(stored["arm_assignments"], stored["shoppers"],
                            stored["funnel_events"], stored["checkout_orders"])
     uf.write.mode("overwrite").parquet(layout.user_funnel)
     uf = spark.read.parquet(layout.user_funnel)
-    run_quality_checks(stored, uf, layout.quality, strict=strict)
-    decision = inference.decision(inference.arm_counts(uf), stored["experiment_catalog"])
-    decision.write.mode("overwrite").parquet(layout.decision_table)
-    decision = spark.read.parquet(layout.decision_table)
-    exports.write_decisions(decision, layout.decisions)
-    exports.export_summaries(spark, summaries_of(uf), layout.summaries).collect()
-    return decision.select(*inference.DECISION_COLUMNS)
+
+    def checks():
+        return run_quality_checks(stored, uf, layout.quality, strict=strict)
+
+    def decisions():
+        decision = inference.decision(inference.arm_counts(uf), stored["experiment_catalog"])
+        decision.write.mode("overwrite").parquet(layout.decision_table)
+        exports.write_decisions(spark.read.parquet(layout.decision_table), layout.decisions)
+
+    def summaries():
+        exports.export_summaries(spark, summaries_of(uf), layout.summaries).collect()
+
+    if strict:
+        checks()
+        run_concurrently({"decisions": decisions, "summaries": summaries})
+    else:
+        run_concurrently({"checks": checks, "decisions": decisions, "summaries": summaries})
+    return spark.read.parquet(layout.decision_table).select(*inference.DECISION_COLUMNS)
