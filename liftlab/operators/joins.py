@@ -37,13 +37,15 @@ HOT_MIN_ROWS = 100_000
 HOT_SALTS = 32
 
 
-def hot_keys(big: DataFrame, key: str, min_share: float = HOT_MIN_SHARE,
-             min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+def hot_keys(big: DataFrame, key: str, min_share: float | None = None,
+             min_rows: int | None = None) -> DataFrame:
     """Keys of `big` holding at least min_share of its rows and min_rows rows.
 
     At most 1 / min_share keys qualify, which bounds the table for a broadcast.
     Counting per key is a map-side-combined aggregation.
     """
+    min_share = HOT_MIN_SHARE if min_share is None else min_share
+    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = big.count()
     threshold = max(min_rows, int(min_share * total))
@@ -51,8 +53,8 @@ def hot_keys(big: DataFrame, key: str, min_share: float = HOT_MIN_SHARE,
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int = HOT_SALTS, min_share: float = HOT_MIN_SHARE,
-                min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+                salts: int | None = None, min_share: float | None = None,
+                min_rows: int | None = None) -> DataFrame:
     """big JOIN small on key, spreading each hot key of big over `salts` tasks.
 
     Rows of a hot key on the large side get a salt from a hash of the row;
@@ -62,6 +64,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join keeps all rows of the large side only for inner or left joins")
+    salts = HOT_SALTS if salts is None else salts
     hot = hot_keys(big, key, min_share, min_rows).withColumn("_hot", F.lit(True))
     if hot.limit(1).count() == 0:
         return big.join(small, key, how)

@@ -36,3 +36,20 @@ def test_join_small_broadcasts_checked_side(spark):
     assert_same_rows(rows_of(join_small(big, small, "key", "left")), rows_of(big.join(small, "key", "left")), "small")
     assert_same_rows(rows_of(join_small(big, small, "key", "left", max_rows=2)),
                      rows_of(big.join(small, "key", "left")), "fallback")
+
+
+def test_jobs_stay_exact_when_hot_keys_are_salted(spark, data_root, monkeypatch):
+    """With tiny thresholds every busy visit and shopper is salted; results must not change."""
+    from liftlab.operators import diagnostics, joins, model, sessions
+    from liftlab.sources.tables import load_raw_tables
+    t = load_raw_tables(spark, f"{data_root}/odd")
+    uf = model.user_funnel_of(t)
+    timed = sessions.timed_first_receipts(t.funnel_events)
+    plain_funnel = rows_of(sessions.ordered_session_funnel(uf, timed))
+    plain_minutes = rows_of(diagnostics.first_purchase_minutes(uf, t.funnel_events))
+    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 2)
+    monkeypatch.setattr(joins, "HOT_MIN_SHARE", 0.0001)
+    monkeypatch.setattr(joins, "HOT_SALTS", 5)
+    assert hot_keys(timed, "session_id").count() > 0
+    assert_same_rows(rows_of(sessions.ordered_session_funnel(uf, timed)), plain_funnel, "funnel")
+    assert_same_rows(rows_of(diagnostics.first_purchase_minutes(uf, t.funnel_events)), plain_minutes, "minutes")
