@@ -54,18 +54,20 @@ def hot_keys(big: DataFrame, key: str, min_share: float | None = None,
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                 salts: int | None = None, min_share: float | None = None,
-                min_rows: int | None = None) -> DataFrame:
+                min_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """big JOIN small on key, spreading each hot key of big over `salts` tasks.
 
     Rows of a hot key on the large side get a salt from a hash of the row;
     the (few) rows of that key on the small side are repeated once per salt.
     Other keys keep salt 0, so the result equals the plain join. Use when the
-    small side has few rows per key (one per shopper or visit).
+    small side has few rows per key (one per shopper or visit). `hot` may pass
+    hot keys found once for several joins (a bounded table of the key column).
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join keeps all rows of the large side only for inner or left joins")
     salts = HOT_SALTS if salts is None else salts
-    hot = hot_keys(big, key, min_share, min_rows).withColumn("_hot", F.lit(True))
+    hot = (hot if hot is not None else hot_keys(big, key, min_share, min_rows)).select(key)
+    hot = hot.withColumn("_hot", F.lit(True))
     if hot.limit(1).count() == 0:
         return big.join(small, key, how)
     hot = F.broadcast(hot)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, parse_time
-from liftlab.operators.joins import salted_join
+from liftlab.operators.joins import hot_keys, salted_join
 from liftlab.operators.versions import first_receipts
 
 # Visit stage events and the flag each one sets.
@@ -59,12 +59,13 @@ def visit_steps(events: DataFrame, steps=ORDERED_STEPS, store=None) -> DataFrame
         F.min("user_id").alias("user_id"),
         F.min(F.when(F.col("event_name") == F.lit(steps[0]), F.col("ts"))).alias("t1"))
     visits = keep(visits, "visits")
+    busy = keep(hot_keys(events, "session_id"), "busy_visits")
     reached = [visits.where(F.col("t1").isNotNull()).select("session_id", F.col("t1").alias("t"))]
     for k, name in enumerate(steps[1:], start=2):
         prev = reached[-1].withColumnRenamed("t", "_prev")
         step_events = events.where(F.col("event_name") == F.lit(name)).select("session_id", "ts")
         reached.append(keep(
-            salted_join(step_events, prev, "session_id")
+            salted_join(step_events, prev, "session_id", hot=busy)
             .where(F.col("ts") > F.col("_prev"))
             .groupBy("session_id").agg(F.min("ts").alias("t")), f"step{k}"))
     depth = None
