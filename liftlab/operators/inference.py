@@ -432,3 +432,35 @@ def weekly_cohort_lift(uf: DataFrame) -> DataFrame:
     return counts.select("experiment_id", "cohort_week", "control_users", "treatment_users",
                          rc.alias("control_rate"), rt.alias("treatment_rate"),
                          (rt - rc).alias("absolute_lift"))
+
+
+def novelty_decay_test(uf: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Whether the weekly cohort lift trends down: least-squares slope of lift over cohort week.
+
+    x is the number of weeks since the experiment's first cohort, y the
+    cohort's absolute lift (cohorts with both arms only). The slope and its
+    standard error come from sums in one aggregation per experiment; the
+    p-value uses the normal approximation to the slope's t statistic.
+    fading is true when the slope is negative and p < alpha.
+    """
+    cohorts = weekly_cohort_lift(uf).where(F.col("absolute_lift").isNotNull())
+    first = cohorts.groupBy("experiment_id").agg(F.min("cohort_week").alias("_first"))
+    pts = cohorts.join(first, "experiment_id").select(
+        "experiment_id", (F.datediff("cohort_week", "_first") / F.lit(7.0)).alias("x"),
+        F.col("absolute_lift").alias("y"))
+    g = pts.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("cohorts"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"))
+    n = F.col("cohorts").cast("double")
+    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
+    slope = F.when((n >= 2) & (sxx_c > 0), sxy_c / sxx_c)
+    sse = F.greatest(F.lit(0.0), syy_c - slope * sxy_c)
+    se = F.when(n >= 3, F.sqrt(sse / (n - F.lit(2.0)) / sxx_c))
+    z = F.when(se > 0, slope / se)
+    p = stats.normal_two_sided_p(z)
+    return g.select(
+        "experiment_id", "cohorts", slope.alias("slope_per_week"), se.alias("slope_se"),
+        p.alias("p_value"), F.coalesce((slope < 0) & (p < F.lit(alpha)), F.lit(False)).alias("fading"))

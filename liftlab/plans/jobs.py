@@ -222,6 +222,11 @@ def weekly_cohort_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.weekly_cohort_lift(_uf(spark, data_dir))
 
 
+def novelty_decay_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, whether the weekly cohort lift trends down (slope, standard error, p-value)."""
+    return inference.novelty_decay_test(_uf(spark, data_dir))
+
+
 # --- quality checks ------------------------------------------------------
 
 def check_variant_domain(spark: SparkSession, data_dir: str) -> DataFrame:

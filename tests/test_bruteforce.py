@@ -278,3 +278,28 @@ def test_bot_filtered_decision_matches_two_pass_definition(spark, data_root, odd
         w = want[e]
         assert (r.control_users, r.treatment_users, r.recommendation, r.srm_passed) == \
                (w.control_users, w.treatment_users, w.recommendation, w.srm_passed)
+
+
+def test_novelty_decay_matches_least_squares(odd):
+    import numpy as np
+    _, uf = odd
+    got = {r.experiment_id: r for r in inference.novelty_decay_test(uf).collect()}
+    by_exp: dict = defaultdict(list)
+    for r in inference.weekly_cohort_lift(uf).where(F.col("absolute_lift").isNotNull()).collect():
+        by_exp[r.experiment_id].append((r.cohort_week, r.absolute_lift))
+    assert set(got) == set(by_exp)
+    for e, pts in by_exp.items():
+        first = min(w for w, _ in pts)
+        x = np.array([(w - first).days / 7.0 for w, _ in pts])
+        y = np.array([v for _, v in pts])
+        g = got[e]
+        assert g.cohorts == len(pts)
+        if len(pts) >= 2 and np.ptp(x) > 0:
+            slope, intercept = np.polyfit(x, y, 1)
+            assert g.slope_per_week == pytest.approx(slope, rel=1e-6, abs=1e-12)
+            if len(pts) >= 3:
+                resid = y - (slope * x + intercept)
+                se = math.sqrt((resid @ resid) / (len(x) - 2) / ((x - x.mean()) @ (x - x.mean())))
+                assert g.slope_se == pytest.approx(se, rel=1e-6, abs=1e-12)
+        else:
+            assert g.slope_per_week is None

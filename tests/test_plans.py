@@ -14,7 +14,7 @@ PLANNED_JOBS = [
     "user_funnel", "funnel_summary", "experiment_summary", "segment_results", "daily_experiment_results",
     "segment_explorer", "segment_cube", "experiment_decision", "multi_arm_comparisons", "srm_by_day",
     "covariate_balance", "cumulative_daily_lift", "power_curve", "detectable_effect", "revenue_welch_test",
-    "guardrail_refund_rate", "bot_filtered_decision", "weekly_cohort_lift", "check_variant_domain",
+    "guardrail_refund_rate", "bot_filtered_decision", "weekly_cohort_lift", "novelty_decay_test", "check_variant_domain",
     "check_primary_keys", "check_single_assignment", "check_both_variants", "time_quarantine",
     "orphan_references", "late_arrivals", "duplicate_deliveries", "session_funnel", "headline_kpis",
     "funnel_stage_reach", "funnel_step_lift", "daily_trend", "scorecard", "largest_funnel_drop",
