@@ -66,7 +66,12 @@ def refresh_touched(spark: SparkSession, store: OutcomeStore, arm_assignments: D
     for its shoppers.
     """
     ids = touched.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    flags = join_small(read_store(spark, store.flags), ids, "user_id", "left_semi")
+    stored_flags = read_store(spark, store.flags)
+    if stored_flags is None:
+        # No event batch yet: no shopper is active, so no outcome row exists.
+        stored_flags = spark.createDataFrame(
+            [], "user_id string, " + ", ".join(f"{c} int" for c in model.FLAG_COLUMNS))
+    flags = join_small(stored_flags, ids, "user_id", "left_semi")
     flags = flags.groupBy("user_id").agg(*[F.max(c).alias(c) for c in model.FLAG_COLUMNS])
     orders = read_store(spark, store.orders)
     revenue = (model.user_revenue(join_small(orders, ids, "user_id", "left_semi")) if orders is not None

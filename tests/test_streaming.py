@@ -117,3 +117,14 @@ def test_replayed_refresh_changes_nothing(spark, data_root, scratch_dir):
     assert_same_rows(once, rows_of(metrics.funnel_summary(model.user_funnel_of(t))), "summary")
     outcomes.refresh_touched(spark, store, t.arm_assignments, t.shoppers, touched.limit(40), "orders-0000000000")
     assert_same_rows(rows_of(outcomes.current_funnel_summary(spark, store)), once, "second refresh")
+
+
+def test_orders_before_any_event_give_no_rows(spark, data_root, scratch_dir):
+    t = load_raw_tables(spark, f"{data_root}/odd")
+    store = outcomes.OutcomeStore(os.path.join(scratch_dir, "state"))
+    from liftlab.streaming.feeds import write_batch
+    write_batch(t.checkout_orders.select("order_id", "user_id", "revenue", "updated_at"), store.orders, 0)
+    outcomes.refresh_touched(spark, store, t.arm_assignments, t.shoppers,
+                             t.checkout_orders.select("user_id"), "orders-0000000000")
+    assert outcomes.current_outcomes(spark, store).count() == 0
+    assert outcomes.current_funnel_summary(spark, store).count() == 0
