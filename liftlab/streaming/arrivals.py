@@ -26,8 +26,13 @@ def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     write_batch(with_id_range(first), os.path.join(root, "first"), batch_id, partition_by=("id_range",))
 
 
+HOURLY_SCHEMA = "window_start timestamp, event_name string, rows bigint, new_events bigint"
+
+
 def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly rows and new events by name over everything consumed so far."""
+    """Hourly rows and new events by name over everything consumed so far (empty before any batch)."""
+    if read_store(spark, os.path.join(root, "rows")) is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
     rows = (read_store(spark, os.path.join(root, "rows"))
             .select("window_start", "event_name", "rows", F.lit(0).cast("long").alias("new_events")))
     new = (read_store(spark, os.path.join(root, "first"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import parse_time
 from liftlab.operators.joins import join_small
 from liftlab.operators.versions import first_receipts
+from liftlab.sources import schemas
 from liftlab.streaming.feeds import per_batch, read_store, run_to_end, write_batch
 
 INGESTED_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_at", "event_at_utc",
@@ -70,10 +71,11 @@ def start_ingest(events: DataFrame, store: str, checkpoint: str, available_now:
 
 
 def ingested_events(spark: SparkSession, store: str) -> DataFrame:
-    """The stored event table (one row per event_id)."""
+    """The stored event table (one row per event_id; empty before any batch)."""
     df = read_store(spark, store)
     if df is None:
-        raise FileNotFoundError(f"no ingested events under {store}")
+        schema = schemas.FUNNEL_EVENTS.add("event_at_utc", "timestamp")
+        return spark.createDataFrame([], schema).select(*INGESTED_COLUMNS)
     return df.select(*INGESTED_COLUMNS)
 
 

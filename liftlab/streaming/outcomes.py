@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlab.functions.ratios import percent
-from liftlab.operators import model
+from liftlab.operators import metrics, model
 from liftlab.operators.joins import join_small
 from liftlab.operators.versions import latest_rows
 from liftlab.streaming.feeds import batch_folder, per_batch, read_store, run_to_end, write_batch
@@ -115,7 +115,9 @@ def summary_delta(new: DataFrame, previous: DataFrame | None) -> DataFrame:
 
 def current_funnel_summary(spark: SparkSession, store: OutcomeStore) -> DataFrame:
     """The stored funnel summary: summed deltas per experiment and arm, with step percentages."""
-    deltas = spark.read.parquet(store.summary).drop("tag")
+    deltas = read_store_or_none(spark, store.summary)
+    if deltas is None:
+        return metrics.funnel_summary(empty_outcomes(spark))
     g = (deltas.groupBy("experiment_id", "variant").agg(*[F.sum(n).cast("long").alias(n) for n, _ in SUMMARY_COUNTS])
          .where(F.col("sessions") > 0))
     return g.select(
@@ -125,9 +127,27 @@ def current_funnel_summary(spark: SparkSession, store: OutcomeStore) -> DataFram
         percent("purchases", "carts").alias("cart_to_purchase_pct"))
 
 
+def read_store_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
+    """A tag-partitioned store without its tag column; None before anything was stored."""
+    try:
+        return spark.read.parquet(folder).drop("tag")
+    except AnalysisException:
+        return None
+
+
+def empty_outcomes(spark: SparkSession) -> DataFrame:
+    """An outcome table with no rows."""
+    schema = ("experiment_id string, user_id string, acquisition_channel string, device string, "
+              "country string, variant string, assigned_at timestamp, "
+              + ", ".join(f"{c} int" for c in model.FLAG_COLUMNS) + ", revenue decimal(18,2)")
+    return spark.createDataFrame([], schema)
+
+
 def current_outcomes(spark: SparkSession, store: OutcomeStore) -> DataFrame:
     """The outcome table: latest stored row per experiment and shopper."""
-    deltas = spark.read.parquet(store.outcomes).where(F.col("tag").isNotNull()).drop("tag")
+    deltas = read_store_or_none(spark, store.outcomes)
+    if deltas is None:
+        return empty_outcomes(spark)
     latest = latest_rows(deltas, ["experiment_id", "user_id"], "_seq")
     return latest.select(*model.USER_FUNNEL_COLUMNS)
 

@@ -128,3 +128,11 @@ def test_orders_before_any_event_give_no_rows(spark, data_root, scratch_dir):
                              t.checkout_orders.select("user_id"), "orders-0000000000")
     assert outcomes.current_outcomes(spark, store).count() == 0
     assert outcomes.current_funnel_summary(spark, store).count() == 0
+
+
+def test_empty_stores_read_as_empty_tables(spark, scratch_dir):
+    store = outcomes.OutcomeStore(os.path.join(scratch_dir, "nothing"))
+    assert outcomes.current_outcomes(spark, store).columns == list(model.USER_FUNNEL_COLUMNS)
+    assert outcomes.current_funnel_summary(spark, store).count() == 0
+    assert arrivals.hourly_arrivals(spark, os.path.join(scratch_dir, "none")).count() == 0
+    assert ingest.ingested_events(spark, os.path.join(scratch_dir, "none")).columns == list(ingest.INGESTED_COLUMNS)
