@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 # fraction, then 'Z' or a +hh:mm / -hh:mm offset.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
-# Readable times before this UTC instant are treated as placeholders.
-EARLIEST_PLAUSIBLE_UTC = "2000-01-01 00:00:00"
+# Readable times before this UTC instant (2000-01-01 00:00:00 UTC, in epoch
+# microseconds) are treated as placeholders.
+EARLIEST_PLAUSIBLE_MICROS = 946_684_800_000_000
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -42,7 +43,7 @@ def is_unreadable(text: Column | str) -> Column:
 def plausible(ts: Column | str) -> Column:
     """The timestamp itself when on or after 2000-01-01 UTC, else null."""
     c = _col(ts)
-    return F.when(c >= F.lit(EARLIEST_PLAUSIBLE_UTC).cast("timestamp"), c)
+    return F.when(F.unix_micros(c) >= F.lit(EARLIEST_PLAUSIBLE_MICROS), c)
 
 
 def parse_plausible_time(text: Column | str) -> Column:

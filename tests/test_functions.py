@@ -76,3 +76,13 @@ def test_money_ratio_rounds_cents(spark):
 def test_percent(spark):
     r = spark.range(1).select(ratios.percent(F.lit(1069), F.lit(5989)).alias("p")).collect()[0]
     assert r.p == 17.85
+
+
+def test_plausibility_cutoff_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([("1999-12-31T23:30:00Z",), ("2000-01-01T00:00:00Z",)], "t string")
+        got = [r.ok is not None for r in df.select(times.parse_plausible_time("t").alias("ok")).collect()]
+        assert got == [False, True]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
