@@ -86,3 +86,17 @@ def test_plausibility_cutoff_ignores_session_zone(spark):
         assert got == [False, True]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_jobs_do_not_depend_on_session_zone(spark, data_root):
+    from liftlab.plans import jobs
+    from tests.compare import assert_same_rows, rows_of
+    d = f"{data_root}/odd"
+    names = ("daily_experiment_results", "late_arrivals", "effect_consistency", "weekly_cohort_lift")
+    utc = {n: rows_of(getattr(jobs, n)(spark, d)) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for n in names:
+            assert_same_rows(rows_of(getattr(jobs, n)(spark, d)), utc[n], n)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
