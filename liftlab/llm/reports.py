@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.llm import byte_bpe, decontamination, secrets, toxic_spans
+from liftlab.llm import byte_bpe, decontamination, secrets, signature_join, toxic_spans
 from liftlab.sources.tables import table_path
 
 
@@ -28,6 +28,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_digests(found)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group per document (shingles of five words, similarity 0.75)."""
+    return signature_join.near_duplicates(read(spark, data_dir, "documents"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxic_spans.Model | None:
     """Toxicity model from the labelled documents outside fold 1 of 3."""
     labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)
