@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.llm import byte_bpe, decontamination, secrets, signature_join, toxic_spans
+from liftlab.llm import byte_bpe, decontamination, repeated_spans, secrets, signature_join, toxic_spans
 from liftlab.sources.tables import table_path
 
 
@@ -33,6 +33,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_join.near_duplicates(read(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    return repeated_spans.removal_digests(repeated_spans.remove_repeated(read(spark, data_dir, "documents")))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxic_spans.Model | None:
     """Toxicity model from the labelled documents outside fold 1 of 3."""
     labels = read(spark, data_dir, "labels").where(fold("doc_id", 3) != 1)

@@ -8,8 +8,8 @@ bring documents together.
 
 1. Documents with equal shingle sets are one set from here on.
 2. A shuffle by token finds the sets that share a first token.
-3. Each token's smallest set is compared with the others. Links join sets to
-   components; copies of one text are then in one component.
+3. Each set is compared with the smallest one that it shares a token with.
+   Links join sets to components; most copies of a text are then in one.
 4. Tokens whose sets still lie in several components are compared in full,
    except pairs that are already connected.
 
@@ -121,7 +121,6 @@ def _shared_tokens(df: DataFrame, text_col: str) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(place)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.uint64((1 << 47) - 1)
         for block in blocks(batches, text_at=0):
             tokens, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for s in shingle_sets(block.column(0)):
@@ -273,9 +272,9 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
     texts = materialize(texts.join(members, "set_id", "left_semi").dropDuplicates(["set_id"]),
                         os.path.join(folder, "texts"))
 
-    # The smallest set of a token with a block of the others.
+    # Each set with the smallest one that it shares a token with, in blocks.
     heads = shared.groupBy("token").agg(F.min("set_id").alias("head"))
-    pairs = shared.join(heads, "token").where("set_id != head").select("head", "set_id").distinct()
+    pairs = shared.join(heads, "token").groupBy("set_id").agg(F.min("head").alias("head")).where("set_id != head")
     blocks_of = pairs.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
     parts = pairs.join(blocks_of, "head").select(
         "head", "set_id", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"))

@@ -51,15 +51,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[ends[0]:ends[-1]], ends - ends[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text_at: int = 1) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of one hold about BLOCK_BYTES (one longer text stays whole)."""
+def blocks(batches: Iterator[pa.RecordBatch], text_at: int = 1,
+           size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of one hold about `size` bytes (one longer text stays whole)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, starts = text_buffer(batch.column(text_at))
         first = 0
         while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(starts, starts[first] + BLOCK_BYTES)) - 1)
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + size)) - 1)
             yield batch.slice(first, last - first)
             first = last
 
