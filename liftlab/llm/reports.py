@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.llm import byte_bpe, decontamination, repeated_spans, secrets, signature_join, toxic_spans
+from liftlab.llm import (byte_bpe, decontamination, html_extraction, personal_data, pitman_yor, prefix_forest,
+                         repeated_spans, secrets, signature_join, toxic_spans)
 from liftlab.sources.tables import table_path
 
 
@@ -22,6 +23,18 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, and its length in code points."""
+    texts = html_extraction.main_texts(read(spark, data_dir, "pages"), html_extraction.train())
+    return texts.select("page_id", "url", F.col("main_text").alias("text"),
+                        F.length("main_text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return prefix_forest.nearest(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages per document: words hit and items that occur."""
     found = decontamination.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -61,3 +74,18 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets per document: counts per format and the place of each."""
     return secrets.secret_digests(secrets.find_secrets(read(spark, data_dir, "documents")))
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data per document: counts per kind and the place of each."""
+    documents = read(spark, data_dir, "documents")
+    network = personal_data.train(personal_data.snippets(documents))
+    return personal_data.personal_digests(personal_data.find_personal_data(documents, network))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model that learns from all folds of 7 but fold 2."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
+    scores = pitman_yor.score_documents(read(spark, data_dir, "documents"), training=f"not ({held_out})")
+    return scores.withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

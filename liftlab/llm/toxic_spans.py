@@ -194,6 +194,23 @@ def chain_probabilities(features: np.ndarray, starts: np.ndarray, model: Model)
     return _marginals(odds, starts[at] | outside, model)[WARM_UP:-WARM_UP].T.reshape(-1)[:n]
 
 
+def _code_points(utf8: np.ndarray) -> int:
+    return int(((utf8 & 0xC0) != 0x80).sum())
+
+
+def text_scores(column: pa.Array, model: Model | None) -> tuple[np.ndarray, Words, np.ndarray]:
+    """Score of each text of a block, its words, and their probabilities."""
+    words, scores = Words(column, BY_SIGN), np.zeros(len(column))
+    filled = np.flatnonzero(np.diff(words.first))
+    if model is None or not len(filled):
+        return scores, words, np.zeros(len(words.start))
+    starts = np.zeros(len(words.start), dtype=bool)
+    starts[words.first[filled]] = True
+    probability = chain_probabilities(_features(words), starts, model)
+    scores[filled] = np.maximum.reduceat(probability, words.first[filled])
+    return scores, words, probability
+
+
 def score_texts(df: DataFrame, model: Model | None, id_col: str = "doc_id", text_col: str = "text",
                 threshold: float = 0.7) -> DataFrame:
     """The id column, `score` (0 to 1) and `toxic_words`, the offsets of words at or above the threshold.
@@ -206,25 +223,28 @@ def score_texts(df: DataFrame, model: Model | None, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            scores, found = np.zeros(block.num_rows), [[] for _ in range(block.num_rows)]
-            if shared.value is not None:
-                words = Words(block.column(1), BY_SIGN)
-                filled = np.flatnonzero(np.diff(words.first))
-                starts = np.zeros(len(words.start), dtype=bool)
-                starts[words.first[filled]] = True
-                probability = chain_probabilities(_features(words), starts, shared.value)
-                if len(filled):
-                    scores[filled] = np.maximum.reduceat(probability, words.first[filled])
-                text_of_word = words.text_of_word()
-                for i in np.flatnonzero(probability >= threshold):
-                    text = text_of_word[i]
-                    body = words.body[words.texts[text]:words.end[i]]
-                    before = int(((body & 0xC0) != 0x80).sum())
-                    length = int(((words.body[words.start[i]:words.end[i]] & 0xC0) != 0x80).sum())
-                    found[text].append({"start": before - length, "end": before})
+            scores, words, probability = text_scores(block.column(1), shared.value)
+            text_of_word, found = words.text_of_word(), [[] for _ in range(block.num_rows)]
+            for i in np.flatnonzero(probability >= threshold):
+                text = text_of_word[i]
+                before = _code_points(words.body[words.texts[text]:words.end[i]])
+                length = _code_points(words.body[words.start[i]:words.end[i]])
+                found[text].append({"start": before - length, "end": before})
             yield pa.RecordBatch.from_arrays([block.column(0), pa.array(scores), pa.array(found, spans)],
                                              names=[id_col, "score", "toxic_words"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(id_col, text_col).mapInArrow(
         run, f"`{id_col}` {kind}, score double, toxic_words array<struct<start:int,end:int>>")
+
+
+def keep_clean(df: DataFrame, model: Model | None, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    at, shared = df.columns.index(text_col), df.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text_at=at):
+            scores, _, _ = text_scores(block.column(at), shared.value)
+            yield block.filter(pa.array(scores < threshold))
+
+    return df.mapInArrow(run, df.schema)
