@@ -2,7 +2,7 @@
 
 Billions of short rows (a hash, a document, a number) cost most of their time
 in row handling. Here a task deals its arrays out to numbered buckets and
-sends one binary row per bucket; Spark shuffles these rows by bucket number,
+sends one binary row per bucket, Spark shuffles these rows by bucket number,
 and the receiving task gets the arrays of one bucket at a time. Buckets are
 hash ranges, so each holds an even share of the distinct keys.
 """
@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PACKED = "bucket int, data binary"
-# Buckets per shuffle partition: more buckets mean less memory for each.
-PER_PARTITION = 4
 
 
 def bucket_count(df: DataFrame) -> int:
-    return PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket for each shuffle partition."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -37,9 +36,8 @@ def packed(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.Reco
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
-    """The packed rows, each bucket whole in one partition and its rows together."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, "bucket").sortWithinPartitions("bucket")
+    """The packed rows, each bucket in a partition of its own."""
+    return rows.repartitionById(bucket_count(rows), "bucket").sortWithinPartitions("bucket")
 
 
 def by_bucket(batches: Iterator[pa.RecordBatch], kinds: list[type]) -> Iterator[list[np.ndarray]]:

@@ -18,8 +18,9 @@ restaurant whose parent is the context without its first byte:
    restaurant that fits.
 
 The baseline adds one to exact counts of whole words. A shuffle by word brings
-these counts, which the word restaurant needs too, to the documents; words that are frequent everywhere are counted
-apart and sent to all tasks, so no task gets a word that every text holds.
+these counts, which the word restaurant needs too, to the documents. Words that
+are frequent everywhere are counted apart and sent to all tasks, so no task
+gets a word that every text holds.
 """
 
 from __future__ import annotations
@@ -282,7 +283,7 @@ def _rare_words(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     The row of id VOCABULARY holds the number of distinct training words in `known`.
     """
-    buckets = exchange.bucket_count(documents) // exchange.PER_PARTITION
+    buckets = exchange.bucket_count(documents)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text_at=2):
