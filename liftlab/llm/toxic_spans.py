@@ -160,10 +160,13 @@ def _fit(model: Model, x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> None
     previous[1:] = y[:-1] & ~starts[1:]
     used, flat = np.unique(x, return_inverse=True)
     weights, squares, local = model.weights[used].astype(float), np.full(len(used), 1e-3), flat.reshape(x.shape)
+    # Half of the words show only some of their features, as words do that no labelled text holds in this form.
+    rng = np.random.default_rng(1)
+    shown = (rng.random(x.shape) < 0.5) | (rng.random(x.shape[1:]) < 0.5)
     for _ in range(ROUNDS):
-        own = weights[local].sum(axis=0) + model.bias
+        own = (weights[local] * shown).sum(axis=0) + model.bias
         error = y - _marginals(np.exp(own.clip(-30, 30)), starts, model)
-        gradient = np.bincount(flat.reshape(-1), np.broadcast_to(error, x.shape).reshape(-1), len(used)) / len(error[0])
+        gradient = np.bincount(flat.reshape(-1), (error * shown).reshape(-1), len(used)) / len(error[0])
         gradient -= 1e-5 * weights
         squares += gradient ** 2
         weights += 0.3 * gradient / np.sqrt(squares)
