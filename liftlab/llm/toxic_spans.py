@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from liftlab.llm.words import BY_SIGN, Words, blocks, mixed
 
 # Labelled texts read for training, per class (a bound on the sample that is fitted, not on what is scored).
-TRAINING_TEXTS = 6000
+TRAINING_TEXTS = 1500
 # Bytes of the word that make a feature; None is the whole word.
 PREFIXES = (None, 4, 5, 6, 8)
-FEATURE_BITS = 22
+FEATURE_BITS = 21
 # A toxic feature occurs at so many places of toxic texts, in relation to the number of these texts too, and so
 # many times more often than in clean ones.
 MIN_SEEN, MIN_SHARE, MIN_RATIO = 2, 0.01, 20.0
