@@ -22,6 +22,7 @@ Large groups are cut into blocks, and every two blocks meet in some task.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -268,7 +269,7 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
     shared = materialize(_shared_tokens(df, text_col), os.path.join(folder, "shared"))
     members = shared.select("set_id").distinct()
     texts = document_sets(df.select(F.col(text_col).alias("doc_text"), F.col(text_col)), "doc_text", text_col)
-    texts = texts.where("set_id is not null").select("set_id", F.col("doc_text").alias("text"))
+    texts = texts.where("set_id is not null").select("set_id", "n_shingles", F.col("doc_text").alias("text"))
     texts = materialize(texts.join(members, "set_id", "left_semi").dropDuplicates(["set_id"]),
                         os.path.join(folder, "texts"))
 
@@ -283,18 +284,24 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
     near = materialize(_links(stars.withColumn("known", F.col("set_id")), texts), os.path.join(folder, "near"))
     found = components(near)
 
-    # Tokens whose sets are not all connected yet, one for each group of sets.
-    labelled = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "token", "same", "set_id", F.coalesce("component", "set_id").alias("known"))
-    open_tokens = labelled.groupBy("token", "same").agg(
-        F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n")).where("low != high")
-    open_tokens = open_tokens.groupBy("same").agg(F.min("token").alias("token"), F.max("n").alias("n")).select(
-        "token", F.ceil(F.col("n") / BLOCK_SETS).cast("long").alias("parts"))
+    # Sets of similar size that share a token: similar sets are in the same size class or in neighbouring ones, so
+    # each set joins its own and the next class.
+    size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / THRESHOLD))
+    labelled = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").join(
+        texts.select("set_id", size.alias("size")), "set_id").select(
+        "token", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "set_id",
+        F.coalesce("component", "set_id").alias("known"))
+    # Those not all connected yet, one for each group of sets.
+    open_tokens = labelled.groupBy("token", "size").agg(
+        F.min("known").alias("low"), F.max("known").alias("high"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("set_id")).alias("sets")).where("low != high")
+    open_tokens = open_tokens.groupBy("sets", "n").agg(F.min(F.struct("token", "size")).alias("first")).select(
+        "first.token", "first.size", F.ceil(F.col("n") / BLOCK_SETS).cast("long").alias("parts"))
     # A set meets every block of its token: the key names the two blocks.
     own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    rest = labelled.join(open_tokens, "token").withColumn("own", own).withColumn(
+    rest = labelled.join(open_tokens, ["token", "size"]).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    rest = rest.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
+    rest = rest.select(F.xxhash64("token", "size", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
                        "set_id", "known")
     far = materialize(_links(rest, texts), os.path.join(folder, "far"))
     return components(near.unionAll(far))
