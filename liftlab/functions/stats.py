@@ -200,12 +200,12 @@ def two_proportion(nc: Column, xc: Column, nt: Column, xt: Column) -> dict[str,
 
 
 def srm_chi_square(nc: Column, nt: Column, control_share: Column) -> Column:
-    """Pearson chi-square of two arm counts against a planned control share."""
+    """Pearson chi-square of two arm counts against a planned control share; null unless both shares are above 0."""
     nc, nt, s = nc.cast("double"), nt.cast("double"), control_share.cast("double")
     n = nc + nt
     ec = s * n
     et = (F.lit(1.0) - s) * n
-    return F.when(n > 0, (nc - ec) * (nc - ec) / ec + (nt - et) * (nt - et) / et)
+    return F.when((n > 0) & (s > 0) & (s < 1), (nc - ec) * (nc - ec) / ec + (nt - et) * (nt - et) / et)
 
 
 def srm_p_value(chi: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Accepted time text: date, 'T' or one space, time, optional 1-9 digit
 # fraction, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 # Readable times before this UTC instant (2000-01-01 00:00:00 UTC, in epoch
 # microseconds) are treated as placeholders.

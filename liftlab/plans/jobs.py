@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.operators import (arrivals, assignment, diagnostics, inference, metrics, model, quality,
+from liftlab.operators import (arrivals, assignment, diagnostics, followups, inference, metrics, model, quality,
                                readouts, resampling, sessions)
 from liftlab.plans import pipeline
 from liftlab.session import materialize, new_run_dir
@@ -20,8 +20,8 @@ from liftlab.sources import exports, schemas
 from liftlab.sources.csv_io import table_row_counts
 from liftlab.streaming import arrivals as stream_arrivals
 from liftlab.streaming import ingest, outcomes
-from liftlab.streaming.feeds import file_stream
-from liftlab.sources.tables import load_raw_tables, read_table
+from liftlab.streaming.feeds import table_stream
+from liftlab.sources.tables import load_raw_tables, read_table, table_path
 
 
 def _uf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +196,22 @@ def cumulative_daily_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.cumulative_daily_lift(_uf(spark, data_dir))
 
 
+def funnel_step_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and funnel step, whether treatment changed the step-through rate."""
+    return followups.funnel_step_significance(_uf(spark, data_dir), _catalog(spark, data_dir))
+
+
+def assignment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, whether all assigned shoppers match the planned split and leave events alike."""
+    t = load_raw_tables(spark, data_dir)
+    return followups.assignment_balance(t.arm_assignments, t.funnel_events, t.experiment_catalog)
+
+
+def sequential_lift_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and assignment day, a lift interval that stays valid under repeated looks."""
+    return followups.sequential_lift_bound(_uf(spark, data_dir), _catalog(spark, data_dir))
+
+
 def experiment_runtime_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, how many more assignment days the smaller arm needs at its observed pace."""
     uf = _uf(spark, data_dir)
@@ -479,7 +495,7 @@ def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table's files in a data folder, consumed as a stream."""
-    return file_stream(spark, data_dir, schemas.RAW_SCHEMAS[name], file_name=f"{name}.parquet")
+    return table_stream(spark, table_path(data_dir, name), schemas.RAW_SCHEMAS[name])
 
 
 def events_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_name: str | None = None,
+# Files that one micro-batch of a table reads at most.
+TABLE_FILES_PER_TRIGGER = 256
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream of a Parquet table that is one file or a folder of files."""
+    # A path with a pattern in it may match a single file, where a plain path must be a folder.
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, TABLE_FILES_PER_TRIGGER)
+
+
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of Parquet files arriving in `folder` (optionally only those named file_name)."""
+    """A stream of Parquet files arriving in `folder`."""
     reader = spark.readStream.schema(schema)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liftlab.functions.times import parse_time
 from liftlab.operators.joins import join_small
@@ -74,7 +75,7 @@ def ingested_events(spark: SparkSession, store: str) -> DataFrame:
     """The stored event table (one row per event_id; empty before any batch)."""
     df = read_store(spark, store)
     if df is None:
-        schema = schemas.FUNNEL_EVENTS.add("event_at_utc", "timestamp")
+        schema = T.StructType([*schemas.FUNNEL_EVENTS.fields, T.StructField("event_at_utc", T.TimestampType())])
         return spark.createDataFrame([], schema).select(*INGESTED_COLUMNS)
     return df.select(*INGESTED_COLUMNS)
 
