@@ -14,13 +14,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKED = "bucket int, data binary"
+# Buckets per shuffle partition. A task holds one bucket at a time; each sender makes a row for every bucket.
+PER_PARTITION = 2
 
 
 def bucket_count(df: DataFrame) -> int:
-    """One bucket for each shuffle partition."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -36,8 +38,9 @@ def packed(keys: np.ndarray, columns: list[np.ndarray], buckets: int) -> pa.Reco
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
-    """The packed rows, each bucket in a partition of its own."""
-    return rows.repartitionById(bucket_count(rows), "bucket").sortWithinPartitions("bucket")
+    """The packed rows, with PER_PARTITION whole buckets in each partition, one after the other."""
+    partition = F.floor(F.col("bucket") / PER_PARTITION).cast("int")
+    return rows.repartitionById(bucket_count(rows) // PER_PARTITION, partition).sortWithinPartitions("bucket")
 
 
 def by_bucket(batches: Iterator[pa.RecordBatch], kinds: list[type]) -> Iterator[list[np.ndarray]]:
