@@ -10,8 +10,10 @@ bring documents together.
 2. A shuffle by token finds the sets that share a first token.
 3. Each set is compared with the smallest one that it shares a token with.
    Links join sets to components; most copies of a text are then in one.
-4. Tokens whose sets still lie in several components are compared in full,
-   except pairs that are already connected.
+4. Where a token's sets still lie in several components, their signatures are
+   compared first. Texts are sent only for clusters of sets that signatures
+   can't tell apart, once for each cluster, and compared in full, except pairs
+   that are already connected.
 
 Sets are compared within a group by signature trees: a leaf holds a bitmap of
 one set's tokens, a node the union of its children's bitmaps and their range
@@ -24,7 +26,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -160,20 +162,39 @@ def _shared_tokens(df: DataFrame, text_col: str) -> DataFrame:
     return exchange.exchanged(df.select(text_col), send, receive, "token long, set_id long, same long")
 
 
+def signature(tokens: np.ndarray) -> bytes:
+    """Bitmap of a set's tokens, with at least four bits for each of them."""
+    bits = 64
+    while bits < 4 * len(tokens):
+        bits *= 2
+    mask = np.zeros(bits, bool)
+    mask[(tokens % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(mask, bitorder="little").tobytes()
+
+
 class _Tree:
-    """Signature tree over some sets, sorted by size, with the components found so far."""
+    """Signature tree over some sets, sorted by size, with the components found so far.
+
+    `similar` decides on two sets (by their index) that sizes and bitmaps allow to be similar.
+    """
 
-    def __init__(self, sets: list[np.ndarray], known: list[int]):
-        order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-        self.sets, self.origin = [sets[i] for i in order], order
-        self.root = list(range(len(sets)))
+    def __init__(self, sizes: list[int], signatures: list[bytes], known: list[int],
+                 similar: Callable[[int, int], bool]):
+        order = sorted(range(len(sizes)), key=lambda i: sizes[i])
+        self.sizes, self.origin, self.similar = [sizes[i] for i in order], order, similar
+        self.root = list(range(len(sizes)))
         first: dict[int, int] = {}
         for leaf, i in enumerate(order):
             self.root[leaf] = first.setdefault(known[i], leaf)
         self.links: list[tuple[int, int]] = []
-        self.bits = 64
-        while self.bits < 4 * len(self.sets[-1]):
-            self.bits *= 2
+        # Longer bitmaps are folded to the length of the shortest: a bit's place is a token modulo the length.
+        shortest = min(map(len, signatures))
+        self.bitmaps = []
+        for i in order:
+            folded = np.bitwise_or.reduce(np.frombuffer(signatures[i], np.uint8).reshape(-1, shortest), axis=0)
+            self.bitmaps.append(int.from_bytes(folded.tobytes(), "little"))
+        whole = self.node(0, len(sizes))
+        self.join(whole, whole)
 
     def find(self, leaf: int) -> int:
         while self.root[leaf] != leaf:
@@ -184,10 +205,7 @@ class _Tree:
     def node(self, low: int, high: int) -> tuple:
         """(low, high, bitmap, tokens that share a bit in a set, children) for leaves low to high - 1."""
         if high - low == 1:
-            mask = np.zeros(self.bits, bool)
-            mask[(self.sets[low] % np.uint64(self.bits)).astype(np.int64)] = True
-            bitmap = int.from_bytes(np.packbits(mask).tobytes(), "big")
-            return low, high, bitmap, len(self.sets[low]) - bitmap.bit_count(), ()
+            return low, high, self.bitmaps[low], self.sizes[low] - self.bitmaps[low].bit_count(), ()
         middle = (low + high) // 2
         left, right = self.node(low, middle), self.node(middle, high)
         return low, high, left[2] | right[2], max(left[3], right[3]), (left, right)
@@ -205,15 +223,13 @@ class _Tree:
                 self.join(right, right)
                 self.join(left, right)
             return
-        small, large = len(self.sets[a[0]]), len(self.sets[b[0]])
-        if 100 * len(self.sets[a[1] - 1]) < THRESHOLD * large or 100 * len(self.sets[b[1] - 1]) < THRESHOLD * small:
+        small, large = self.sizes[a[0]], self.sizes[b[0]]
+        if 100 * self.sizes[a[1] - 1] < THRESHOLD * large or 100 * self.sizes[b[1] - 1] < THRESHOLD * small:
             return
         if (a[2] & b[2]).bit_count() + min(a[3], b[3]) < needed(small, large) or self.connected(a, b):
             return
         if not a[4] and not b[4]:
-            x, y = self.sets[a[0]], self.sets[b[0]]
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            if 100 * both >= THRESHOLD * (len(x) + len(y) - both):
+            if self.similar(self.origin[a[0]], self.origin[b[0]]):
                 self.links.append((self.origin[a[0]], self.origin[b[0]]))
                 self.root[self.find(a[0])] = self.find(b[0])
         elif a[1] - a[0] >= b[1] - b[0]:
@@ -226,10 +242,67 @@ class _Tree:
 
 def tree_links(sets: list[np.ndarray], known: list[int]) -> list[tuple[int, int]]:
     """Index pairs of similar sets that connect all that similarity connects; equal `known` numbers are connected."""
-    tree = _Tree(sets, known)
-    whole = tree.node(0, len(sets))
-    tree.join(whole, whole)
-    return tree.links
+
+    def similar(i: int, j: int) -> bool:
+        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * both >= THRESHOLD * (len(sets[i]) + len(sets[j]) - both)
+
+    return _Tree([len(s) for s in sets], [signature(s) for s in sets], known, similar).links
+
+
+def possible_clusters(sizes: list[int], signatures: list[bytes], known: list[int]) -> list[list[int]]:
+    """Indexes of sets that may be connected as far as sizes and signatures tell, where that would be new."""
+    tree = _Tree(sizes, signatures, known, lambda i, j: True)
+    clusters: dict[int, list[int]] = {}
+    for leaf, i in enumerate(tree.origin):
+        clusters.setdefault(tree.find(leaf), []).append(i)
+    return [c for c in clusters.values() if len({known[i] for i in c}) > 1]
+
+
+def _signatures(texts: DataFrame) -> DataFrame:
+    """Rows (set_id, n_shingles, signature) of rows (set_id, n_shingles, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text_at=2):
+            made = pa.array([signature(s) for s in shingle_sets(block.column(2))], pa.binary())
+            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), made],
+                                             names=["set_id", "n_shingles", "signature"])
+
+    return texts.select("set_id", "n_shingles", "text").mapInArrow(
+        run, "set_id long, n_shingles long, signature binary")
+
+
+def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows (key, set_id, known) whose texts must be compared, with a key for each cluster of sets.
+
+    A key is made of the cluster's sets, so a cluster found by many tokens is listed once.
+    """
+    partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def clustered(rows: list[tuple]) -> pa.RecordBatch:
+            numbers, known, sizes, signatures = zip(*rows)
+            found = []
+            for cluster in possible_clusters(list(sizes), list(signatures), list(known)):
+                key = set_id(np.array([numbers[i] for i in cluster], np.int64).astype(np.uint64))
+                found += [(key, numbers[i], known[i]) for i in cluster]
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
+                                              names=["key", "set_id", "known"])
+
+        key, rows = None, []
+        for batch in batches:
+            for k, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if k != key:
+                    if len(rows) > 1:
+                        yield clustered(rows)
+                    key, rows = k, []
+                rows.append(tuple(row))
+        if len(rows) > 1:
+            yield clustered(rows)
+
+    return (groups.join(_signatures(texts), "set_id").select("key", "set_id", "known", "n_shingles", "signature")
+            .repartition(partitions, "key").sortWithinPartitions("key")
+            .mapInArrow(run, "key long, set_id long, known long").distinct())
 
 
 def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
@@ -303,6 +376,7 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     rest = rest.select(F.xxhash64("token", "size", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
                        "set_id", "known")
+    rest = materialize(_candidates(rest, texts), os.path.join(folder, "candidates"))
     far = materialize(_links(rest, texts), os.path.join(folder, "far"))
     return components(near.unionAll(far))
 
