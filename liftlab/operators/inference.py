@@ -167,11 +167,12 @@ def required_sample_size(counts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def power_check(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Whether the smaller arm has reached the required sample size."""
-    r = required_sample_size(counts, catalog)
-    df = counts.join(r, "experiment_id")
-    smaller = F.least("control_users", "treatment_users")
-    req = F.col("required_users_per_variant")
-    return df.select("experiment_id", smaller.alias("smaller_arm"), req,
+    df = _with_plan(counts, catalog)
+    required = _required(F.col("alpha"), F.col("power"), _arm_stats()["control_rate"], F.col("planned_mde"))
+    df = df.select("experiment_id", F.least("control_users", "treatment_users").alias("smaller_arm"),
+                   required.alias("required_users_per_variant"))
+    smaller, req = F.col("smaller_arm"), F.col("required_users_per_variant")
+    return df.select("experiment_id", smaller, req,
                      F.coalesce(req.isNotNull() & (smaller >= req), F.lit(False))
                      .alias("adequately_powered"))
 
@@ -435,32 +436,31 @@ def weekly_cohort_lift(uf: DataFrame) -> DataFrame:
 
 
 def novelty_decay_test(uf: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """Whether the weekly cohort lift trends down: least-squares slope of lift over cohort week.
+    """Whether the weekly cohort lift trends down: weighted least-squares slope of lift over cohort week.
 
     x is the number of weeks since the experiment's first cohort, y the
-    cohort's absolute lift (cohorts with both arms only). The slope and its
-    standard error come from sums in one aggregation per experiment; the
-    p-value uses the normal approximation to the slope's t statistic.
-    fading is true when the slope is negative and p < alpha.
+    cohort's absolute lift. A cohort weighs as much as its lift is certain (the
+    inverse of the lift's variance), so the slope's standard error follows from
+    the weights and a normal p-value fits. Cohorts with an empty arm, or where
+    no arm's outcomes vary, have no weight and are left out. fading is true
+    when the slope is negative and p < alpha.
     """
-    cohorts = weekly_cohort_lift(uf).where(F.col("absolute_lift").isNotNull())
-    first = cohorts.groupBy("experiment_id").agg(F.min("cohort_week").alias("_first"))
-    pts = cohorts.join(first, "experiment_id").select(
-        "experiment_id", (F.datediff("cohort_week", "_first") / F.lit(7.0)).alias("x"),
-        F.col("absolute_lift").alias("y"))
-    g = pts.groupBy("experiment_id").agg(
-        F.count(F.lit(1)).alias("cohorts"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"))
-    n = F.col("cohorts").cast("double")
-    sxx_c = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    sxy_c = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    syy_c = F.col("syy") - F.col("sy") * F.col("sy") / n
-    slope = F.when((n >= 2) & (sxx_c > 0), sxy_c / sxx_c)
-    sse = F.greatest(F.lit(0.0), syy_c - slope * sxy_c)
-    se = F.when(n >= 3, F.sqrt(sse / (n - F.lit(2.0)) / sxx_c))
-    z = F.when(se > 0, slope / se)
-    p = stats.normal_two_sided_p(z)
+    rc, rt = F.col("control_rate"), F.col("treatment_rate")
+    variance = rc * (1 - rc) / F.col("control_users") + rt * (1 - rt) / F.col("treatment_users")
+    cohorts = weekly_cohort_lift(uf).where(F.col("absolute_lift").isNotNull()).withColumn("_var", variance)
+    # Weeks since a fixed Monday; the slope does not depend on the origin.
+    x = F.datediff("cohort_week", F.lit("2024-01-01").cast("date")) / F.lit(7.0)
+    pts = cohorts.where(F.col("_var") > 0).select(
+        "experiment_id", x.alias("x"), F.col("absolute_lift").alias("y"), (1 / F.col("_var")).alias("w"))
+    mean = pts.groupBy("experiment_id").agg((F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("_mx"))
+    d = F.col("x") - F.col("_mx")
+    g = pts.join(mean, "experiment_id").groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("cohorts"), F.sum(F.col("w") * d * d).alias("sxx"),
+        F.sum(F.col("w") * d * F.col("y")).alias("sxy"))
+    several = (F.col("cohorts") >= 2) & (F.col("sxx") > 0)
+    slope = F.when(several, F.col("sxy") / F.col("sxx"))
+    se = F.when(several, 1 / F.sqrt("sxx"))
+    p = stats.normal_two_sided_p(slope / se)
     return g.select(
         "experiment_id", "cohorts", slope.alias("slope_per_week"), se.alias("slope_se"),
         p.alias("p_value"), F.coalesce((slope < 0) & (p < F.lit(alpha)), F.lit(False)).alias("fading"))

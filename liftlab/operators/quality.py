@@ -81,6 +81,14 @@ def check_both_variants(uf: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def rows_with_bad_times(name: str, df: DataFrame) -> DataFrame:
+    """Whole rows of a raw table that hold an unreadable or implausibly early time text."""
+    bad = F.lit(False)
+    for col in TIME_TEXT_COLUMNS[name]:
+        bad = bad | (F.col(col).isNotNull() & parse_plausible_time(F.col(col)).isNull())
+    return df.where(bad)
+
+
 def time_quarantine(tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct time texts that are unreadable or before 2000, per table and column, with row counts."""
     parts = []
@@ -148,9 +156,7 @@ def quality_gate(variant_domain: DataFrame, single_assignment: DataFrame,
                 .select(F.lit(check).alias("check_name"), "scope",
                         F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
 
-    both = both_variants.select(
-        F.lit("both_arms").alias("check_name"), F.col("experiment_id").alias("scope"),
-        F.when(F.col("passed"), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("violations"))
+    both = per_experiment("both_arms", both_variants.where(~F.col("passed")))
     spark = catalog.sparkSession
     tables = spark.createDataFrame([(t,) for t in TABLE_KEYS], "scope string")
     key_counts = primary_keys.groupBy(F.col("table_name").alias("scope")).agg(

@@ -1,13 +1,13 @@
-"""Bootstrap confidence intervals by the Poisson bootstrap.
-
-Resampling shoppers with replacement within an arm is approximated, as is
-usual for distributed data, by giving every shopper an independent Poisson(1)
-weight in each replicate. Weights are a pure function of (experiment, shopper,
-replicate) through a 64-bit hash, so a recomputed task after an executor loss
-draws the same weights. Each row is expanded to its replicates only inside the
-map stage; partial aggregation collapses them to one row per experiment, arm
-and replicate before any shuffle. The interval is the percentile interval over
-the replicates, which are few (one row each per experiment).
+"""Bootstrap confidence intervals by the Poisson bootstrap over buckets of shoppers.
+
+Shoppers are dealt at random (by a hash) to a fixed number of buckets per
+experiment and arm, and only the buckets' sums are resampled: each bucket gets
+an independent Poisson(1) weight in each replicate. As buckets are random, the
+spread of the resampled means is that of resampling single shoppers, while the
+resampling costs the same for a thousand shoppers and for a billion. Weights
+are a pure function of (experiment, arm, bucket, replicate), so a recomputed
+task after an executor loss draws the same weights. The interval is the
+percentile interval over the replicates.
 """
 
 from __future__ import annotations
@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.operators.inference import is_control, is_treatment, is_two_arm
-from liftlab.session import parallelism
 
 # Number of bootstrap replicates and the two-sided confidence level.
 DEFAULT_REPLICATES = 400
 DEFAULT_CONFIDENCE = 0.95
 DEFAULT_SEED = 20260301
+# Buckets of shoppers per experiment and arm.
+BUCKETS = 1024
 
 _UNIT = float(1 << 53)
 
@@ -58,20 +59,18 @@ def _uniform(*cols: Column) -> Column:
 
 def replicate_sums(uf: DataFrame, value: Column, replicates: int = DEFAULT_REPLICATES,
                    seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per experiment, arm and replicate: sum of weights and weighted sum of `value`."""
-    rows = uf.where(is_two_arm()).select(
-        "experiment_id", "variant", value.alias("_v"),
-        F.xxhash64(F.lit(seed), F.col("experiment_id"), F.col("user_id")).alias("_h"))
-    # The expansion multiplies rows by the replicate count inside the map
-    # stage, so spread the input over every core first (small outcome tables
-    # arrive in very few partitions).
-    rows = rows.repartition(parallelism(uf.sparkSession))
+    """Per experiment, arm and replicate: weighted shoppers and weighted sum of `value`."""
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("experiment_id"), F.col("user_id")), F.lit(BUCKETS))
+    # Exact decimal sums do not depend on the order of rows.
+    sums = uf.where(is_two_arm()).groupBy("experiment_id", "variant", bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(value.cast("decimal(18,2)")).cast("double").alias("_v"))
+    rows = sums.withColumn("_h", F.xxhash64(F.lit(seed), "experiment_id", "variant", "_bucket"))
     rep = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     rep = rep.withColumn("_w", poisson_weight(_uniform(F.col("_h"), F.col("replicate"))))
     return rep.groupBy("experiment_id", "replicate").agg(
-        F.sum(F.when(is_control(), F.col("_w"))).alias("wc"),
+        F.sum(F.when(is_control(), F.col("_w") * F.col("_n"))).alias("wc"),
         F.sum(F.when(is_control(), F.col("_w") * F.col("_v"))).alias("sc"),
-        F.sum(F.when(is_treatment(), F.col("_w"))).alias("wt"),
+        F.sum(F.when(is_treatment(), F.col("_w") * F.col("_n"))).alias("wt"),
         F.sum(F.when(is_treatment(), F.col("_w") * F.col("_v"))).alias("st"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from liftlab.operators import (arrivals, assignment, diagnostics, followups, inference, metrics, model, quality,
                                readouts, resampling, sessions)
 from liftlab.plans import pipeline
-from liftlab.session import materialize, new_run_dir
+from liftlab.session import materialize, new_run_dir, publish
 from liftlab.sources import exports, schemas
 from liftlab.sources.csv_io import table_row_counts
 from liftlab.streaming import arrivals as stream_arrivals
@@ -265,16 +265,21 @@ def check_both_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_both_variants(_uf(spark, data_dir), _catalog(spark, data_dir))
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four data checks: violating rows stored per check, violations and pass/fail per scope."""
+def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The four data checks: violating rows stored per check, violations and pass/fail per scope.
+
+    With `strict`, any failed check raises QualityGateFailed.
+    """
     t = load_raw_tables(spark, data_dir)
     uf = model.user_funnel_of(t)
-    return pipeline.run_quality_checks(t.as_dict(), uf, new_run_dir(spark, "quality_gate"))
+    return pipeline.run_quality_checks(t.as_dict(), uf, new_run_dir(spark, "quality_gate"), strict)
 
 
 def time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct time texts that are unreadable or implausibly early, per table and column."""
-    return quality.time_quarantine(load_raw_tables(spark, data_dir).as_dict())
+    """Distinct time texts that are unreadable or implausibly early; the rows holding them are stored."""
+    bad = pipeline.store_bad_time_rows(load_raw_tables(spark, data_dir).as_dict(),
+                                       new_run_dir(spark, "time_quarantine"))
+    return quality.time_quarantine(bad)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,18 +446,23 @@ def revenue_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- stored and exported outputs ------------------------------------------
 # These jobs write under a fresh folder of the session's store
-# (liftlab.session.store_root) and return what they wrote.
+# (liftlab.session.store_root) and return what they wrote. The last complete
+# output takes the place of earlier ones: liftlab.session.published names it.
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the five typed tables, registers the model views, reports counts."""
     folder = new_run_dir(spark, "warehouse")
-    return pipeline.warehouse_load(spark, load_raw_tables(spark, data_dir), folder)
+    counts = pipeline.warehouse_load(spark, load_raw_tables(spark, data_dir), folder)
+    publish(spark, "warehouse", folder)
+    return counts
 
 
 def summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the five summaries as headered CSV and reports the data lines written."""
     folder = new_run_dir(spark, "summaries")
-    return exports.export_summaries(spark, pipeline.summaries_of(_uf(spark, data_dir)), folder)
+    written = exports.export_summaries(spark, pipeline.summaries_of(_uf(spark, data_dir)), folder)
+    publish(spark, "summaries", folder)
+    return written
 
 
 def decision_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,6 +470,7 @@ def decision_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "decisions")
     dec = experiment_decision(spark, data_dir)
     exports.write_decisions(dec, folder)
+    publish(spark, "decisions", folder)
     return exports.decision_documents(dec)
 
 

@@ -22,8 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlab.operators import inference, metrics, model, quality
-from liftlab.session import run_concurrently
+from liftlab.session import materialize, run_concurrently
 from liftlab.sources import exports, warehouse
+from liftlab.sources.schemas import TIME_TEXT_COLUMNS
 from liftlab.sources.tables import RawTables
 
 
@@ -76,15 +77,24 @@ def summaries_of(uf: DataFrame) -> dict[str, DataFrame]:
     return {name: build(uf) for name, build in SUMMARY_BUILDERS.items()}
 
 
+def store_bad_time_rows(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Stores the rows with unreadable or implausibly early times of each table, and returns them read back."""
+    bad = {name: quality.rows_with_bad_times(name, tables[name]) for name, cols in TIME_TEXT_COLUMNS.items() if cols}
+    return run_concurrently({name: (lambda n=name, d=df: materialize(d, os.path.join(folder, n)))
+                             for name, df in bad.items()})
+
+
 def load_warehouse(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, DataFrame]:
     """Stores the typed tables, with the unreadable or implausible time texts beside them.
 
     Returns the stored tables in raw form (lineage cut). The quarantine table
-    (folder/time_quarantine) lists each offending text with its row count.
+    (folder/time_quarantine) lists each offending text with its row count;
+    folder/quarantined_rows/<table> holds the whole rows.
     """
     warehouse.store_tables(raw.as_dict(), folder)
     stored = {name: warehouse.stored_as_raw(spark, folder, name) for name in raw.as_dict()}
-    quality.time_quarantine(stored).write.mode("overwrite").parquet(os.path.join(folder, "time_quarantine"))
+    bad = store_bad_time_rows(stored, os.path.join(folder, "quarantined_rows"))
+    quality.time_quarantine(bad).write.mode("overwrite").parquet(os.path.join(folder, "time_quarantine"))
     return stored
 
 
@@ -111,7 +121,7 @@ def run_quality_checks(stored: dict[str, DataFrame], uf: DataFrame, folder: str,
     checks = {
         "variant_domain": quality.check_variant_domain(stored["arm_assignments"], catalog),
         "single_assignment": quality.check_single_assignment(stored["arm_assignments"]),
-        "both_variants": quality.check_both_variants(uf, catalog),
+        "both_variants": quality.check_both_variants(uf, catalog).where("NOT passed"),
         "primary_keys": quality.check_primary_keys(stored),
     }
     run_concurrently({name: (lambda n=name, d=df: d.write.mode("overwrite").parquet(os.path.join(folder, n)))
@@ -122,7 +132,8 @@ def run_quality_checks(stored: dict[str, DataFrame], uf: DataFrame, folder: str,
     gate.write.mode("overwrite").parquet(os.path.join(folder, "gate"))
     gate = spark.read.parquet(os.path.join(folder, "gate"))
     if strict:
-        failed = gate.where("NOT passed").limit(20).collect()
+        # At most one row per check and experiment or table.
+        failed = gate.where("NOT passed").orderBy("check_name", "scope").collect()
         if failed:
             names = ", ".join(f"{r.check_name}:{r.scope}={r.violations}" for r in failed)
             raise QualityGateFailed(f"data checks failed: {names}")

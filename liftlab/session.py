@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Session settings recommended for every liftlab job.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -67,6 +69,33 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(store_root(spark), job, f"run-{uuid.uuid4().hex}")
 
 
+def _versions(spark: SparkSession, job: str) -> str:
+    return os.path.join(store_root(spark), job, "versions")
+
+
+def published(spark: SparkSession, job: str) -> str | None:
+    """Folder of a job's current output, None before the first run."""
+    try:
+        versions = spark.read.schema("number long, folder string").parquet(_versions(spark, job))
+    except AnalysisException:
+        return None
+    latest = versions.orderBy(F.desc("number"), F.desc("folder")).first()
+    return latest.folder if latest else None
+
+
+def publish(spark: SparkSession, job: str, folder: str) -> None:
+    """Makes a complete output folder the job's current one, in place of the earlier one.
+
+    Readers that ask `published` for the folder see one whole output at any
+    time. Earlier folders stay until the store's owner removes them.
+    """
+    number = 0
+    if published(spark, job):
+        number = spark.read.parquet(_versions(spark, job)).agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, folder)], "number long, folder string").coalesce(1).write.mode("append").parquet(
+        _versions(spark, job))
+
+
 def parallelism(spark: SparkSession) -> int:
     """Number of task slots to spread map-side work over (default parallelism)."""
     try:

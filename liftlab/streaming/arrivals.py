@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from liftlab.functions.times import parse_plausible_time, utc_hour
 from liftlab.operators.versions import first_receipts
 from liftlab.streaming.feeds import per_batch, read_store, run_to_end, write_batch
-from liftlab.streaming.ingest import drop_seen, with_id_range
 
 # Lateness allowed before an event-time hour is closed.
 DEFAULT_LATENESS = "2 hours"
 
 
 def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Per batch: rows per arrival hour and name, and first receipts not seen before."""
+    """Per batch: rows per arrival hour and name, and the batch's earliest receipt of each event."""
     rows = (batch.groupBy(utc_hour("received_at").alias("window_start"), "event_name")
             .agg(F.count(F.lit(1)).alias("rows")))
     write_batch(rows, os.path.join(root, "rows"), batch_id)
     first = first_receipts(batch.select("event_id", "received_at", "event_name"))
-    first = drop_seen(spark, first, os.path.join(root, "first"), batch_id)
-    write_batch(with_id_range(first), os.path.join(root, "first"), batch_id, partition_by=("id_range",))
+    write_batch(first, os.path.join(root, "first"), batch_id)
 
 
 HOURLY_SCHEMA = "window_start timestamp, event_name string, rows bigint, new_events bigint"
@@ -35,7 +33,8 @@ def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], HOURLY_SCHEMA)
     rows = (read_store(spark, os.path.join(root, "rows"))
             .select("window_start", "event_name", "rows", F.lit(0).cast("long").alias("new_events")))
-    new = (read_store(spark, os.path.join(root, "first"))
+    # The earliest receipt over all batches, in whatever order they came.
+    new = (first_receipts(read_store(spark, os.path.join(root, "first")))
            .select(utc_hour("received_at").alias("window_start"), "event_name",
                    F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("new_events")))
     # A union and one aggregation (not a join), so a null event name stays its own group.
@@ -52,27 +51,41 @@ def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:
     return hourly_arrivals(spark, root)
 
 
-def event_time_windows(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming hourly counts by event time; an hour closes once the watermark passes it.
+def event_time_batch(batch: DataFrame, batch_id: int, root: str, lateness: str) -> None:
+    """Per batch and event hour: events that came within the allowance; and the latest arrival of the batch.
 
-    The watermark trails the largest event time seen by `lateness`; rows older
-    than the watermark are dropped. Rows with unreadable or implausibly early
-    event times have no event time and are left out.
+    An event is too late when it was received after its hour's end plus the
+    allowance. That depends on the event alone, never on the batch it is in.
     """
-    timed = (events.select("event_name", parse_plausible_time("event_at").alias("event_ts"))
-             .where(F.col("event_ts").isNotNull()))
-    return (timed.withWatermark("event_ts", lateness)
-            .groupBy(F.window("event_ts", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"))
+    hour = utc_hour(parse_plausible_time("event_at"))
+    timed = batch.select(hour.alias("window_start"), "received_at").where("window_start IS NOT NULL")
+    in_time = F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
+    write_batch(timed.where(in_time).groupBy("window_start").agg(F.count(F.lit(1)).alias("events")),
+                os.path.join(root, "hours"), batch_id)
+    write_batch(batch.agg(F.max("received_at").alias("received_at")), os.path.join(root, "progress"), batch_id)
+
+
+def closed_windows(spark: SparkSession, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Hourly event counts of all hours that no event can enter any more.
+
+    An hour closes once the stream has received something after the hour's end
+    plus the allowance. Arrival times close hours, as the collector sets them:
+    an event dated far ahead changes no hour but its own, which stays open.
+    """
+    hours, progress = read_store(spark, os.path.join(root, "hours")), read_store(spark, os.path.join(root, "progress"))
+    if hours is None or progress is None:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, events bigint")
+    until = progress.agg(F.max("received_at")).first()[0]
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return (hours.groupBy("window_start").agg(F.sum("events").alias("events"))
+            .select("window_start", end.alias("window_end"), "events")
+            .where(F.col("window_end") + F.expr(f"INTERVAL {lateness}") < F.lit(until)))
 
 
 def stream_event_time_windows(events: DataFrame, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Runs the windowed count to the end of the input into a Parquet sink and returns closed hours."""
-    spark = events.sparkSession
-    out = os.path.join(root, "windows")
-    q = (event_time_windows(events, lateness).writeStream.outputMode("append").format("parquet")
-         .option("path", out).option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    """Counts events by event hour to the end of the stream and returns the closed hours."""
+    q = (events.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoint"))
+         .foreachBatch(per_batch(lambda df, bid: event_time_batch(df, bid, root, lateness)))
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(out)
+    return closed_windows(events.sparkSession, root, lateness)

@@ -280,26 +280,33 @@ def test_bot_filtered_decision_matches_two_pass_definition(spark, data_root, odd
                (w.control_users, w.treatment_users, w.recommendation, w.srm_passed)
 
 
-def test_novelty_decay_matches_least_squares(odd):
+def test_novelty_decay_matches_weighted_least_squares(odd):
     import numpy as np
     _, uf = odd
     got = {r.experiment_id: r for r in inference.novelty_decay_test(uf).collect()}
     by_exp: dict = defaultdict(list)
     for r in inference.weekly_cohort_lift(uf).where(F.col("absolute_lift").isNotNull()).collect():
-        by_exp[r.experiment_id].append((r.cohort_week, r.absolute_lift))
+        variance = (r.control_rate * (1 - r.control_rate) / r.control_users
+                    + r.treatment_rate * (1 - r.treatment_rate) / r.treatment_users)
+        if variance > 0:
+            by_exp[r.experiment_id].append((r.cohort_week.toordinal() / 7, r.absolute_lift, 1 / variance))
     assert set(got) == set(by_exp)
     for e, pts in by_exp.items():
-        first = min(w for w, _ in pts)
-        x = np.array([(w - first).days / 7.0 for w, _ in pts])
-        y = np.array([v for _, v in pts])
-        g = got[e]
-        assert g.cohorts == len(pts)
-        if len(pts) >= 2 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            assert g.slope_per_week == pytest.approx(slope, rel=1e-6, abs=1e-12)
-            if len(pts) >= 3:
-                resid = y - (slope * x + intercept)
-                se = math.sqrt((resid @ resid) / (len(x) - 2) / ((x - x.mean()) @ (x - x.mean())))
-                assert g.slope_se == pytest.approx(se, rel=1e-6, abs=1e-12)
+        x, y, w = np.array(pts).T
+        assert got[e].cohorts == len(pts)
+        if len(pts) >= 2:
+            design = np.stack([np.ones_like(x), x - x.mean()], axis=1)
+            covariance = np.linalg.inv(design.T @ (w[:, None] * design))
+            assert got[e].slope_per_week == pytest.approx((covariance @ design.T @ (w * y))[1], rel=1e-6, abs=1e-12)
+            assert got[e].slope_se == pytest.approx(math.sqrt(covariance[1, 1]), rel=1e-6)
         else:
-            assert g.slope_per_week is None
+            assert got[e].slope_per_week is None
+
+
+def test_bucket_bootstrap_has_the_spread_of_the_mean(spark):
+    """The made-up shoppers' bootstrap error must be near the textbook error of a difference of means."""
+    uf = spark.range(20_000).selectExpr(
+        "'e' AS experiment_id", "cast(id AS string) AS user_id", "if(id % 2 = 0, 'control', 'treatment') AS variant",
+        "id % 10 < 3 AS purchased", "cast(id % 7 AS decimal(18,2)) AS revenue")
+    row = resampling.revenue_bootstrap_interval(uf).first()
+    assert row.bootstrap_se == pytest.approx(math.sqrt(2 * 4 / 10_000), rel=0.15)

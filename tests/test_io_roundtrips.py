@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from liftlab.operators import inference, model
 from liftlab.operators.versions import latest_rows
-from liftlab.plans import pipeline
+from liftlab.plans import jobs, pipeline
+from liftlab.session import published
 from liftlab.sources import csv_io, exports, schemas, upserts
 from liftlab.sources.tables import load_raw_tables
 from tests.compare import assert_same_rows, rows_of
@@ -161,3 +162,13 @@ def test_warehouse_keeps_quarantine_beside_tables(spark, data_root, scratch_dir)
     pipeline.load_warehouse(spark, raw, scratch_dir)
     stored = spark.read.parquet(os.path.join(scratch_dir, "time_quarantine"))
     assert_same_rows(rows_of(stored), rows_of(quality.time_quarantine(raw.as_dict())), "quarantine")
+
+
+def test_a_new_output_takes_the_place_of_the_earlier_one(spark, data_root):
+    data = f"{data_root}/odd"
+    folders = []
+    for _ in range(2):
+        counts = {r.table_name: r.rows for r in jobs.warehouse_load(spark, data).collect()}
+        folders.append(published(spark, "warehouse"))
+    assert folders[0] != folders[1]
+    assert spark.read.parquet(os.path.join(folders[1], "shoppers")).count() == counts["shoppers"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_time
@@ -89,17 +90,30 @@ def test_hourly_arrivals_match_batch_counts(spark, data_root, scratch_dir):
     assert any(r.event_name is None and r.new_events > 0 for r in rows_of(got) and got.collect())
 
 
-def test_event_time_windows_close_and_count(spark, data_root, scratch_dir):
-    events = load_raw_tables(spark, f"{data_root}/odd").funnel_events
+# Made-up events: (id, event time, arrival). 4 comes back later, 6 is too late for its hour, 7 is dated far ahead.
+MONITORED = [(1, "2026-03-01T10:05:00Z", "2026-03-01 10:06:00"), (2, "2026-03-01T10:50:00Z", "2026-03-01 12:59:00"),
+             (3, "2026-03-01T11:10:00Z", "2026-03-01 11:11:00"), (4, "2026-03-01T11:20:00Z", "2026-03-01 11:30:00"),
+             (4, "2026-03-01T11:20:00Z", "2026-03-01 13:30:00"), (6, "2026-03-01T10:10:00Z", "2026-03-01 13:01:00"),
+             (7, "2031-01-01T00:00:00Z", "2026-03-01 10:07:00"), (8, "2026-03-01T14:30:00Z", "2026-03-01 14:31:00"),
+             (9, "soon", "2026-03-01 14:00:00")]
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_arrival_monitors_do_not_depend_on_batches(spark, scratch_dir, backwards):
     source = os.path.join(scratch_dir, "source")
-    _stage(_split_into_files(events, os.path.join(scratch_dir, "chunks"), 3), source)
-    got = arrivals.stream_event_time_windows(
-        file_stream(spark, source, schemas.FUNNEL_EVENTS, max_files_per_trigger=1), os.path.join(scratch_dir, "w"))
-    rows = got.collect()
-    assert rows, "some hours close before the end of the input"
-    assert all(r.window_end > r.window_start for r in rows)
-    total = events.where(F.col("event_at").isNotNull()).count()
-    assert sum(r.events for r in rows) <= total
+    for event_id, event_at, received_at in reversed(MONITORED) if backwards else MONITORED:
+        (spark.createDataFrame([(event_id, None, "s", "view", event_at, None, None)], schemas.FUNNEL_EVENTS)
+         .withColumn("received_at", F.lit(received_at).cast("timestamp")).coalesce(1).write.mode("append").parquet(source))
+
+    def feed():
+        return file_stream(spark, source, schemas.FUNNEL_EVENTS, max_files_per_trigger=3)
+
+    windows = arrivals.stream_event_time_windows(feed(), os.path.join(scratch_dir, "w"))
+    assert {(f"{r.window_start:%H}", f"{r.window_end:%H}", r.events) for r in windows.collect()} == {
+        ("10", "11", 2), ("11", "12", 3)}
+    hourly = arrivals.stream_hourly_arrivals(feed(), os.path.join(scratch_dir, "h"))
+    assert {(f"{r.window_start:%H}", r.rows, r.new_events) for r in hourly.collect()} == {
+        ("10", 2, 2), ("11", 2, 2), ("12", 1, 1), ("13", 2, 1), ("14", 2, 2)}
 
 
 def test_replayed_refresh_changes_nothing(spark, data_root, scratch_dir):
