@@ -10,10 +10,11 @@ bring documents together.
 2. A shuffle by token finds the sets that share a first token.
 3. Each set is compared with the smallest one that it shares a token with.
    Links join sets to components; most copies of a text are then in one.
-4. Where a token's sets still lie in several components, their signatures are
-   compared first. Texts are sent only for clusters of sets that signatures
-   can't tell apart, once for each cluster, and compared in full, except pairs
-   that are already connected.
+4. Where a token's sets still lie in several components, they are compared in
+   full, except pairs that are already connected.
+
+In steps 3 and 4 small signatures of the sets are compared first, and texts are
+sent only for sets that signatures can't tell apart.
 
 Sets are compared within a group by signature trees: a leaf holds a bitmap of
 one set's tokens, a node the union of its children's bitmaps and their range
@@ -259,6 +260,37 @@ def possible_clusters(sizes: list[int], signatures: list[bytes], known: list[int
     return [c for c in clusters.values() if len({known[i] for i in c}) > 1]
 
 
+def _family_groups(candidates: DataFrame, found: DataFrame, folder: str) -> DataFrame:
+    """Rows (key, set_id, known) in which all candidates for new links meet.
+
+    Clusters of different tokens overlap, so they are merged to families first:
+    each text is then sent a few times at most, not once per cluster. In a
+    family only the sets outside its largest component ("strays") can bring new
+    links. Every block of strays meets every block of strays and of the others.
+    """
+    edges = candidates.where("set_id != first").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    members = components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family")).join(
+        found.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "family", "set_id", F.coalesce("component", "set_id").alias("known"))
+    members = materialize(members, os.path.join(folder, "families"))
+    parts = members.groupBy("family", "known").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("known", F.struct("n", "known")).alias("largest"), F.max("n").alias("others"), F.sum("n").alias("all"))
+    parts = parts.select("family", "largest", F.ceil((F.col("all") - F.col("others")) / BLOCK_SETS).alias("stray_parts"),
+                         F.ceil(F.col("others") / BLOCK_SETS).alias("other_parts"))
+    stray = F.col("known") != F.col("largest")
+    block = F.pmod(F.xxhash64("set_id"), F.when(stray, F.col("stray_parts")).otherwise(F.col("other_parts")))
+    rows = members.join(parts.where("stray_parts > 0"), "family").select(
+        "*", stray.alias("stray"), block.alias("block"))
+    strays = F.sequence(F.lit(0).cast("long"), F.col("stray_parts") - 1)
+    others = F.sequence(F.lit(0).cast("long"), F.col("other_parts") - 1)
+    among_strays = F.transform(strays, lambda i: F.xxhash64(
+        "family", F.lit("strays"), F.least("block", i), F.greatest("block", i)))
+    with_others = F.transform(others, lambda i: F.xxhash64("family", F.lit("others"), "block", i))
+    as_other = F.transform(strays, lambda i: F.xxhash64("family", F.lit("others"), i, "block"))
+    keys = F.when(F.col("stray"), F.concat(among_strays, with_others)).otherwise(as_other)
+    return rows.select(F.explode(keys).alias("key"), "set_id", "known")
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
     """Rows (set_id, n_shingles, signature) of rows (set_id, n_shingles, text)."""
 
@@ -273,9 +305,9 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows (key, set_id, known) whose texts must be compared, with a key for each cluster of sets.
+    """The sets of each group whose texts must be compared: rows (key, set_id, known, first).
 
-    A key is made of the cluster's sets, so a cluster found by many tokens is listed once.
+    `key` is a number of a cluster of sets and `first` one of them. A cluster found in many groups is listed once.
     """
     partitions = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -285,9 +317,9 @@ def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
             found = []
             for cluster in possible_clusters(list(sizes), list(signatures), list(known)):
                 key = set_id(np.array([numbers[i] for i in cluster], np.int64).astype(np.uint64))
-                found += [(key, numbers[i], known[i]) for i in cluster]
-            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
-                                              names=["key", "set_id", "known"])
+                found += [(key, numbers[i], known[i], min(numbers[j] for j in cluster)) for i in cluster]
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(4)],
+                                              names=["key", "set_id", "known", "first"])
 
         key, rows = None, []
         for batch in batches:
@@ -302,7 +334,7 @@ def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
 
     return (groups.join(_signatures(texts), "set_id").select("key", "set_id", "known", "n_shingles", "signature")
             .repartition(partitions, "key").sortWithinPartitions("key")
-            .mapInArrow(run, "key long, set_id long, known long").distinct())
+            .mapInArrow(run, "key long, set_id long, known long, first long").distinct())
 
 
 def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
@@ -354,7 +386,8 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
         "head", "set_id", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"))
     key = F.xxhash64("head", "part").alias("key")
     stars = parts.select(key, "set_id").unionAll(parts.select(key, F.col("head").alias("set_id")).distinct())
-    near = materialize(_links(stars.withColumn("known", F.col("set_id")), texts), os.path.join(folder, "near"))
+    near = _candidates(stars.withColumn("known", F.col("set_id")), texts).drop("first")
+    near = materialize(_links(near, texts), os.path.join(folder, "near"))
     found = components(near)
 
     # Sets of similar size that share a token: similar sets are in the same size class or in neighbouring ones, so
@@ -377,7 +410,7 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
     rest = rest.select(F.xxhash64("token", "size", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
                        "set_id", "known")
     rest = materialize(_candidates(rest, texts), os.path.join(folder, "candidates"))
-    far = materialize(_links(rest, texts), os.path.join(folder, "far"))
+    far = materialize(_links(_family_groups(rest, found, folder), texts), os.path.join(folder, "far"))
     return components(near.unionAll(far))
 
 
