@@ -13,8 +13,9 @@ needs 6% of the positions where an arithmetic cover needs 19%.
 2. Ties are resolved by a rank (hash) of all that a 50-byte string around the
    position can hold. Equal ranks: everything around the position is repeated
    in all documents but the first.
-3. The first suffix of each rank can still share a shorter part with another
-   rank. Only for these the surroundings themselves are sent and compared.
+3. The suffixes of each rank's first document can still share a shorter part
+   with another rank. Only for these the surroundings themselves are sent and
+   compared.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ ANCHOR = 20
 PLACES = LENGTH - ANCHOR + 1
 AROUND = PLACES - 1 + LENGTH
 BLOCK_BYTES = 1 << 20
+# Places whose surroundings are cut out at once; a long run of one character has nearly as many as bytes.
+BLOCK_PLACES = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _TABLE = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,7 +105,10 @@ def _send_anchors(df: DataFrame) -> DataFrame:
 
 
 def _sort_buckets(packed: DataFrame) -> DataFrame:
-    """Per document, packed by document: (id, start, end, open) of repeated runs, and of first ranks (open = 1)."""
+    """Per document, packed by document: (id, start, end, open) of repeated runs.
+
+    Places in the first document of their rank have open = 1.
+    """
     buckets = exchange.bucket_count(packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +130,7 @@ def _sort_buckets(packed: DataFrame) -> DataFrame:
             # A rank is settled when it is the only one of its key.
             ranks = np.add.reduceat(new_rank, np.flatnonzero(new_key))
             several = np.repeat(ranks > 1, np.diff(np.append(np.flatnonzero(new_key), len(key))))
-            rest = new_rank & several
+            rest = several & ~repeated
             begin, end = place - before, place + after.astype(np.int32)
             useful = (repeated & (end - begin >= LENGTH)) | rest
             ids, begin, end, rest, place = (c[useful] for c in (ids, begin, end, rest, place))
@@ -174,30 +180,39 @@ def _compare_surroundings(texts: DataFrame) -> DataFrame:
             ids, places = block.column(0).to_numpy(), block.column(2)
             row = np.repeat(np.arange(block.num_rows), places.value_lengths().to_numpy())
             place = places.flatten().to_numpy().astype(np.int64)
-            at = (starts[row] + place)[:, None] + np.arange(1 - PLACES, LENGTH)
-            inside = (at >= starts[row][:, None]) & (at < starts[row + 1][:, None])
-            around = body[at.clip(0, len(body) - 1)] if len(at) else np.zeros((0, AROUND), np.uint8)
-            before = np.minimum(place, PLACES - 1).astype(np.uint8)
-            after = np.minimum(starts[row + 1] - starts[row] - place, LENGTH).astype(np.uint8)
-            around[~inside] = 0
-            anchor = np.zeros(len(row), np.uint64)
-            for k in range(ANCHOR):
-                anchor = anchor * np.uint64(_BASE) + _TABLE[around[:, PLACES - 1 + k]]
-            flat = np.ascontiguousarray(around).view(f"V{AROUND}").reshape(-1)
-            yield exchange.packed(mixed(anchor), [ids[row], place.astype(np.int32), before, after, flat], buckets)
+            for first in range(0, len(row), BLOCK_PLACES):
+                part = slice(first, first + BLOCK_PLACES)
+                yield cut_out(body, starts, ids, row[part], place[part])
+
+    def cut_out(body: np.ndarray, starts: np.ndarray, ids: np.ndarray, row: np.ndarray,
+                place: np.ndarray) -> pa.RecordBatch:
+        at = (starts[row] + place)[:, None] + np.arange(1 - PLACES, LENGTH)
+        inside = (at >= starts[row][:, None]) & (at < starts[row + 1][:, None])
+        around = body[at.clip(0, len(body) - 1)]
+        before = np.minimum(place, PLACES - 1).astype(np.uint8)
+        after = np.minimum(starts[row + 1] - starts[row] - place, LENGTH).astype(np.uint8)
+        around[~inside] = 0
+        anchor = np.zeros(len(row), np.uint64)
+        for k in range(ANCHOR):
+            anchor = anchor * np.uint64(_BASE) + _TABLE[around[:, PLACES - 1 + k]]
+        flat = np.ascontiguousarray(around).view(f"V{AROUND}").reshape(-1)
+        return exchange.packed(mixed(anchor), [ids[row], place.astype(np.int32), before, after, flat], buckets)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [np.int64, np.int32, np.uint8, np.uint8, np.dtype(f"V{AROUND}")]
         for key, ids, place, before, after, around in exchange.by_bucket(batches, kinds):
             around = np.frombuffer(around.tobytes(), np.uint8).reshape(-1, AROUND)
-            sums = np.zeros((len(around), AROUND + 1), np.uint64)
-            np.cumsum(_TABLE[around] * _powers(_BASE, AROUND), axis=1, out=sums[:, 1:])
-            back = _powers(pow(_BASE, -1, 1 << 64), AROUND)
+            powers, back = _powers(_BASE, LENGTH), np.uint64(pow(_BASE, -1, 1 << 64))
+            rolling = np.zeros(len(around), np.uint64)
+            for k in range(LENGTH):
+                rolling += _TABLE[around[:, k]] * powers[k]
             begin, owner = [], []
             for k in range(PLACES):
+                if k:
+                    rolling = (rolling - _TABLE[around[:, k - 1]]) * back + _TABLE[around[:, k + LENGTH - 1]] * powers[-1]
                 # Strings that start k bytes into the surroundings and lie inside the text.
                 own = np.flatnonzero((before >= PLACES - 1 - k) & (after >= LENGTH - (PLACES - 1 - k)))
-                string = mixed((sums[own, k + LENGTH] - sums[own, k]) * back[k] ^ key[own])
+                string = mixed(rolling[own] ^ key[own])
                 order = np.lexsort((ids[own], string))
                 own, string = own[order], string[order]
                 if not len(own):
