@@ -4,8 +4,10 @@ Each tree gives every vector a string of bits (the sides of random planes) and
 keeps the strings sorted, so all vectors that share a prefix with a query lie
 together. A search starts at the longest prefixes and ascends in all trees at
 once, one bit at a time, until the vectors under the prefixes make up the
-wanted share of the index. Only these candidates are ranked, by their exact
-inner product.
+wanted share of the index, and are as many as the neighbours asked for. Only
+these candidates are ranked, by their exact inner product. Copies of a vector
+are one entry of the trees, and the query's own entry doesn't count, so copies
+never end a search early.
 
 The index is cut into shards, the queries into blocks, and each pair of shard
 and block is one task, so no task holds the whole index or all queries. Every
@@ -42,49 +44,54 @@ class Forest:
         bits = (vectors @ self.planes > 0).reshape(len(vectors), TREES, BITS)
         return (bits * (1 << np.arange(BITS)[::-1])).sum(axis=2).astype(np.uint16).T.copy()
 
-    def ranges(self, vectors: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per tree and query, the sorted range under the longest prefixes that together reach the share."""
-        codes = self.codes(vectors).astype(np.int64)
-        low, high = np.zeros(codes.shape, np.int64), np.full(codes.shape, self.size)
-        open_ = np.ones(codes.shape[1], dtype=bool)
-        for cut in range(BITS):
-            from_, to = np.empty_like(low), np.empty_like(high)
+    def ranges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per number of bits left out, tree and query: the sorted range under the query's prefix."""
+        low, high = np.empty((2, BITS + 1, *codes.shape), np.int32)
+        for cut in range(BITS + 1):
             for tree, code in enumerate(codes):
                 prefix = code >> cut << cut
-                from_[tree] = np.searchsorted(self.sorted[tree], prefix.astype(np.uint16))
-                to[tree] = np.searchsorted(self.sorted[tree], (prefix + (1 << cut) - 1).astype(np.uint16), side="right")
-            # Expected size of the union of the ranges.
-            reached = 1 - np.prod(1 - (to - from_) / self.size, axis=0) >= share
-            now = open_ & reached
-            low[:, now], high[:, now] = from_[:, now], to[:, now]
-            open_ &= ~reached
-            if not open_.any():
-                break
+                low[cut, tree] = np.searchsorted(self.sorted[tree], prefix)
+                high[cut, tree] = np.searchsorted(self.sorted[tree], prefix | (1 << cut) - 1, side="right")
         return low, high
 
+    def marked(self, low: np.ndarray, high: np.ndarray, wanted: float, own: int | None) -> np.ndarray:
+        """Which vectors lie under the longest prefixes of a query that together hold the wanted number beside its own."""
+        # The expected size of the union, as if trees were independent, tells where to start.
+        expected = self.size * (1 - np.prod(1 - (high - low) / self.size, axis=1))
+        for cut in range(int(np.argmax(expected >= min(wanted, self.size))), BITS + 1):
+            chosen = np.zeros(self.size, dtype=bool)
+            for order, a, b in zip(self.order, low[cut], high[cut]):
+                chosen[order[a:b]] = True
+            if chosen.sum() - (own is not None) >= wanted:
+                break
+        return chosen
+
 
 def search(index: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int,
            share: float = SHARE) -> list[tuple[int, int, float]]:
     """(query, vector, inner product) of the k best candidates per query; ties go to the smaller id."""
-    forest, found = Forest(index), []
-    low, high = forest.ranges(queries, share)
+    # Adding 0 turns -0 into 0.
+    numbers: dict[bytes, int] = {}
+    entry = np.array([numbers.setdefault(v.tobytes(), len(numbers)) for v in index + 0.0])
+    forest, found = Forest(index[np.unique(entry, return_index=True)[1]]), []
     for start in range(0, len(queries), 256):
+        block = queries[start:start + 256]
+        low, high = forest.ranges(forest.codes(block))
         # One product for a block of queries costs less than to gather each query's candidates.
-        near = queries[start:start + 256] @ index.T
-        for i, scores in enumerate(near, start):
-            chosen = np.zeros(forest.size, dtype=bool)
-            for tree in range(TREES):
-                chosen[forest.order[tree, low[tree, i]:high[tree, i]]] = True
-            chosen &= ids != query_ids[i]
+        for i, scores in enumerate(block @ index.T):
+            own = numbers.get((block[i] + 0.0).tobytes())
+            others = forest.size - (own is not None)
+            chosen = forest.marked(low[:, :, i], high[:, :, i], min(others, max(k, share * others)), own)[entry]
+            chosen &= ids != query_ids[start + i]
             candidates = np.flatnonzero(chosen)
             if len(candidates) > k:
                 scores = scores[candidates]
                 least = np.partition(scores, len(scores) - k)[len(scores) - k]
                 candidates = candidates[scores >= least - 1e-9 * (1 + abs(least))]
             # Equal vectors get equal sums here, whatever their place in the matrix.
-            exact = (index[candidates] * queries[i]).sum(axis=1)
+            exact = (index[candidates] * block[i]).sum(axis=1)
             best = np.lexsort((ids[candidates], -exact))[:k]
-            found += [(int(query_ids[i]), int(ids[candidates[b]]), float(exact[b])) for b in best]
+            found += [(int(query_ids[start + i]), int(ids[candidates[b]]), float(exact[b])) for b in best]
     return found
 
 
