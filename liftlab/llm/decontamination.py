@@ -45,10 +45,10 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
 
 def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Per id: `n_words`, `n_hit`, the `hits` (start and end word) and the `items` that occur, sorted as text.
+    """Per row: the id, `n_words`, `n_hit`, the `hits` (start and end word) and the `items` that occur, sorted as text.
 
-    Rows that repeat an id are taken as copies of one document. Benchmark rows
-    without an id hit words but are not listed.
+    Document ids may be missing or repeat. Benchmark rows without an id hit
+    words but are not listed.
     """
     windows = benchmark_windows(benchmark)
     sizes = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}
@@ -57,9 +57,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
         windows = F.broadcast(windows)
 
     # Element 0 is no window: it carries documents without any hit through the join.
-    texts = documents.select(F.col(id_col), words(F.col(text_col)).alias("words"))
+    texts = documents.select(F.col(id_col), F.monotonically_increasing_id().alias("row"),
+                             words(F.col(text_col)).alias("words"))
     every = F.concat(F.array(F.lit(None).cast("string")), *[_windows("words", n) for n in lengths])
-    rows = texts.select(id_col, F.size("words").alias("n_words"), F.posexplode(every).alias("at", "window"))
+    rows = texts.select(id_col, "row", F.size("words").alias("n_words"), F.posexplode(every).alias("at", "window"))
     found = rows.join(windows, "window", "left").where("length is not null or at = 0")
 
     # Windows of one length follow those of the longer ones.
@@ -68,7 +69,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
         start = F.when(F.col("length") == n, F.col("at") - before).otherwise(start)
         before = before + F.greatest(F.col("n_words") - (n - 1), F.lit(0))
     hit = F.when(F.col("length").isNotNull(), F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
-    by_document = found.groupBy(id_col).agg(
+    by_document = found.groupBy(id_col, "row").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.array_sort(F.collect_set(hit)).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))

@@ -414,17 +414,36 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
     return components(near.unionAll(far))
 
 
+def _with_components(df: DataFrame, id_col: str, text_col: str, folder: str) -> DataFrame:
+    """The rows of document_sets with their `component`; sets without any similar one are their own."""
+    documents = materialize(document_sets(df, id_col, text_col), os.path.join(folder, "sets"))
+    labels = set_components(df, text_col).withColumnRenamed("node", "set_id")
+    return documents.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column, `n_shingles`, and `component_id`: the smallest id reachable over similar documents.
 
     A text without words, or null, has no shingles and stands alone. Rows may
     repeat; a row without an id belongs to its component but never names it.
     """
-    folder = new_run_dir(df.sparkSession, "near-duplicates")
-    documents = materialize(document_sets(df, id_col, text_col), os.path.join(folder, "sets"))
-    labels = set_components(df, text_col).withColumnRenamed("node", "set_id")
-    # Sets without any similar one are their own component.
-    grouped = documents.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    grouped = _with_components(df, id_col, text_col, new_run_dir(df.sparkSession, "near-duplicates"))
     names = grouped.where("component is not null").groupBy("component").agg(F.min(id_col).alias("component_id"))
     return grouped.join(names, "component", "left").select(
         id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+
+
+def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each near-duplicate component, with all its columns, and every row whose text has no words.
+
+    The row with the smallest id stays; rows without an id come last. Ids only
+    choose among near duplicates, so they may be missing or repeat.
+    """
+    grouped = _with_components(df, id_col, text_col, new_run_dir(df.sparkSession, "one-of-each"))
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("set_id").alias("set"))).alias("first")
+    chosen = grouped.where("component is not null").groupBy("component").agg(first).select("first.id", "first.set")
+    rows = document_sets(df.select(F.struct(*df.columns).alias("row"), text_col), "row", text_col)
+    same = (F.col("set_id") == F.col("set")) & F.col(f"row.{id_col}").eqNullSafe(F.col("id"))
+    kept = rows.where("set_id is not null").join(chosen, same, "left_semi").dropDuplicates(["set_id"]).select("row.*")
+    wordless = F.coalesce(F.btrim(F.col(text_col), F.lit(" \t\n\x0b\x0c\r")), F.lit("")) == ""
+    return kept.unionAll(df.where(wordless))
