@@ -9,8 +9,8 @@ same checks.
 The network is trained in numpy from labelled spans: well-formed and free
 spellings composed at random and set into snippets of the corpus, among other
 numbers (dates, prices, versions) that are no personal data. Each of the four
-kinds has a digit or an at sign, so the network reads every part of a text
-around one. It reads overlapping windows; their scores are blended into one
+kinds has a digit or an at sign (also spelled `(at)` or `[at]`), so the network
+reads every part of a text around one. It reads overlapping windows; their scores are blended into one
 sequence, and the transitions are decoded over the whole of it, so a span may
 cross windows.
 """
@@ -37,10 +37,12 @@ TAGS = 1 + 2 * len(KINDS)
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_REST = re.compile(r"[A-Za-z0-9-]*(?:\.[A-Za-z0-9-]+)*")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+# A digit, or an at sign in any spelling that an address may have.
+_SIGN = re.compile(r"[0-9@(\[](?:(?<=[0-9@])|\s*at\s*[)\]])")
 
 
 def luhn(digits: str) -> bool:
@@ -296,8 +298,13 @@ def personal_spans(texts: list[str | None], network: Network) -> list[list[tuple
         for kind, start, end in sorted(read, key=lambda s: s[1]):
             while k < len(taken) and taken[k][0] < end:
                 reach, k = max(reach, taken[k][1]), k + 1
+            if kind == "email" and reach <= start:
+                # An address ends where its name and its domain end.
+                following = taken[k][0] if k < len(taken) else len(text)
+                start, end = reach + len(text[reach:start].rstrip(_LOCAL)), _REST.match(text, end, following).end()
             if reach <= start and plausible(kind, text[start:end]):
                 new.append((kind, start, end))
+                reach = end
         result.append(sorted(spans + new, key=lambda s: (KINDS.index(s[0]), s[1])))
     return result
 
