@@ -12,6 +12,9 @@ Each module holds one operator on a table of texts, pages or vectors:
 - personal_data: e-mail addresses, phone, card and IP numbers
 - byte_bpe: byte-level BPE token ids and back
 - prefix_forest: approximate nearest neighbours of vectors
+- importance_resampling: a sample that resembles target texts
+- vector_duplicates: groups of near-duplicate vectors
+- periodic_runs: stretches that repeat the same words over and over
 
 `reports` applies each operator to the tables of a data folder.
 """

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.llm import (byte_bpe, decontamination, html_extraction, personal_data, pitman_yor, prefix_forest,
-                         repeated_spans, secrets, signature_join, toxic_spans)
+from liftlab.llm import (byte_bpe, decontamination, html_extraction, importance_resampling, personal_data, pitman_yor,
+                         prefix_forest, repeated_spans, secrets, signature_join, toxic_spans, vector_duplicates)
 from liftlab.sources.tables import table_path
 
 
@@ -89,3 +89,15 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = pitman_yor.score_documents(read(spark, data_dir, "documents"), training=f"not ({held_out})")
     return scores.withColumn("held_out", F.coalesce(F.expr(held_out), F.lit(False))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark texts."""
+    return importance_resampling.resample(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), percent=10, seed=2024).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_duplicates_by_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group per vector (cosine of 0.95 or more)."""
+    return vector_duplicates.near_duplicate_vectors(read(spark, data_dir, "embeddings"), least=0.95)
