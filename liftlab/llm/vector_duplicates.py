@@ -1,9 +1,11 @@
 """Groups of near-duplicate vectors, by random-hyperplane hashing and exact cosines.
 
 In each of several tables, the sides of a few random planes on which a vector
-lies choose its bucket; vectors at a small angle mostly share one. Within a
-bucket all cosines are computed exactly, and pairs at or above the threshold
-are linked. The links join vectors to groups (connected components).
+lies choose its bucket; vectors at a small angle mostly share one. The sides of
+all planes, a few bytes per vector, tell which members of a bucket may be near
+another one. Only these vectors are sent there, all their cosines are computed
+exactly, and pairs at or above the threshold are linked. The links join vectors
+to groups (connected components).
 
 Buckets hold about a constant number of unrelated vectors, since the number of
 planes grows with the table, and the number of tables follows from the share
@@ -44,26 +46,26 @@ def table_sizes(vectors: int, least: float, recall: float = RECALL) -> tuple[int
 
 
 def _signed(entries: DataFrame, planes: int, tables: int) -> DataFrame:
-    """Entries with their bucket in every table."""
+    """Per entry, the sides of all planes packed to bytes, and its bucket in every table."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides: dict[int, np.ndarray] = {}
+        normals: dict[int, np.ndarray] = {}
         for batch in batches:
-            sizes = np.diff(batch.column("v").offsets.to_numpy())
-            values, starts = batch.column("v").flatten().to_numpy(), np.cumsum(sizes) - sizes
-            codes = np.zeros((batch.num_rows, tables), np.int64)
+            sizes = np.diff(batch.column(1).offsets.to_numpy())
+            values, starts = batch.column(1).flatten().to_numpy(), np.cumsum(sizes) - sizes
+            above = np.zeros((batch.num_rows, tables * planes), bool)
             for size in np.unique(sizes):
-                if size not in sides:
-                    sides[size] = np.random.default_rng([7, size]).normal(size=(size, tables * planes))
+                if size not in normals:
+                    normals[size] = np.random.default_rng([7, size]).normal(size=(size, tables * planes))
                 those = np.flatnonzero(sizes == size)
-                matrix = values[starts[those, None] + np.arange(size)]
-                above = (matrix @ sides[size] > 0).reshape(len(those), tables, planes)
-                codes[those] = above @ (1 << np.arange(planes, dtype=np.int64))
-            lists = pa.ListArray.from_arrays(np.arange(0, codes.size + 1, tables, dtype=np.int32), pa.array(codes.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "codes"])
+                above[those] = values[starts[those, None] + np.arange(size)] @ normals[size] > 0
+            codes = above.reshape(-1, planes) @ (1 << np.arange(planes, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array([row.tobytes() for row in np.packbits(above, axis=1)]),
+                 pa.ListArray.from_arrays(np.arange(0, len(codes) + 1, tables, dtype=np.int32), pa.array(codes))],
+                names=["entry", "length", "sides", "codes"])
 
-    return entries.select("entry", "copies", "v").mapInArrow(
-        sign, "entry long, copies long, v array<double>, codes array<long>")
+    return entries.select("entry", "v").mapInArrow(sign, "entry long, length int, sides binary, codes array<long>")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
@@ -80,15 +82,25 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[
         yield pa.Table.from_batches(rest)
 
 
-def linked(matrix: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
-    """Which rows `left` and `right` of a matrix have a cosine of at least `least` (a row and itself excepted)."""
-    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    hits = np.zeros((len(left), len(right)), bool)
+def _halves(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the two blocks that meet (twice the same rows where a block meets itself)."""
+    block = table.column("block").to_numpy()
+    return tuple(np.flatnonzero(block == table.column(name)[0].as_py()) for name in ("low", "high"))
+
+
+def _sides(table: pa.Table, count: int) -> np.ndarray:
+    packed = np.frombuffer(b"".join(table.column("sides").to_pylist()), np.uint8).reshape(len(table), -1)
+    return np.unpackbits(packed, axis=1, count=count)
+
+
+def at_least(matrix: np.ndarray, left: np.ndarray, right: np.ndarray, least: float) -> np.ndarray:
+    """Symmetric matrix of the rows whose inner product reaches `least`, of pairs from `left` and `right` only."""
+    hits = np.zeros((len(matrix), len(matrix)), bool)
     for start in range(0, len(left), _SLAB):
         rows = left[start:start + _SLAB]
-        hits[start:start + _SLAB] = matrix[rows] @ matrix[right].T / (lengths[rows, None] * lengths[right]) >= least
-    hits[left[:, None] == right] = False
-    return hits
+        hits[np.ix_(rows, right)] = matrix[rows] @ matrix[right].T >= least
+    np.fill_diagonal(hits, False)
+    return hits | hits.T
 
 
 def groups_of(hits: np.ndarray) -> np.ndarray:
@@ -102,23 +114,18 @@ def groups_of(hits: np.ndarray) -> np.ndarray:
     return group
 
 
-def _bucket_links(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bucket_links(table: pa.Table, least: float, planes: int, tables: int) -> list[np.ndarray]:
     """Entries of one bucket (or pair of blocks) with a link: links first met in this table, and a member of the group."""
-    entries, copies, block = (table.column(c).to_numpy() for c in ("entry", "copies", "block"))
-    number = table.column("number")[0].as_py()
-    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    matrix = table.column("v").combine_chunks().flatten().to_numpy().reshape(len(entries), -1)
-    hits = np.zeros((len(entries), len(entries)), bool)
-    hits[np.ix_(left, right)] = linked(matrix, left, right, least)
-    hits |= hits.T
+    entries, copies = table.column("entry").to_numpy(), table.column("copies").to_numpy()
+    matrix = table.column("v").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
+    hits = at_least(matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True)), *_halves(table), least)
     some = np.flatnonzero(hits.any(axis=0))
     hits = hits[np.ix_(some, some)]
     group = entries[some][groups_of(hits)]
-    codes = table.column("codes").combine_chunks().flatten().to_numpy().reshape(len(entries), -1)[some]
-    for earlier in range(number):
+    codes = _sides(table, planes * tables)[some].reshape(len(some), tables, planes) @ (1 << np.arange(planes))
+    for earlier in range(table.column("number")[0].as_py()):
         hits &= codes[:, None, earlier] != codes[:, earlier]
-    return entries[some], hits @ copies[some], group
+    return [entries[some], hits @ copies[some], group]
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: float = RECALL, id_col: str = "vec_id",
@@ -138,7 +145,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
     value = F.col("v")
     usable = (F.exists("v", lambda x: x != 0)
               & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v")).select(
+    kind = vectors.schema[vector_col].dataType.simpleString()
+    value_column = F.col(vector_col).cast(kind if kind == "array<float>" else "array<double>")
+    rows = vectors.select(F.col(id_col).alias("id"), value_column.alias("v")).select(
         "id", F.when(value.isNotNull() & usable, value).alias("v"))
     entries = materialize(
         rows.where("v is not null").groupBy("v").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
@@ -146,26 +155,37 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, recall: floa
     planes, tables = table_sizes(entries.count(), least, recall)
     signed = materialize(_signed(entries, planes, tables), os.path.join(folder, "signed"))
 
-    length = F.size("v").alias("length")
-    large = signed.select(length, F.posexplode("codes").alias("number", "code")).groupBy("length", "number", "code").agg(
-        F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
-    block = F.pmod(F.xxhash64("entry"), F.coalesce("blocks", F.lit(1)))
-    bucketed = signed.select("*", length, F.posexplode("codes").alias("number", "code")).join(
-        large, ["length", "number", "code"], "left").withColumn("block", block).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)))
-    key = ["length", "number", "code", "low", "high"]
-    bucketed = bucketed.select("entry", "copies", "v", "codes", "block", "length", "number", "code",
-                               F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_groups(batches, key):
+    bucketed = signed.select("entry", "length", "sides", F.posexplode("codes").alias("number", "code"))
+    bucket = ["length", "number", "code"]
+    large = bucketed.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    meeting = [*bucket, "low", "high"]
+    met = bucketed.join(large, bucket, "left").withColumn("block", F.pmod(F.xxhash64("entry"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).select(
+        "entry", "sides", "block", *bucket, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    # A pair at the threshold differs in this share of its sides; six standard deviations more are allowed.
+    share, sides = math.acos(least) / math.pi, planes * tables
+    most_apart = sides * share + 6 * math.sqrt(sides * share * (1 - share))
+
+    def compare_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches, meeting):
             if len(group) > 1:
-                found = _bucket_links(group, least)
-                if len(found[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["entry", "links", "near"])
+                signs = _sides(group, sides).astype(np.float32) * 2 - 1
+                close = at_least(signs, *_halves(group), sides - 2 * most_apart).any(axis=0)
+                yield from group.filter(pa.array(close)).to_batches()
+
+    def compare_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches, meeting):
+            found = _bucket_links(group, least, planes, tables)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["entry", "links", "near"])
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*meeting).sortWithinPartitions(*meeting)
 
-    found = materialize(bucketed.repartition(*key).sortWithinPartitions(*key).mapInArrow(
-        link, "entry long, links long, near long"), os.path.join(folder, "links"))
+    close = materialize(together(met).mapInArrow(compare_sides, met.schema), os.path.join(folder, "close"))
+    found = materialize(together(close.join(entries.select("entry", "copies", "v"), "entry")).mapInArrow(
+        compare_vectors, "entry long, links long, near long"), os.path.join(folder, "links"))
     groups = components(found.select(F.col("entry").alias("a"), F.col("near").alias("b")))
     links = found.groupBy("entry").agg(F.sum("links").alias("links"))
     grouped = entries.join(links, "entry", "left").join(groups, entries["entry"] == groups["node"], "left").select(
