@@ -165,16 +165,16 @@ def required_sample_size(counts: DataFrame, catalog: DataFrame) -> DataFrame:
                      .alias("required_users_per_variant"))
 
 
-def power_check(counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Whether the smaller arm has reached the required sample size."""
+def power_check(counts: DataFrame, catalog: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Whether the smaller arm has reached the required sample size; columns named in `carry` are kept at the end."""
     df = _with_plan(counts, catalog)
     required = _required(F.col("alpha"), F.col("power"), _arm_stats()["control_rate"], F.col("planned_mde"))
     df = df.select("experiment_id", F.least("control_users", "treatment_users").alias("smaller_arm"),
-                   required.alias("required_users_per_variant"))
+                   required.alias("required_users_per_variant"), *carry)
     smaller, req = F.col("smaller_arm"), F.col("required_users_per_variant")
     return df.select("experiment_id", smaller, req,
                      F.coalesce(req.isNotNull() & (smaller >= req), F.lit(False))
-                     .alias("adequately_powered"))
+                     .alias("adequately_powered"), *carry)
 
 
 DECISION_COLUMNS = (
@@ -186,11 +186,12 @@ DECISION_COLUMNS = (
 )
 
 
-def decision(counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The full decision record per experiment, from arm counts and the catalog.
+def decision(counts: DataFrame, catalog: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The full decision record per row of arm counts, with the plan of its experiment in the catalog.
 
     status is 'missing_arm' when an arm has no users: then every statistic is
-    null and every gate false. Otherwise 'ok'.
+    null and every gate false. Otherwise 'ok'. Columns of `counts` named in
+    `carry` are kept at the end.
     """
     df = _with_plan(counts, catalog)
     ok = (F.col("control_users") > 0) & (F.col("treatment_users") > 0)
@@ -208,7 +209,7 @@ def decision(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     cols = {k: F.when(ok, v) for k, v in stat.items()}
     gates = df.select(
         "experiment_id", "control_users", "treatment_users", "control_conversions",
-        "treatment_conversions", "planned_mde", ok.alias("_ok"),
+        "treatment_conversions", "planned_mde", ok.alias("_ok"), *carry,
         *[v.alias(k) for k, v in cols.items()],
         F.coalesce(ok & (s["p_value"] < F.col("alpha")), F.lit(False)).alias("significant"),
         F.coalesce(ok & srm["passed"], F.lit(False)).alias("srm_passed"),
@@ -222,7 +223,7 @@ def decision(counts: DataFrame, catalog: DataFrame) -> DataFrame:
     return gates.select(
         *[c for c in DECISION_COLUMNS if c not in ("recommendation", "status")],
         F.when(ship, F.lit(SHIP)).otherwise(F.lit(HOLD)).alias("recommendation"),
-        F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("missing_arm")).alias("status"),
+        F.when(F.col("_ok"), F.lit("ok")).otherwise(F.lit("missing_arm")).alias("status"), *carry,
     )
 
 
@@ -314,13 +315,10 @@ def cumulative_daily_lift(uf: DataFrame) -> DataFrame:
                       s["p_value"].alias("p_value"))
 
 
-def experiment_runtime_estimate(uf: DataFrame, counts: DataFrame, catalog: DataFrame) -> DataFrame:
+def experiment_runtime_estimate(uf: DataFrame, catalog: DataFrame) -> DataFrame:
     """Days the smaller arm still needs, at its observed daily pace, to reach the required size."""
-    days = (_dated_arm_rows(uf).groupBy("experiment_id")
-            .agg(F.countDistinct("experiment_date").alias("days_observed")))
-    pc = power_check(counts, catalog)
-    df = pc.join(days, "experiment_id", "left").withColumn(
-        "days_observed", F.coalesce("days_observed", F.lit(0)).cast("long"))
+    days = F.countDistinct(F.when(is_two_arm(), utc_date("assigned_at"))).alias("days_observed")
+    df = power_check(arm_counts(uf, extra=[days]), catalog, carry=["days_observed"])
     pace_ok = (F.col("days_observed") > 0) & (F.col("smaller_arm") > 0)
     pace = F.when(pace_ok, F.col("smaller_arm") / F.col("days_observed"))
     # greatest() skips nulls, so an unknown requirement is kept null explicitly.

@@ -29,6 +29,18 @@ def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: s
     return big.join(small, on, how)
 
 
+def join_busy(events: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """events JOIN rows, where one key may own a large share of the events (keys are not null).
+
+    The key is wrapped in a struct, so both sides are dealt anew for this join
+    whatever their order was. Adaptive execution can then split the events of a
+    skewed key over several tasks, provided that the next aggregation is not by
+    the plain key, which would have to deal the rows anew once more.
+    """
+    wrapped = F.struct(key).alias("_key")
+    return rows.select(wrapped, "*").join(events.select(wrapped, "*").drop(key), "_key").drop("_key")
+
+
 # A key is hot when it holds at least this share of the large side's rows
 # (so there are at most 1 / share hot keys) and at least HOT_MIN_ROWS rows.
 HOT_MIN_SHARE = 0.01

@@ -84,8 +84,11 @@ def user_funnel(arm_assignments: DataFrame, shoppers: DataFrame,
 
 
 def outcome_rows(arm_assignments: DataFrame, shoppers: DataFrame,
-                 flags: DataFrame, revenue: DataFrame) -> DataFrame:
-    """user_funnel from raw assignments and shoppers plus per-shopper flags and revenue."""
+                 flags: DataFrame, revenue: DataFrame, carry=()) -> DataFrame:
+    """user_funnel from raw assignments and shoppers plus per-shopper flags and revenue.
+
+    Columns of `flags` named in `carry` are kept at the end.
+    """
     assigned = first_assignments(arm_assignments)
     profiles = current_shoppers(
         shoppers.select("user_id", "acquisition_channel", "device", "country", "updated_at")
@@ -96,7 +99,7 @@ def outcome_rows(arm_assignments: DataFrame, shoppers: DataFrame,
               .join(revenue, "user_id", "left"))
     return joined.select(
         *[c for c in USER_FUNNEL_COLUMNS if c != "revenue"],
-        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"),
+        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("revenue"), *carry,
     )
 
 

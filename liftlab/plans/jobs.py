@@ -7,14 +7,17 @@ filters reach the Parquet scans, so a job reads only the columns it uses.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlab.operators import (arrivals, assignment, diagnostics, followups, inference, metrics, model, quality,
-                               readouts, resampling, sessions)
-from liftlab.plans import pipeline
+from liftlab.functions.times import utc_date
+from liftlab.operators import (after_assignment, arrivals, assignment, diagnostics, followups, inference, metrics, model,
+                               quality, readouts, replay, resampling, safeguards, sessions, visit_paths)
+from liftlab.operators import visit_owner as owners
+from liftlab.plans import conform, nightly, pipeline, review
 from liftlab.session import materialize, new_run_dir, publish
 from liftlab.sources import exports, schemas
 from liftlab.sources.csv_io import table_row_counts
@@ -34,6 +37,11 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiment_catalog")
 
 
+def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First assignments of known shoppers, with their profiles."""
+    return model.assigned_profiles(read_table(spark, data_dir, "arm_assignments"), read_table(spark, data_dir, "shoppers"))
+
+
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """arm_counts over the outcome rows of a data folder."""
     return inference.arm_counts(_uf(spark, data_dir))
@@ -214,8 +222,7 @@ def sequential_lift_bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_runtime_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment, how many more assignment days the smaller arm needs at its observed pace."""
-    uf = _uf(spark, data_dir)
-    return inference.experiment_runtime_estimate(uf, inference.arm_counts(uf), _catalog(spark, data_dir))
+    return inference.experiment_runtime_estimate(_uf(spark, data_dir), _catalog(spark, data_dir))
 
 
 def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +250,61 @@ def novelty_decay_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.novelty_decay_test(_uf(spark, data_dir))
 
 
+# --- before a launch -----------------------------------------------------
+
+def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, arm and day since assignment, the share of shoppers who have bought by then."""
+    return after_assignment.conversion_curve(_assigned(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, arm and week since assignment, the share of shoppers who come back."""
+    return after_assignment.weekly_retention(_assigned(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+
+
+def exposed_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and funnel stage, the lift among shoppers who reached the stage after assignment."""
+    return after_assignment.exposed_lift(_assigned(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+
+
+def activity_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the conversion lift corrected for how active shoppers were before assignment."""
+    earlier = after_assignment.earlier_events(_assigned(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+    return after_assignment.activity_adjusted_lift(_uf(spark, data_dir), earlier)
+
+
+def fixed_horizon_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the decision as known at its planned end, and whether later data overturned it."""
+    t = load_raw_tables(spark, data_dir)
+    return replay.fixed_horizon_decision(replay.known_outcomes(t.arm_assignments, t.shoppers, t.funnel_events),
+                                         t.experiment_catalog)
+
+
+def experiment_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two experiments that share shoppers, whether one's lift depends on the other's arm."""
+    return safeguards.experiment_interaction(_uf(spark, data_dir))
+
+
+def order_value_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, whether treatment changed average order value."""
+    return safeguards.order_value_test(_uf(spark, data_dir))
+
+
+def delivery_latency_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and day, whether one arm's events reach the collector later than the other's."""
+    return safeguards.delivery_latency_guardrail(_uf(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+
+
+def segment_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, the device and channel segments with a lift after allowing for the number of tests."""
+    return safeguards.segment_discoveries(segment_significance(spark, data_dir))
+
+
+def experiment_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, whether the recommendation survives the checks made before a launch; figures are stored."""
+    return review.experiment_review(load_raw_tables(spark, data_dir), new_run_dir(spark, "experiment_review"))
+
+
 # --- quality checks ------------------------------------------------------
 
 def check_variant_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +376,26 @@ def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
                                            store=lambda df, name: materialize(df, os.path.join(run, name)))
 
 
+def tracking_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment, arm, day and stage, how many visits logged a later stage but not this one."""
+    return visit_paths.tracking_gaps(_uf(spark, data_dir), session_funnel(spark, data_dir))
+
+
+def visit_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and arm, what shoppers do right after each kind of event in a visit."""
+    return visit_paths.visit_next_steps(_uf(spark, data_dir), read_table(spark, data_dir, "funnel_events"))
+
+
+def order_visit_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the buyer's last visit before it."""
+    return visit_paths.order_visit_credit(read_table(spark, data_dir, "checkout_orders"), session_funnel(spark, data_dir))
+
+
+def visit_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shopper behind every visit, also through ids that it shares with other visits."""
+    return owners.visit_owner(read_table(spark, data_dir, "funnel_events"), read_table(spark, data_dir, "shoppers"))
+
+
 # --- readouts ------------------------------------------------------------
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,26 +494,10 @@ def revenue_winsorized_per_user(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def bot_filtered_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision recomputed without shoppers whose traffic looks automated.
-
-    Stage flags and the bot-like agent test come from one aggregation of the
-    events per shopper, so events are scanned and shuffled once.
-    """
+    """The decision recomputed without shoppers whose traffic looks automated."""
     t = load_raw_tables(spark, data_dir)
-    per_user = model.event_flags(t.funnel_events.select("user_id", "event_name", "user_agent"),
-                                 extra=[F.max(diagnostics.automated_agent()).alias("_agent")])
-    uf = model.outcome_rows(t.arm_assignments, t.shoppers, per_user.drop("_agent"),
-                            model.user_revenue(t.checkout_orders))
-    auto = (per_user.where(F.col("_agent")).select("user_id")
-            .unionByName(diagnostics.internal_shoppers(t.shoppers)).distinct()
-            .withColumn("_auto", F.lit(True)))
-    flagged = uf.join(auto, "user_id", "left").withColumn("_auto", F.coalesce("_auto", F.lit(False)))
-    counts = inference.arm_counts(flagged, keep=~F.col("_auto"), extra=[
-        F.count_if(inference.is_two_arm() & F.col("_auto")).alias("removed_users")])
-    dec = inference.decision(counts.drop("removed_users"), t.experiment_catalog)
-    return dec.join(counts.select("experiment_id", "removed_users"), "experiment_id").select(
-        "experiment_id", "removed_users", "control_users", "treatment_users", "absolute_lift",
-        "p_value", "srm_passed", "adequately_powered", "recommendation")
+    return diagnostics.bot_filtered_decision(t.arm_assignments, t.shoppers, t.funnel_events, t.checkout_orders,
+                                             t.experiment_catalog)
 
 
 def bootstrap_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +523,21 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores cleaned tables, with unusable rows set aside, and reports what became of each table's rows."""
+    folder = new_run_dir(spark, "conformed_tables")
+    report = conform.conform_tables(load_raw_tables(spark, data_dir), folder)
+    publish(spark, "conformed_tables", folder)
+    return report
+
+
+def nightly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision log of all nights in a data folder, taken into a fresh store at once."""
+    raw = load_raw_tables(spark, data_dir)
+    last = raw.funnel_events.agg(F.max(utc_date("received_at")).alias("night")).first().night
+    return nightly.take_in(raw, new_run_dir(spark, "nightly_decisions"), after=None, through=last or dt.date.max)
+
+
 def summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the five summaries as headered CSV and reports the data lines written."""
     folder = new_run_dir(spark, "summaries")

@@ -224,7 +224,7 @@ def test_runtime_estimate_definitions(spark):
     uf = uf.withColumn("assigned_at", F.lit(dt.datetime(2026, 3, 2, 12, 0)))
     cat = catalog(spark, [(e, ["control", "treatment"], [0.5, 0.5], 0.05, 0.05, 0.8) for e in ("ok", "zero")])
     got = {r.experiment_id: r for r in
-           inference.experiment_runtime_estimate(uf, inference.arm_counts(uf), cat).collect()}
+           inference.experiment_runtime_estimate(uf, cat).collect()}
     ok = got["ok"]
     req = inference.power_check(inference.arm_counts(uf), cat).where("experiment_id = 'ok'").collect()[0]
     assert ok.days_observed == 1 and ok.daily_pace == 100.0

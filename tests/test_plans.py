@@ -21,6 +21,9 @@ PLANNED_JOBS = [
     "effect_consistency", "segment_significance", "pre_assignment_activity", "purchase_order_reconciliation",
     "experiment_overlap", "top_event_users", "time_to_purchase_quantiles", "approx_daily_active_users",
     "revenue_winsorized_per_user", "bootstrap_lift_interval", "revenue_bootstrap_interval", "assign_variants",
+    "conversion_curve", "weekly_retention", "exposed_lift", "activity_adjusted_lift", "fixed_horizon_decision",
+    "experiment_interaction", "order_value_test", "delivery_latency_guardrail", "segment_discoveries",
+    "tracking_gaps", "order_visit_credit", "visit_next_steps", "experiment_runtime_estimate",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -45,3 +48,30 @@ def test_scans_are_pruned(spark, data_root):
     assert "user_agent" not in plan and "received_at" not in plan
     assert "ReadSchema: struct<user_id:string,event_name:string>" in plan
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+@pytest.mark.parametrize("name", ["bot_filtered_decision", "experiment_runtime_estimate", "exposed_lift",
+                                  "experiment_interaction", "user_funnel"])
+def test_events_are_read_once(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("funnel_events.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["exposed_lift", "activity_adjusted_lift", "delivery_latency_guardrail"])
+def test_busy_shoppers_are_split_in_the_join(spark, data_root, name):
+    """Where raw events meet assignments, adaptive execution may split one shopper's events over several tasks."""
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
