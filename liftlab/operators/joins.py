@@ -1,33 +1,10 @@
-"""Joining per-experiment parameter tables onto large tables.
-
-Keys such as experiment_id are few and hot: a shuffle join on them would send
-every row of an experiment to one task. A per-experiment table has one row per
-experiment, so it is broadcast once its row count has been checked against a
-bound; beyond the bound the join falls back to a shuffle join, which adaptive
-execution splits when a key is skewed.
-"""
+"""Joining raw events to per-shopper or per-visit rows when one key owns a large share of the events."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest small side, in rows, that is broadcast to every executor.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """big JOIN small, broadcasting small when it has at most max_rows rows.
-
-    Counting the small side is one cheap job over an already small table.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def join_busy(events: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """events JOIN rows, where one key may own a large share of the events (keys are not null).
@@ -39,57 +16,3 @@ def join_busy(events: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """
     wrapped = F.struct(key).alias("_key")
     return rows.select(wrapped, "*").join(events.select(wrapped, "*").drop(key), "_key").drop("_key")
-
-
-# A key is hot when it holds at least this share of the large side's rows
-# (so there are at most 1 / share hot keys) and at least HOT_MIN_ROWS rows.
-HOT_MIN_SHARE = 0.01
-HOT_MIN_ROWS = 100_000
-# Number of buckets a hot key's rows are spread over.
-HOT_SALTS = 32
-
-
-def hot_keys(big: DataFrame, key: str, min_share: float | None = None,
-             min_rows: int | None = None) -> DataFrame:
-    """Keys of `big` holding at least min_share of its rows and min_rows rows.
-
-    At most 1 / min_share keys qualify, which bounds the table for a broadcast.
-    Counting per key is a map-side-combined aggregation.
-    """
-    min_share = HOT_MIN_SHARE if min_share is None else min_share
-    min_rows = HOT_MIN_ROWS if min_rows is None else min_rows
-    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = big.count()
-    threshold = max(min_rows, int(min_share * total))
-    return counts.where(F.col("_n") >= F.lit(threshold)).select(key)
-
-
-def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                salts: int | None = None, min_share: float | None = None,
-                min_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
-    """big JOIN small on key, spreading each hot key of big over `salts` tasks.
-
-    Rows of a hot key on the large side get a salt from a hash of the row;
-    the (few) rows of that key on the small side are repeated once per salt.
-    Other keys keep salt 0, so the result equals the plain join. Use when the
-    small side has few rows per key (one per shopper or visit). `hot` may pass
-    hot keys found once for several joins (a bounded table of the key column).
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join keeps all rows of the large side only for inner or left joins")
-    salts = HOT_SALTS if salts is None else salts
-    hot = (hot if hot is not None else hot_keys(big, key, min_share, min_rows)).select(key)
-    hot = hot.withColumn("_hot", F.lit(True))
-    if hot.limit(1).count() == 0:
-        return big.join(small, key, how)
-    hot = F.broadcast(hot)
-    big_cols = [F.col(c) for c in big.columns]
-    big_s = (big.join(hot, key, "left")
-             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*big_cols), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop("_hot"))
-    small_s = (small.join(hot, key, "left")
-               .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                              .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
-    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")

@@ -11,19 +11,16 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, parse_time
 from liftlab.operators.inference import is_control, is_treatment
-from liftlab.operators.joins import join_small
 from liftlab.sources.schemas import TABLE_KEYS, TIME_TEXT_COLUMNS
 
 
 def check_variant_domain(arm_assignments: DataFrame, catalog: DataFrame) -> DataFrame:
     """Assignment rows whose variant is null, unplanned, or whose experiment is unknown.
 
-    Every offending input row is returned, exact repeats included. The catalog
-    has one row per experiment and is broadcast after a size check, so the
-    few hot experiment keys never meet in one shuffle partition.
+    Every offending input row is returned, exact repeats included.
     """
     plans = catalog.select("experiment_id", F.col("arms").alias("_arms"), F.lit(True).alias("_known"))
-    df = join_small(arm_assignments, plans, "experiment_id", "left")
+    df = arm_assignments.join(plans, "experiment_id", "left")
     reason = (F.when(F.col("variant").isNull(), F.lit("null_variant"))
               .when(F.col("_known").isNull(), F.lit("unknown_experiment"))
               .when(~F.coalesce(F.array_contains("_arms", F.col("variant")), F.lit(False)),
@@ -35,13 +32,13 @@ def check_variant_domain(arm_assignments: DataFrame, catalog: DataFrame) -> Data
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values occurring in more than one row: copies and distinct whole rows.
 
-    Whole rows are first reduced to (row, count), so repeated copies collapse
-    map-side, then counted per key.
+    Keys are counted first, on the key column alone; whole rows are read and
+    compared only for the keys that repeat.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (whole.groupBy(F.col(key).cast("string").alias("key_value"))
-            .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
-            .where(F.col("copies") > 1)
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")))
+    return (rows.groupBy(F.col(key).cast("string").alias("key_value"), "copies")
+            .agg(F.countDistinct(F.struct(*df.columns)).alias("versions"))
             .select(F.lit(table_name).alias("table_name"), "key_value", "copies", "versions"))
 
 

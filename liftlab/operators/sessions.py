@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, parse_time
-from liftlab.operators.joins import hot_keys, salted_join
+from liftlab.operators.joins import join_busy
 from liftlab.operators.versions import first_receipts
 
 # Visit stage events and the flag each one sets.
@@ -49,8 +49,7 @@ def visit_steps(events: DataFrame, steps=ORDERED_STEPS, store=None) -> DataFrame
     reached at the earliest time of its event; step k+1 at the earliest time
     of its event strictly after step k was reached. Each step is one
     aggregation of that step's events joined to the visits that reached the
-    previous step (salted for very large visits, such as a monitor's), so a
-    visit's events are never gathered into one row, and
+    previous step. A visit's events are never gathered into one row, and
     each step's table depends only on the one before it. `store(df, name)`,
     when given, stores each step's table so later steps do not recompute it.
     """
@@ -59,15 +58,15 @@ def visit_steps(events: DataFrame, steps=ORDERED_STEPS, store=None) -> DataFrame
         F.min("user_id").alias("user_id"),
         F.min(F.when(F.col("event_name") == F.lit(steps[0]), F.col("ts"))).alias("t1"))
     visits = keep(visits, "visits")
-    busy = keep(hot_keys(events, "session_id"), "busy_visits")
     reached = [visits.where(F.col("t1").isNotNull()).select("session_id", F.col("t1").alias("t"))]
     for k, name in enumerate(steps[1:], start=2):
         prev = reached[-1].withColumnRenamed("t", "_prev")
         step_events = events.where(F.col("event_name") == F.lit(name)).select("session_id", "ts")
         reached.append(keep(
-            salted_join(step_events, prev, "session_id", hot=busy)
+            join_busy(step_events, prev, "session_id")
             .where(F.col("ts") > F.col("_prev"))
-            .groupBy("session_id").agg(F.min("ts").alias("t")), f"step{k}"))
+            .groupBy(F.struct("session_id").alias("visit")).agg(F.min("ts").alias("t"))
+            .select("visit.session_id", "t"), f"step{k}"))
     depth = None
     for k, table in enumerate(reached, start=1):
         marked = table.select("session_id", F.lit(k).alias("step"))

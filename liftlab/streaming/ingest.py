@@ -2,9 +2,7 @@
 
 Each micro-batch keeps the earliest receipt of every event_id in the batch,
 drops ids already stored by earlier batches (however late the redelivery),
-parses event_at to UTC and appends the rest as the batch's folder. Bound the
-micro-batch (maxFilesPerTrigger or maxBytesPerTrigger on the source) so its
-ids can be broadcast when probing the store.
+parses event_at to UTC and appends the rest as the batch's folder.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from liftlab.functions.times import parse_time
-from liftlab.operators.joins import join_small
 from liftlab.operators.versions import first_receipts
 from liftlab.sources import schemas
 from liftlab.streaming.feeds import per_batch, read_store, run_to_end, write_batch
@@ -26,8 +23,6 @@ INGESTED_COLUMNS = ("event_id", "user_id", "session_id", "event_name", "event_at
 # at first receipt, so a batch's ids fall in few ranges and the probe for
 # earlier receipts reads only the stored partitions of those ranges.
 ID_RANGE_WIDTH = 1_000_000
-# Beyond this many distinct ranges in one batch the probe reads every range.
-MAX_PRUNED_RANGES = 10_000
 
 
 def with_id_range(df: DataFrame) -> DataFrame:
@@ -37,22 +32,15 @@ def with_id_range(df: DataFrame) -> DataFrame:
 def drop_seen(spark: SparkSession, rows: DataFrame, store: str, batch_id: int) -> DataFrame:
     """rows without the event_ids stored by earlier batches.
 
-    The batch's own ids (bounded by the trigger size, and checked before the
-    broadcast) probe the store, so the store is scanned on its event_id
-    column only, in the id ranges the batch touches, and never shuffled; only
-    the matches come back to be removed.
+    The store is read on its event_id column only, and only in the id ranges
+    that the batch touches: their join lets Spark prune the others at run time.
     """
     seen = read_store(spark, store, before_batch=batch_id)
     if seen is None:
         return rows
-    keys = ["id_range", "event_id"] if "id_range" in seen.columns else ["event_id"]
-    ids = with_id_range(rows.select("event_id")).select(*keys).distinct()
-    if "id_range" in seen.columns:
-        ranges = [r.id_range for r in ids.select("id_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-        if len(ranges) <= MAX_PRUNED_RANGES:
-            seen = seen.where(F.col("id_range").isin(ranges))
-    hits = join_small(seen.select(*keys), ids, keys, "left_semi").select("event_id")
-    return rows.join(hits.distinct(), "event_id", "left_anti")
+    ranges = with_id_range(rows.select("event_id")).select("id_range").distinct()
+    touched = seen.select("id_range", "event_id").join(ranges, "id_range", "left_semi")
+    return rows.join(touched.select("event_id"), "event_id", "left_anti")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> None:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.ratios import percent
 from liftlab.operators import metrics, model
-from liftlab.operators.joins import join_small
 from liftlab.operators.versions import latest_rows
 from liftlab.streaming.feeds import batch_folder, per_batch, read_store, run_to_end, write_batch
 
@@ -57,9 +56,8 @@ def refresh_touched(spark: SparkSession, store: OutcomeStore, arm_assignments: D
                     shoppers: DataFrame, touched: DataFrame, batch_tag: str) -> None:
     """Recomputes the outcome rows of the shoppers a micro-batch touched and stores them as a delta.
 
-    `touched` holds the batch's user_ids (bounded by the trigger size); it is
-    broadcast after a size check to probe the merged flags and orders, so
-    the cost follows the batch, not the whole state. Each delta carries a
+    `touched` holds the batch's user_ids. Only their merged flags and orders
+    are recomputed. Each delta carries a
     sequence number (the refresh time), and the current table keeps the
     latest row per experiment and shopper. Outcome rows only gain flags or
     change revenue, never vanish, so the latest refresh is always complete
@@ -71,13 +69,13 @@ def refresh_touched(spark: SparkSession, store: OutcomeStore, arm_assignments: D
         # No event batch yet: no shopper is active, so no outcome row exists.
         stored_flags = spark.createDataFrame(
             [], "user_id string, " + ", ".join(f"{c} int" for c in model.FLAG_COLUMNS))
-    flags = join_small(stored_flags, ids, "user_id", "left_semi")
+    flags = stored_flags.join(ids, "user_id", "left_semi")
     flags = flags.groupBy("user_id").agg(*[F.max(c).alias(c) for c in model.FLAG_COLUMNS])
     orders = read_store(spark, store.orders)
-    revenue = (model.user_revenue(join_small(orders, ids, "user_id", "left_semi")) if orders is not None
+    revenue = (model.user_revenue(orders.join(ids, "user_id", "left_semi")) if orders is not None
                else spark.createDataFrame([], "user_id string, orders bigint, revenue decimal(18,2)"))
-    rows = model.outcome_rows(join_small(arm_assignments, ids, "user_id", "left_semi"),
-                              join_small(shoppers, ids, "user_id", "left_semi"), flags, revenue)
+    rows = model.outcome_rows(arm_assignments.join(ids, "user_id", "left_semi"),
+                              shoppers.join(ids, "user_id", "left_semi"), flags, revenue)
     rows = rows.withColumn("_seq", F.lit(time.time_ns() // 1000))
     rows.write.mode("overwrite").parquet(os.path.join(store.outcomes, "_staging", f"tag={batch_tag}"))
     rows = spark.read.parquet(os.path.join(store.outcomes, "_staging", f"tag={batch_tag}")).drop("tag")
@@ -95,7 +93,7 @@ def previous_rows(spark: SparkSession, store: OutcomeStore, ids: DataFrame, batc
     except AnalysisException:
         return None
     deltas = deltas.where(F.col("tag") != F.lit(batch_tag)).drop("tag")
-    deltas = join_small(deltas, ids, "user_id", "left_semi")
+    deltas = deltas.join(ids, "user_id", "left_semi")
     return latest_rows(deltas, ["experiment_id", "user_id"], "_seq")
 
 

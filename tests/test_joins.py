@@ -1,55 +1,18 @@
-"""The salted join equals the plain join, with and without hot keys."""
+"""The join of busy keys equals the plain join."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from liftlab.operators.joins import hot_keys, join_small, salted_join
+from liftlab.operators.joins import join_busy
 from tests.compare import assert_same_rows, rows_of
 
 
-def _sides(spark):
-    # Made-up rows: key 'hot' holds most of the large side.
-    big = spark.range(5000).select(
+def test_equals_plain_join(spark):
+    # Made-up rows: key 'hot' holds most of the events.
+    events = spark.range(5000).select(
         F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string")))
         .alias("key"), F.col("id").alias("v"))
-    small = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), ("zz", 5)], "key string, w int")
-    return big, small
-
-
-def test_hot_keys_are_bounded(spark):
-    big, _ = _sides(spark)
-    assert [r.key for r in hot_keys(big, "key", min_share=0.2, min_rows=1).collect()] == ["hot"]
-
-
-def test_salted_equals_plain_join(spark):
-    big, small = _sides(spark)
-    for how in ("inner", "left"):
-        want = rows_of(big.join(small, "key", how))
-        got = rows_of(salted_join(big, small, "key", how, salts=8, min_share=0.2, min_rows=1))
-        assert_same_rows(got, want, how)
-        assert_same_rows(rows_of(salted_join(big, small, "key", how)), want, how + " unsalted")
-
-
-def test_join_small_broadcasts_checked_side(spark):
-    big, small = _sides(spark)
-    assert_same_rows(rows_of(join_small(big, small, "key", "left")), rows_of(big.join(small, "key", "left")), "small")
-    assert_same_rows(rows_of(join_small(big, small, "key", "left", max_rows=2)),
-                     rows_of(big.join(small, "key", "left")), "fallback")
-
-
-def test_jobs_stay_exact_when_hot_keys_are_salted(spark, data_root, monkeypatch):
-    """With tiny thresholds every busy visit and shopper is salted; results must not change."""
-    from liftlab.operators import diagnostics, joins, model, sessions
-    from liftlab.sources.tables import load_raw_tables
-    t = load_raw_tables(spark, f"{data_root}/odd")
-    uf = model.user_funnel_of(t)
-    timed = sessions.timed_first_receipts(t.funnel_events)
-    plain_funnel = rows_of(sessions.ordered_session_funnel(uf, timed))
-    plain_minutes = rows_of(diagnostics.first_purchase_minutes(uf, t.funnel_events))
-    monkeypatch.setattr(joins, "HOT_MIN_ROWS", 2)
-    monkeypatch.setattr(joins, "HOT_MIN_SHARE", 0.0001)
-    monkeypatch.setattr(joins, "HOT_SALTS", 5)
-    assert hot_keys(timed, "session_id").count() > 0
-    assert_same_rows(rows_of(sessions.ordered_session_funnel(uf, timed)), plain_funnel, "funnel")
-    assert_same_rows(rows_of(diagnostics.first_purchase_minutes(uf, t.funnel_events)), plain_minutes, "minutes")
+    rows = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("k2", 4), ("zz", 5)], "key string, w int")
+    assert_same_rows(rows_of(join_busy(events, rows, "key").select("key", "v", "w")),
+                     rows_of(events.join(rows, "key").select("key", "v", "w")))
