@@ -6,7 +6,7 @@ explicit action on the violation tables (see liftlab.plans.pipeline).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_plausible_time, parse_time
@@ -78,12 +78,17 @@ def check_both_variants(uf: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def rows_with_bad_times(name: str, df: DataFrame) -> DataFrame:
-    """Whole rows of a raw table that hold an unreadable or implausibly early time text."""
+def has_bad_time(name: str) -> Column:
+    """Whether a row of a raw table holds an unreadable or implausibly early time text."""
     bad = F.lit(False)
     for col in TIME_TEXT_COLUMNS[name]:
         bad = bad | (F.col(col).isNotNull() & parse_plausible_time(F.col(col)).isNull())
-    return df.where(bad)
+    return bad
+
+
+def rows_with_bad_times(name: str, df: DataFrame) -> DataFrame:
+    """Whole rows of a raw table that hold an unreadable or implausibly early time text."""
+    return df.where(has_bad_time(name))
 
 
 def time_quarantine(tables: dict[str, DataFrame]) -> DataFrame:

@@ -338,9 +338,8 @@ def quality_gate(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
 
 
 def time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct time texts that are unreadable or implausibly early; the rows holding them are stored."""
-    bad = pipeline.store_bad_time_rows(load_raw_tables(spark, data_dir).as_dict(),
-                                       new_run_dir(spark, "time_quarantine"))
+    """Distinct time texts that are unreadable or implausibly early; their rows are stored beside the clean ones."""
+    bad = pipeline.split_by_times(load_raw_tables(spark, data_dir).as_dict(), new_run_dir(spark, "time_quarantine"))
     return quality.time_quarantine(bad)
 
 

@@ -84,6 +84,19 @@ def store_bad_time_rows(tables: dict[str, DataFrame], folder: str) -> dict[str,
                              for name, df in bad.items()})
 
 
+def split_by_times(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Stores each table's rows in two parts, bad_time=false and bad_time=true, in one pass; returns the bad rows.
+
+    Bad rows hold an unreadable or implausibly early time text.
+    """
+    def split(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(folder, name)
+        df.withColumn("bad_time", quality.has_bad_time(name)).write.mode("overwrite").partitionBy("bad_time").parquet(path)
+        return df.sparkSession.read.schema(f"{df.schema.toDDL()}, bad_time boolean").parquet(path).where("bad_time").drop("bad_time")
+
+    return run_concurrently({name: (lambda n=name: split(n, tables[n])) for name, cols in TIME_TEXT_COLUMNS.items() if cols})
+
+
 def load_warehouse(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, DataFrame]:
     """Stores the typed tables, with the unreadable or implausible time texts beside them.
 

@@ -1,8 +1,8 @@
 """Headered UTF-8 CSV: reading raw tables with fixed schemas, writing tables.
 
-Reading never infers a schema. Each file's header must name the declared
-columns in order (enforceSchema=False), and a row whose field count does not
-match makes the read fail (mode FAILFAST) instead of returning rows. Quoted
+Reading never infers a schema. Each file's header must name exactly the
+declared columns, in any order, and a row whose field count does not match
+makes the read fail (mode FAILFAST) instead of returning rows. Quoted
 fields may hold commas, quotes and line breaks (multiLine), so each file is
 read by one task; a large table arrives as many files, which are read in
 parallel. Array columns of the catalog travel as JSON text.
@@ -10,6 +10,7 @@ parallel. Array columns of the catalog travel as JSON text.
 
 from __future__ import annotations
 
+import csv
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,14 +57,31 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("emptyValue", '""').csv(path))
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder of headered CSV files, by the column names of their first line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("at"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).groupBy("header").agg(F.collect_list("file").alias("files"))
+    # One row per order of columns; the file names are also known to the driver from listing the folder.
+    return {tuple(next(csv.reader([r.header.removeprefix("\ufeff")]))): sorted(r.files) for r in heads.collect()}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a folder of headered CSV files with a declared schema, failing on malformed files.
 
-    Array fields of the schema are read as JSON text and decoded.
+    Columns are bound by header name, so files may have them in different
+    orders. Array fields of the schema are read as JSON text and decoded.
     """
-    raw = (spark.read.schema(_text_schema(schema)).options(**_CSV_OPTIONS)
-           .option("enforceSchema", "false").option("mode", "FAILFAST")
-           .option("multiLine", "true").csv(path))
+    by_name, raw = {f.name: f for f in _text_schema(schema)}, None
+    for header, files in files_by_header(spark, path).items():
+        if sorted(header) != sorted(by_name):
+            raise ValueError(f"{files[0]} has the columns {', '.join(header)} instead of {', '.join(by_name)}")
+        part = (spark.read.schema(T.StructType([by_name[name] for name in header])).options(**_CSV_OPTIONS)
+                .option("enforceSchema", "false").option("mode", "FAILFAST").option("multiLine", "true").csv(files)).select(*by_name)
+        raw = part if raw is None else raw.unionByName(part)
+    if raw is None:
+        raise ValueError(f"{path} has no CSV file with a header")
     return raw.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name)
                         if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
                         for f in schema.fields])

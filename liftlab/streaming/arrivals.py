@@ -16,12 +16,35 @@ DEFAULT_LATENESS = "2 hours"
 
 
 def hourly_arrivals_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Per batch: rows per arrival hour and name, and the batch's earliest receipt of each event."""
+    """Per batch: rows per arrival hour and name, and the batch's earliest receipt of each event.
+
+    Hours that the stream has passed with this batch are reported at once.
+    """
     rows = (batch.groupBy(utc_hour("received_at").alias("window_start"), "event_name")
             .agg(F.count(F.lit(1)).alias("rows")))
     write_batch(rows, os.path.join(root, "rows"), batch_id)
     first = first_receipts(batch.select("event_id", "received_at", "event_name"))
     write_batch(first, os.path.join(root, "first"), batch_id)
+    report_passed_hours(spark, batch, batch_id, root)
+
+
+def report_passed_hours(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Stores the counts of the hours that ended before the batch's last arrival, and not before those of earlier batches."""
+    earlier = read_store(spark, os.path.join(root, "passed"), before_batch=batch_id)
+    since = earlier.agg(F.max("hour")).first()[0] if earlier is not None else None
+    now = batch.agg(F.max(utc_hour("received_at"))).first()[0]
+    hour = max(h for h in (since, now) if h is not None) if since or now else None
+    write_batch(spark.createDataFrame([(hour,)], "hour timestamp").coalesce(1), os.path.join(root, "passed"), batch_id)
+    if hour is not None and (since is None or hour > since):
+        counts = hourly_arrivals(spark, root).where(F.col("window_start") < F.lit(hour))
+        write_batch(counts if since is None else counts.where(F.col("window_start") >= F.lit(since)),
+                    os.path.join(root, "reports"), batch_id)
+
+
+def reported_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counts as reported when the stream passed each hour; rows that came later are not in them."""
+    reports = read_store(spark, os.path.join(root, "reports"))
+    return spark.createDataFrame([], HOURLY_SCHEMA) if reports is None else reports
 
 
 HOURLY_SCHEMA = "window_start timestamp, event_name string, rows bigint, new_events bigint"
@@ -52,7 +75,9 @@ def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:
 
 
 def event_time_batch(batch: DataFrame, batch_id: int, root: str, lateness: str) -> None:
-    """Per batch and event hour: events that came within the allowance; and the latest arrival of the batch.
+    """Per batch and event hour: rows that came within the allowance; and the latest arrival of the batch.
+
+    A redelivery within the allowance counts again.
 
     An event is too late when it was received after its hour's end plus the
     allowance. That depends on the event alone, never on the batch it is in.

@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from liftlab.operators import inference, model
+from liftlab.operators import inference, model, quality
 from liftlab.operators.versions import latest_rows
 from liftlab.plans import jobs, pipeline
 from liftlab.session import published
@@ -42,6 +42,26 @@ def test_csv_keeps_long_and_non_ascii_text(spark, scratch_dir):
     assert back[0].user_agent == agent
 
 
+def test_csv_columns_are_bound_by_name(spark, scratch_dir):
+    files = {"a.csv": "user_id,experiment_id,variant,assigned_at\nU1,e1,control,2026-03-01T00:00:00Z\n",
+             "b.csv": 'assigned_at,variant,"user_id",experiment_id\n,treatment,U2,e1\n'}
+    for name, content in files.items():
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
+            f.write(content)
+    back = csv_io.read_csv(spark, scratch_dir, schemas.ARM_ASSIGNMENTS)
+    assert back.schema == schemas.ARM_ASSIGNMENTS
+    assert_same_rows(rows_of(back), [("U1", "e1", "control", "2026-03-01T00:00:00Z"), ("U2", "e1", "treatment", None)])
+
+
+@pytest.mark.parametrize("header", ["user_id,experiment_id,variant", "user_id,experiment_id,variant,assigned_at,extra",
+                                    "user_id,experiment_id,variant,variant"])
+def test_csv_with_missing_extra_or_repeated_columns_fails(spark, scratch_dir, header):
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\n" + ",".join("x" for _ in header.split(",")) + "\n")
+    with pytest.raises(ValueError):
+        csv_io.read_csv(spark, scratch_dir, schemas.ARM_ASSIGNMENTS)
+
+
 def test_csv_malformed_file_fails(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "arm_assignments")
     os.makedirs(folder)
@@ -121,6 +141,28 @@ def test_upserts_ignore_batching_order_and_replays(spark, data_root, scratch_dir
     assert_same_rows(rows_of(backward), expected, "backward")
 
 
+def test_upserted_table_is_current_after_every_batch(spark, scratch_dir):
+    # Made-up orders: (id, status, version).
+    batches = [[("a", "paid", 1), ("b", "paid", 1)], [("a", "refunded", 3), ("c", "paid", 1)], [("a", "paid", 2)]]
+    want = [{"a": "paid", "b": "paid"}, {"a": "refunded", "b": "paid", "c": "paid"}, {"a": "refunded", "b": "paid", "c": "paid"}]
+    for rows, table in zip(batches, want):
+        batch = spark.createDataFrame(rows, "order_id string, status string, updated_at int")
+        for _ in range(2):
+            upserts.merge_batch(batch, scratch_dir, ["order_id"], "updated_at")
+            assert {r.order_id: r.status for r in upserts.current_table(spark, scratch_dir).collect()} == table
+
+
+def test_rows_with_bad_times_lie_beside_the_clean_ones(spark, data_root, scratch_dir):
+    raw = load_raw_tables(spark, f"{data_root}/odd").as_dict()
+    bad = pipeline.split_by_times(raw, scratch_dir)
+    assert set(bad) == {"shoppers", "arm_assignments", "funnel_events", "checkout_orders"}
+    for name, rows in bad.items():
+        stored = spark.read.schema(f"{raw[name].schema.toDDL()}, bad_time boolean").parquet(os.path.join(scratch_dir, name))
+        assert_same_rows(rows_of(stored.drop("bad_time")), rows_of(raw[name]), name)
+        assert rows.count() == stored.where("bad_time").count() == quality.rows_with_bad_times(name, raw[name]).count()
+    assert bad["funnel_events"].count() > 0
+
+
 def test_report_payload_lists_are_the_summaries_in_key_order(spark, data_root):
     from liftlab.operators import metrics
     from liftlab.plans import jobs

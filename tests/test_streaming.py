@@ -116,6 +116,24 @@ def test_arrival_monitors_do_not_depend_on_batches(spark, scratch_dir, backwards
         ("10", 2, 2), ("11", 2, 2), ("12", 1, 1), ("13", 2, 1), ("14", 2, 2)}
 
 
+def test_hours_are_reported_while_the_stream_goes_on(spark, scratch_dir):
+    def batch(*rows):
+        return spark.createDataFrame([(i, "view", at) for i, at in rows], "event_id long, event_name string, received_at string").withColumn(
+            "received_at", F.col("received_at").cast("timestamp"))
+
+    def reported():
+        return {(f"{r.window_start:%H}", r.rows, r.new_events) for r in arrivals.reported_hours(spark, scratch_dir).collect()}
+
+    first = batch((1, "2026-03-01 10:05:00"), (2, "2026-03-01 10:50:00"))
+    arrivals.hourly_arrivals_batch(spark, first, 0, scratch_dir)
+    assert reported() == set()
+    for _ in range(2):
+        arrivals.hourly_arrivals_batch(spark, batch((2, "2026-03-01 11:01:00"), (3, "2026-03-01 11:02:00")), 1, scratch_dir)
+        assert reported() == {("10", 2, 2)}
+    arrivals.hourly_arrivals_batch(spark, batch((4, "2026-03-01 14:00:00")), 2, scratch_dir)
+    assert reported() == {("10", 2, 2), ("11", 2, 1)}
+
+
 def test_replayed_refresh_changes_nothing(spark, data_root, scratch_dir):
     t = load_raw_tables(spark, f"{data_root}/odd")
     store = outcomes.OutcomeStore(os.path.join(scratch_dir, "state"))
