@@ -14,7 +14,7 @@ bring documents together.
    full, except pairs that are already connected.
 
 In steps 3 and 4 small signatures of the sets are compared first, and texts are
-sent only for sets that signatures can't tell apart.
+looked up and sent only for sets that signatures can't tell apart.
 
 Sets are compared within a group by signature trees: a leaf holds a bitmap of
 one set's tokens, a node the union of its children's bitmaps and their range
@@ -80,18 +80,19 @@ def needed(a: int, b: int) -> int:
 
 
 def document_sets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column, `n_shingles` and `set_id` (null without words) of every row."""
+    """Per row: id, `text_key` (a hash of the text), `n_shingles`, `set_id` and `signature` (both null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            sets = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(block.column(1))]
-            sizes, numbers = zip(*sets)
+        for block in blocks(batches, text_at=2):
+            sets = [(len(s), set_id(s), signature(s)) if len(s) else (0, None, None) for s in shingle_sets(block.column(2))]
+            sizes, numbers, signatures = zip(*sets)
             yield pa.RecordBatch.from_arrays(
-                [block.column(0), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64())],
-                names=[id_col, "n_shingles", "set_id"])
+                [block.column(0), block.column(1), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()),
+                 pa.array(signatures, pa.binary())], names=["id", "text_key", "n_shingles", "set_id", "signature"])
 
     kind = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, n_shingles long, set_id long")
+    return df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {kind}, text_key long, n_shingles long, set_id long, signature binary")
 
 
 def _frequencies(df: DataFrame, text_col: str) -> np.ndarray:
@@ -291,20 +292,19 @@ def _family_groups(candidates: DataFrame, found: DataFrame, folder: str) -> Data
     return rows.select(F.explode(keys).alias("key"), "set_id", "known")
 
 
-def _signatures(texts: DataFrame) -> DataFrame:
-    """Rows (set_id, n_shingles, signature) of rows (set_id, n_shingles, text)."""
+def _texts_of(wanted: DataFrame, sets: DataFrame, df: DataFrame, text_col: str, folder: str) -> DataFrame:
+    """One text (set_id, text) for each set in the column `set_id` of `wanted`.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text_at=2):
-            made = pa.array([signature(s) for s in shingle_sets(block.column(2))], pa.binary())
-            yield pa.RecordBatch.from_arrays([block.column(0), block.column(1), made],
-                                             names=["set_id", "n_shingles", "signature"])
-
-    return texts.select("set_id", "n_shingles", "text").mapInArrow(
-        run, "set_id long, n_shingles long, signature binary")
+    The keys of the texts are stored first. Few of them reach the texts as a
+    broadcast; beyond that Spark filters the texts before it shuffles them.
+    """
+    keys = materialize(sets.join(wanted.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("text_key").alias("text_key")), os.path.join(folder, "keys"))
+    texts = df.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).join(keys, "text_key")
+    return materialize(texts.groupBy("set_id").agg(F.first("text").alias("text")), os.path.join(folder, "texts"))
 
 
-def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
+def _candidates(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of each group whose texts must be compared: rows (key, set_id, known, first).
 
     `key` is a number of a cluster of sets and `first` one of them. A cluster found in many groups is listed once.
@@ -332,7 +332,7 @@ def _candidates(groups: DataFrame, texts: DataFrame) -> DataFrame:
         if len(rows) > 1:
             yield clustered(rows)
 
-    return (groups.join(_signatures(texts), "set_id").select("key", "set_id", "known", "n_shingles", "signature")
+    return (groups.join(sets, "set_id").select("key", "set_id", "known", "n_shingles", "signature")
             .repartition(partitions, "key").sortWithinPartitions("key")
             .mapInArrow(run, "key long, set_id long, known long, first long").distinct())
 
@@ -367,16 +367,15 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
             .repartition(partitions, "key").sortWithinPartitions("key").mapInArrow(run, "a long, b long"))
 
 
-def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Columns `node` and `component` of all sets that are similar to another one."""
+def set_components(df: DataFrame, documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Columns `node` and `component` of all sets that are similar to another one; `documents` is document_sets of df."""
     spark = df.sparkSession
     folder = new_run_dir(spark, "signature-join")
     shared = materialize(_shared_tokens(df, text_col), os.path.join(folder, "shared"))
     members = shared.select("set_id").distinct()
-    texts = document_sets(df.select(F.col(text_col).alias("doc_text"), F.col(text_col)), "doc_text", text_col)
-    texts = texts.where("set_id is not null").select("set_id", "n_shingles", F.col("doc_text").alias("text"))
-    texts = materialize(texts.join(members, "set_id", "left_semi").dropDuplicates(["set_id"]),
-                        os.path.join(folder, "texts"))
+    sets = documents.join(members, "set_id", "left_semi").groupBy("set_id", "n_shingles").agg(
+        F.min("text_key").alias("text_key"), F.first("signature").alias("signature"))
+    sets = materialize(sets, os.path.join(folder, "sets"))
 
     # Each set with the smallest one that it shares a token with, in blocks.
     heads = shared.groupBy("token").agg(F.min("set_id").alias("head"))
@@ -386,15 +385,16 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
         "head", "set_id", F.pmod(F.xxhash64("set_id"), F.col("parts")).alias("part"))
     key = F.xxhash64("head", "part").alias("key")
     stars = parts.select(key, "set_id").unionAll(parts.select(key, F.col("head").alias("set_id")).distinct())
-    near = _candidates(stars.withColumn("known", F.col("set_id")), texts).drop("first")
-    near = materialize(_links(near, texts), os.path.join(folder, "near"))
+    near = materialize(_candidates(stars.withColumn("known", F.col("set_id")), sets).drop("first"), os.path.join(folder, "stars"))
+    near = materialize(_links(near, _texts_of(near, sets, df, text_col, os.path.join(folder, "star-texts"))),
+                       os.path.join(folder, "near"))
     found = components(near)
 
     # Sets of similar size that share a token: similar sets are in the same size class or in neighbouring ones, so
     # each set joins its own and the next class.
     size = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / THRESHOLD))
     labelled = shared.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").join(
-        texts.select("set_id", size.alias("size")), "set_id").select(
+        sets.select("set_id", size.alias("size")), "set_id").select(
         "token", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "set_id",
         F.coalesce("component", "set_id").alias("known"))
     # Those not all connected yet, one for each group of sets.
@@ -409,16 +409,18 @@ def set_components(df: DataFrame, text_col: str = "text") -> DataFrame:
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     rest = rest.select(F.xxhash64("token", "size", F.least("own", "other"), F.greatest("own", "other")).alias("key"),
                        "set_id", "known")
-    rest = materialize(_candidates(rest, texts), os.path.join(folder, "candidates"))
-    far = materialize(_links(_family_groups(rest, found, folder), texts), os.path.join(folder, "far"))
+    rest = materialize(_candidates(rest, sets), os.path.join(folder, "candidates"))
+    families = _family_groups(rest, found, folder)
+    far = materialize(_links(families, _texts_of(families, sets, df, text_col, os.path.join(folder, "family-texts"))),
+                      os.path.join(folder, "far"))
     return components(near.unionAll(far))
 
 
 def _with_components(df: DataFrame, id_col: str, text_col: str, folder: str) -> DataFrame:
     """The rows of document_sets with their `component`; sets without any similar one are their own."""
     documents = materialize(document_sets(df, id_col, text_col), os.path.join(folder, "sets"))
-    labels = set_components(df, text_col).withColumnRenamed("node", "set_id")
-    return documents.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    labels = set_components(df, documents, text_col).withColumnRenamed("node", "set_id")
+    return documents.drop("signature").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -428,22 +430,30 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeat; a row without an id belongs to its component but never names it.
     """
     grouped = _with_components(df, id_col, text_col, new_run_dir(df.sparkSession, "near-duplicates"))
-    names = grouped.where("component is not null").groupBy("component").agg(F.min(id_col).alias("component_id"))
+    names = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     return grouped.join(names, "component", "left").select(
-        id_col, "n_shingles", F.coalesce("component_id", id_col).alias("component_id"))
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each near-duplicate component, with all its columns, and every row whose text has no words.
 
     The row with the smallest id stays; rows without an id come last. Ids only
-    choose among near duplicates, so they may be missing or repeat.
+    choose among near duplicates, so they may be missing or repeat. Of rows
+    with equal id and text any one stays.
     """
-    grouped = _with_components(df, id_col, text_col, new_run_dir(df.sparkSession, "one-of-each"))
-    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("set_id").alias("set"))).alias("first")
-    chosen = grouped.where("component is not null").groupBy("component").agg(first).select("first.id", "first.set")
-    rows = document_sets(df.select(F.struct(*df.columns).alias("row"), text_col), "row", text_col)
-    same = (F.col("set_id") == F.col("set")) & F.col(f"row.{id_col}").eqNullSafe(F.col("id"))
-    kept = rows.where("set_id is not null").join(chosen, same, "left_semi").dropDuplicates(["set_id"]).select("row.*")
-    wordless = F.coalesce(F.btrim(F.col(text_col), F.lit(" \t\n\x0b\x0c\r")), F.lit("")) == ""
-    return kept.unionAll(df.where(wordless))
+    folder = new_run_dir(df.sparkSession, "one-of-each")
+    grouped = _with_components(df, id_col, text_col, folder).where("component is not null")
+    # A row is known by its id and text. Equal structs may hold nulls.
+    row = F.struct("id", "text_key")
+    rows = grouped.groupBy("component", row.alias("row")).agg(F.count("*").alias("copies"))
+    order = F.struct(F.col("row.id").isNull(), "row")
+    first = rows.groupBy("component").agg(F.min_by(F.struct("row", "copies"), order).alias("first"), F.sum("copies").alias("n"))
+    # Most rows stand alone. Only the rows that go, and those that stay once out of several equal ones, are looked up.
+    first = first.where("n > 1")
+    out = rows.join(first.select("component", F.col("first.row").alias("kept"), F.col("first.copies").alias("times")), "component").where(
+        "row != kept or times > 1").select("row", (F.col("row") == F.col("kept")).alias("once"))
+    out = materialize(out, os.path.join(folder, "out"))
+    whole = df.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).alias("row"), F.struct(*df.columns).alias("whole"))
+    once = whole.join(out.where("once"), "row", "left_semi").groupBy("row").agg(F.first("whole").alias("whole"))
+    return whole.join(out, "row", "left_anti").select("whole.*").unionAll(once.select("whole.*"))
