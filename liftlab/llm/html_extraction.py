@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -48,7 +49,9 @@ NAMES = ("nav menu navbar breadcrumb breadcrumbs toolbar navigation tabs paginat
          "article content post entry story body main text page articlebody maincontent prose copy")
 _NAME_OF = {word: i for i, words in enumerate(NAMES) for word in words.split()}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Quotes count in a tag only where they begin an attribute's value. Nothing that has matched is tried again.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)
+                        ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>|<[!?][^>]*+>""", re.S | re.X)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in RAW}
@@ -74,6 +77,9 @@ class Node:
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The elements in page order, and the pieces (element, text) in page order; "" is the border of a block."""
     nodes, pieces, stack, at, links = [Node(-1, "root", 0)], [], [0], 0, 0
+    is_open: Counter[str] = Counter()
+    # No tag begins after the last ">", but a comment may.
+    last = max(page.rfind(">"), page.rfind("<!--"))
 
     def add_text(raw: str) -> None:
         if raw:
@@ -88,21 +94,20 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         nonlocal links
         for _ in range(count):
             node = nodes[stack.pop()]
+            is_open[node.tag] -= 1
             links -= node.tag == "a"
             if node.tag not in INLINE:
                 pieces.append((stack[-1], ""))
 
-    while m := _TOKEN.search(page, at):
+    while at <= last and (m := _TOKEN.search(page, at)):
         add_text(page[at:m.start()])
         at = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
-            for up, number in enumerate(reversed(stack[1:]), 1):
-                if nodes[number].tag == tag:
-                    close(up)
-                    break
+            if is_open[tag]:
+                close(next(up for up in range(1, len(stack)) if nodes[stack[-up]].tag == tag))
             continue
         if tag in RAW:
             end = _RAW_END[tag].search(page, at)
@@ -114,11 +119,11 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             continue
         # Elements whose end tag may be left out. Inline ones opened within them end too.
         ends = ("p",) if tag in ENDS_PARAGRAPH else ENDS_ITSELF.get(tag, ())
-        for up, number in enumerate(reversed(stack[1:]), 1):
-            if nodes[number].tag in ends:
+        for up in range(1, len(stack)) if any(is_open[end] for end in ends) else ():
+            if nodes[stack[-up]].tag in ends:
                 close(up)
                 break
-            if nodes[number].tag not in INLINE:
+            if nodes[stack[-up]].tag not in INLINE:
                 break
         node = Node(stack[-1], tag, len(stack))
         for value in _NAMED.findall(m[3]) if m[3] else ():
@@ -132,6 +137,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag not in INLINE:
             pieces.append((stack[-1], ""))
         links += tag == "a"
+        is_open[tag] += 1
         stack.append(len(nodes))
         nodes.append(node)
     add_text(page[at:])
