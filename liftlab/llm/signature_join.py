@@ -46,6 +46,8 @@ THRESHOLD = 75
 COUNTERS = 1 << 17
 # Sets compared in one task's tree.
 BLOCK_SETS = 256
+# Bytes of text whose shingles are made at once; they take some fifty times as much memory.
+BLOCK_BYTES = 1 << 20
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -83,7 +85,7 @@ def document_sets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Per row: id, `text_key` (a hash of the text), `n_shingles`, `set_id` and `signature` (both null without words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text_at=2):
+        for block in blocks(batches, text_at=2, size=BLOCK_BYTES):
             sets = [(len(s), set_id(s), signature(s)) if len(s) else (0, None, None) for s in shingle_sets(block.column(2))]
             sizes, numbers, signatures = zip(*sets)
             yield pa.RecordBatch.from_arrays(
@@ -100,7 +102,7 @@ def _frequencies(df: DataFrame, text_col: str) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
-        for block in blocks(batches, text_at=0):
+        for block in blocks(batches, text_at=0, size=BLOCK_BYTES):
             tokens = np.concatenate([*shingle_sets(block.column(0)), np.zeros(0, np.uint64)])
             counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         seen = np.flatnonzero(counts)
@@ -126,7 +128,7 @@ def _shared_tokens(df: DataFrame, text_col: str) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(place)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text_at=0):
+        for block in blocks(batches, text_at=0, size=BLOCK_BYTES):
             tokens, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for s in shingle_sets(block.column(0)):
                 if len(s):
@@ -347,7 +349,7 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
             return [(numbers[i], numbers[j]) for i, j in tree_links(list(sets), list(known))]
 
         key, rows = None, []
-        for block in blocks(batches, text_at=3):
+        for block in blocks(batches, text_at=3, size=BLOCK_BYTES):
             found = []
             columns = (block.column(i).to_pylist() for i in range(3))
             for k, number, known, tokens in zip(*columns, shingle_sets(block.column(3))):
