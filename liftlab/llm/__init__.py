@@ -4,7 +4,7 @@ Each module holds one operator on a table of texts, pages or vectors:
 
 - html_extraction: main text of web pages (boosted trees over DOM nodes)
 - decontamination: benchmark passages in training documents (SQL functions only)
-- pitman_yor: text log-probability under a hierarchical Pitman-Yor model
+- pitman_yor: text log-probability under a hierarchical Pitman-Yor model of neighbouring words
 - signature_join: groups of near-duplicate documents (signature trees)
 - repeated_spans: passages already seen in an earlier document
 - toxic_spans: toxic documents and the offsets of the toxic words (CRF)

@@ -1,380 +1,333 @@
 """Text scores under a hierarchical Pitman-Yor language model, and under a word-count baseline.
 
-A text's probability is the mean of that under two seatings of the corpus. In
-one, words sit at the tables of a single restaurant, and all words that no
-training text holds share the probability of a new table. The other spells
-texts letter by letter (UTF-8 bytes, A-Z in lower case): words with one blank
-between them, then an end sign. There, every context of up to four bytes is a
-restaurant whose parent is the context without its first byte:
-
-1. Spark counts, over all training texts, which byte follows which context.
-   The most visited contexts become restaurants (parents always before their
-   children), which bounds the model's size.
-2. Gibbs sampling seats the customers: from the longest contexts to the
-   shortest, the number of tables of each byte is drawn given everything else,
-   and each table is a customer of the parent. Several chains run as separate
-   tasks, and their predictive probabilities are averaged.
-3. A spelled text's score is the sum over its bytes, looked up in the longest
-   restaurant that fits.
-
-The baseline adds one to exact counts of whole words. A shuffle by word brings
-these counts, which the word restaurant needs too, to the documents. Words that
-are frequent everywhere are counted apart and sent to all tasks, so no task
-gets a word that every text holds.
+Every word is a restaurant for the words that follow it. All of these share one
+parent, the restaurant without context, and that one's dishes are equally
+likely: the words of the training texts, and one more for all unknown words.
+The probabilities of all next words so sum to one after any word.
+
+1. `_pairs` deals each text's pairs of neighbouring words out to buckets by the
+   first word, so a restaurant is whole in one bucket. Those of frequent words
+   are split by the second word.
+2. `_seatings` draws, by Gibbs sampling, how many tables serve each dish. A
+   bucket samples against a parent of its own; the tables of all buckets are
+   the customers of the common parent.
+3. `_parent` adds these up per dish, seats them, and answers each bucket.
+4. `_scored` turns the pairs into probabilities, the mean over several seatings
+   that were sampled apart, and sums their logarithms per text.
+
+The pairs are shuffled once and read twice. Nothing but the list of frequent
+words passes through Spark's driver.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlab.llm import exchange
 from liftlab.llm.words import BY_SPACE, Words, blocks, mixed
-from liftlab.session import materialize, new_run_dir
-
-CONTEXT = 4
-# Restaurants of the model, and so the size of what each task gets (about 60 MB).
-RESTAURANTS = 32_768
-CHAINS, SWEEPS, BURN_IN = 4, 6, 3
-# Discount by length of the context; the strength is the same everywhere.
-DISCOUNTS, STRENGTH = (0.3, 0.5, 0.65, 0.75, 0.8), 0.5
-WORD_DISCOUNT = 0.6
-END, BLANK = 0xFF, 0x20
-# Texts that suggest which words are frequent. Their counts are exact, whichever are suggested.
-FREQUENT_FROM_TEXTS, FREQUENT_WORDS = 2000, 512
-# Stands for the end sign among word hashes, and for the vocabulary among document ids.
-END_WORD, VOCABULARY = np.uint64(0x7E57), np.iinfo(np.int64).min
-
-
-def _spelled(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts that have words as one byte sequence, where each of them starts in it, and which texts they are."""
-    filled = np.flatnonzero(np.diff(words.first))
-    if not len(filled):
-        return np.zeros(0, np.uint8), np.zeros(0, np.int64), filled
-    stops = np.cumsum(words.end - words.start + 1) - 1
-    out = np.full(stops[-1] + 1, BLANK, np.uint8)
-    letters = np.ones(len(out), dtype=bool)
-    letters[stops] = False
-    inside = np.zeros(len(words.body) + 1, np.int8)
-    inside[words.start] = 1
-    inside[words.end] -= 1
-    lower = np.arange(256, dtype=np.uint8)
-    lower[65:91] += 32
-    out[letters] = lower[words.body[np.cumsum(inside[:-1], dtype=np.int8) == 1]]
-    last = words.first[filled + 1] - 1
-    out[stops[last]] = END
-    return out, np.concatenate([[0], stops[last[:-1]] + 1]), filled
-
-
-def _before(spelled: np.ndarray, starts: np.ndarray, distance: int) -> np.ndarray:
-    """The byte so far before each byte of its text; end signs lie before a text."""
-    result = np.full(len(spelled), END, np.uint8)
-    result[distance:] = spelled[:-distance]
-    for k in range(distance):
-        at = starts + k
-        result[at[at < len(result)]] = END
-    return result
-
-
-def _grams(spelled: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (context, next byte), packed into one number with the next byte lowest, and their counts."""
-    packed = spelled.astype(np.uint64)
-    for k in range(1, CONTEXT + 1):
-        packed |= _before(spelled, starts, k).astype(np.uint64) << np.uint64(8 * k)
-    return np.unique(packed, return_counts=True)
-
-
-def _at_tables(counts: np.ndarray) -> np.ndarray:
-    """log10 of the customers at each known word's table, less the discount; 0 for unknown words."""
-    return np.log10(np.where(counts > 0, counts - WORD_DISCOUNT, 1.0))
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order, starts = exchange.groups(keys)
-    return keys[order[starts[:-1]]], np.add.reduceat(counts[order], starts[:-1]) if len(keys) else counts
-
-
-def _contexts(texts: DataFrame) -> DataFrame:
-    """Rows (length, context, total, next, counts) of all contexts of one byte or more."""
-    buckets = exchange.bucket_count(texts)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for block in blocks(batches, text_at=0):
-            spelled, starts, _ = _spelled(Words(block.column(0), BY_SPACE))
-            new = _grams(spelled, starts)
-            keys, counts = _summed(np.concatenate([keys, new[0]]), np.concatenate([counts, new[1]]))
-            if len(keys) > 4_000_000:
-                yield exchange.packed(mixed(keys >> np.uint64(8) & np.uint64(255)), [keys, counts], buckets)
-                keys, counts = keys[:0], counts[:0]
-        yield exchange.packed(mixed(keys >> np.uint64(8) & np.uint64(255)), [keys, counts], buckets)
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The bucket follows from the byte before, so all longer contexts are complete here.
-        for _, keys, counts in exchange.by_bucket(batches, [np.uint64, np.int64]):
-            for length in range(CONTEXT, 0, -1):
-                keys, counts = _summed(keys & np.uint64((1 << 8 * (length + 1)) - 1), counts)
-                context = keys >> np.uint64(8)
-                starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-                ends = np.append(starts, len(keys)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), length, np.int32)), pa.array(context[starts].astype(np.int64)),
-                     pa.array(np.add.reduceat(counts, starts)),
-                     pa.ListArray.from_arrays(ends, (keys & np.uint64(255)).astype(np.int32)),
-                     pa.ListArray.from_arrays(ends, counts)], names=["length", "context", "total", "next", "counts"])
-
-    return exchange.exchanged(
-        texts, send, receive, "length int, context long, total long, next array<int>, counts array<long>")
-
-
-@dataclass
-class Model:
-    """Restaurants (the empty context first) by number.
-
-    `child` leads from a restaurant and the byte before its context to the
-    longer context's restaurant (or to none, -1), `log` holds log10 of the
-    next byte's probability. Columns are bytes by `symbol`.
-    """
 
-    symbol: np.ndarray
-    child: np.ndarray
-    log: np.ndarray
-
-    def scores(self, words: Words, texts: int) -> np.ndarray:
-        """log10 probability of each text of a block."""
-        result = np.full(texts, float(self.log[max(0, self.child[0, self.symbol[END]]), self.symbol[END]]))
-        spelled, starts, filled = _spelled(words)
-        if len(filled):
-            at, open_ = np.zeros(len(spelled), np.int32), np.arange(len(spelled))
-            for k in range(1, CONTEXT + 1):
-                longer = self.child[at[open_], self.symbol[_before(spelled, starts, k)[open_]]]
-                open_, longer = open_[longer >= 0], longer[longer >= 0]
-                at[open_] = longer
-            result[filled] = np.add.reduceat(self.log[at, self.symbol[spelled]].astype(float), starts)
-        return result
-
-
-def seat(counts: np.ndarray, parent: np.ndarray, length: np.ndarray, seed: int) -> np.ndarray:
-    """Predictive probabilities (restaurant by byte) of one chain, averaged over the sweeps after the burn-in.
-
-    `counts` are the customers that come to a restaurant from texts: those for
-    whom no longer context is a restaurant.
-    """
-    rng, levels = np.random.default_rng(seed), range(length.max(), -1, -1)
-    discount = np.array(DISCOUNTS)[length][:, None]
-    tables, average = (counts > 0).astype(float), 0.0
-    predictive = np.full(counts.shape, 1 / counts.shape[1])
-    for sweep in range(SWEEPS):
-        customers = counts.astype(float)
-        for level in levels:
-            own = np.flatnonzero(length == level)
-            if level:
-                above = predictive[parent[own]]
-            else:
-                above = np.full((1, counts.shape[1]), 1 / counts.shape[1])
-            pull = (STRENGTH + discount[own] * tables[own].sum(axis=1, keepdims=True)) * above
-            guests = customers[own]
-            row, column = np.nonzero(guests)
-            total, pull, d = guests[row, column], pull[row, column], discount[own[row], 0]
-            seated, taken = np.ones(len(total)), np.ones(len(total))
-            open_ = np.flatnonzero(total > 1)
-            while len(open_):
-                # One by one at first, then in groups, as further tables become rare.
-                group = np.minimum(np.where(seated[open_] < 16, 1, seated[open_] // 4), total[open_] - seated[open_])
-                new = pull[open_] / (pull[open_] + seated[open_] - d[open_] * taken[open_])
-                taken[open_] += rng.binomial(group.astype(np.int64), new)
-                seated[open_] += group
-                open_ = open_[seated[open_] < total[open_]]
-            drawn = np.zeros(guests.shape)
-            drawn[row, column] = taken
-            tables[own] = drawn
-            if level:
-                np.add.at(customers, parent[own], drawn)
-        for level in reversed(levels):
-            own = np.flatnonzero(length == level)
-            above = predictive[parent[own]] if level else np.full((1, counts.shape[1]), 1 / counts.shape[1])
-            d, sat = discount[own], tables[own]
-            predictive[own] = (customers[own] - d * sat + (STRENGTH + d * sat.sum(axis=1, keepdims=True)) * above) / (
-                STRENGTH + customers[own].sum(axis=1, keepdims=True))
-        if sweep >= BURN_IN:
-            average = average + predictive / (SWEEPS - BURN_IN)
-    return average
-
-
-def train(texts: DataFrame) -> Model:
-    """A model of the texts in the only column of a table (without texts: all bytes are equally likely)."""
-    # A context has at least as many visits as any longer one, so parents come first.
-    rows = _contexts(texts.where(F.col(texts.columns[0]).isNotNull())).orderBy(
-        F.desc("total"), "length", "context").limit(RESTAURANTS - 1).toArrow().sort_by("length").to_pydict()
-    used = sorted({b for following in rows["next"] for b in following} | {BLANK, END})
-    symbol = np.full(256, len(used), np.int32)
-    symbol[used] = np.arange(len(used))
-    count = len(rows["length"]) + 1
-    visits, child = np.zeros((count, len(used) + 1), np.int64), np.full((count, len(used) + 1), -1, np.int32)
-    parent, length = np.zeros(count, np.int64), np.array([0, *rows["length"]])
-    number = {(0, 0): 0}
-    for i, (size, context, following, n) in enumerate(zip(
-            rows["length"], rows["context"], rows["next"], rows["counts"]), 1):
-        visits[i, symbol[following]] = n
-        number[size, context] = i
-        parent[i] = number[size - 1, context & ((1 << 8 * (size - 1)) - 1)]
-        child[parent[i], symbol[context >> 8 * (size - 1)]] = i
-    visits[0] = visits[length == 1].sum(axis=0)
-    own = visits.copy()
-    np.subtract.at(own, parent[1:], visits[1:])
-
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast((own, parent, length))
+STRENGTH, DISCOUNT = 1.0, 0.8
+CHAINS, SWEEPS = 3, 3
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chain in batch.column(0).to_pylist():
-                table = seat(*shared.value, seed=chain).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["table"])
-
-    total = np.zeros(own.shape)
-    for row in spark.range(0, CHAINS, 1, CHAINS).mapInArrow(run, "table binary").toLocalIterator():
-        total += np.frombuffer(row["table"], np.float32).reshape(own.shape)
-    log = np.log10(total / CHAINS)
-    # The last column is shared by all bytes that no training text has.
-    log[:, -1] -= np.log10(max(1, 256 - len(used)))
-    return Model(symbol, child, log.astype(np.float32))
-
-
-def _word_counts(column: pa.Array, frequent: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a block, the hash of each, and its place among the frequent ones (-1 for others)."""
-    words = Words(column, BY_SPACE)
-    hashes = words.hashes()
-    place = np.searchsorted(frequent, hashes).clip(0, len(frequent) - 1)
-    return words, hashes, np.where(frequent[place] == hashes, place, -1)
-
-
-def _frequent_words(documents: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of frequent words (with the end sign), sorted, and their exact counts in the training rows."""
-    some = documents.select(text_col).limit(FREQUENT_FROM_TEXTS).toArrow().column(0).combine_chunks()
-    words = Words(some, BY_SPACE)
-    found, counts = np.unique(words.hashes(), return_counts=True)
-    frequent = np.unique(np.append(found[np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]], END_WORD))
+# The end sign of a text, which is also the word before its first one.
+END = np.uint64(0x5DEECE66D1234567)
+# Dishes are told apart by the lowest 40 bits of their hash, to halve what is shuffled.
+DISH_BYTES = 5
+DISH = np.uint64((1 << 8 * DISH_BYTES) - 1)
+# Marks the key of a split restaurant among the keys of dishes.
+RESTAURANT = np.uint64(1 << 63)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(frequent), np.int64)
-        for block in blocks(batches, text_at=0):
-            place = _word_counts(block.column(0), frequent)[2]
-            seen += np.bincount(place[place >= 0], minlength=len(frequent))
-            seen[np.searchsorted(frequent, END_WORD)] += block.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(frequent))), pa.array(seen)], names=["at", "n"])
+# A word is frequent from this share of the words on, in the first characters of some texts. This decides where
+# pairs are counted, not what is counted.
+FREQUENT_SHARE, FREQUENT_TEXTS, FREQUENT_CHARS = 1 / 2000, 2000, 2000
+# Texts in a block: the number of one, and whether it is for training, take 16 bits.
+TEXTS = 1 << 15
 
-    rows = documents.where("training").select(text_col).mapInArrow(run, "at long, n long").groupBy("at").agg(
-        F.sum("n").alias("n")).collect()
-    exact = np.zeros(len(frequent), np.int64)
-    for row in rows:
-        exact[row["at"]] = row["n"]
-    return frequent, exact
+PAIRS = "bucket int, block long, texts boolean, data binary"
+MESSAGES = "parent int, bucket int, data binary"
+SUMS = "block long, texts boolean, data binary"
 
 
-def _rare_words(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per id, over its words but the frequent ones: sums `logs` of log10(count + 1) and `seated` of _at_tables, `known` words.
+def _joined(*arrays: np.ndarray) -> bytes:
+    """The arrays one after the other, each with its length in bytes."""
+    return b"".join(part for a in arrays for part in (np.int64(a.nbytes).tobytes(), a.tobytes()))
 
-    The row of id VOCABULARY holds the number of distinct training words in `known`.
-    """
-    buckets = exchange.bucket_count(documents)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text_at=2):
-            words, hashes, place = _word_counts(block.column(2), frequent)
-            ids, training = block.column(0).to_numpy(), block.column(1).to_numpy(zero_copy_only=False)
-            keys, owner, number = [hashes[:0]], [], []
-            for text, (a, b) in enumerate(zip(words.first, words.first[1:])):
-                found, counts = np.unique(hashes[a:b][place[a:b] < 0], return_counts=True)
-                keys.append(found)
-                owner.append(len(found))
-                # The sign tells whether the words count for training.
-                number.append(counts if training[text] else -counts)
-            yield exchange.packed(np.concatenate(keys), [np.repeat(ids, owner), np.concatenate(number).astype(np.int32)],
-                                  buckets)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, ids, number in exchange.by_bucket(batches, [np.int64, np.int32]):
-            order, starts = exchange.groups(keys)
-            seen = np.add.reduceat(np.maximum(number[order], 0).astype(np.int64), starts[:-1])
-            total = np.empty(len(keys), np.int64)
-            total[order] = np.repeat(seen, np.diff(starts))
-            often = np.abs(number)
-            own, place = np.unique(ids, return_inverse=True)
-            logs = np.bincount(place, often * np.log10(total + 1.0))
-            seated = np.bincount(place, often * _at_tables(total))
-            known = np.bincount(place, often * (total > 0)).astype(np.int64)
-            own, known = np.append(own, VOCABULARY), np.append(known, (seen > 0).sum())
-            yield exchange.packed(mixed(own.astype(np.uint64)),
-                                  [own, np.append(logs, 0.0), np.append(seated, 0.0), known], buckets)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, logs, seated, known in exchange.by_bucket(batches, [np.int64, np.float64, np.float64, np.int64]):
-            own, place = np.unique(ids, return_inverse=True)
+
+def _split(data: bytes, *kinds: type) -> list[np.ndarray]:
+    arrays, at = [], 0
+    for kind in kinds:
+        size = int(np.frombuffer(data, np.int64, 1, at)[0])
+        arrays.append(np.frombuffer(data, kind, size // np.dtype(kind).itemsize, at + 8))
+        at += 8 + size
+    return arrays
+
+
+def _columns(rows: pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(rows.column(name).to_pylist() for name in names))
+
+
+def _frequent_words(texts: DataFrame) -> np.ndarray:
+    some = texts.select(F.substring("text", 1, FREQUENT_CHARS)).limit(FREQUENT_TEXTS).toArrow().column(0)
+    found, counts = np.unique(Words(some.combine_chunks(), BY_SPACE).hashes(), return_counts=True)
+    return np.append(found[counts >= max(2, FREQUENT_SHARE * counts.sum())], END)
+
+
+def _neighbours(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word and end sign: the one before, itself, and the number of its text."""
+    hashes, texts = words.hashes(), len(words.texts) - 1
+    before = np.full(len(hashes) + texts, END, np.uint64)
+    after = before.copy()
+    place = np.arange(len(hashes)) + words.text_of_word()
+    before[place + 1], after[place] = hashes, hashes
+    return before, after, np.repeat(np.arange(texts), np.diff(words.first) + 1)
+
+
+def _pairs(documents: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """Rows PAIRS: the pairs of a block of texts that fall into a bucket, and once per block its texts' ids and lengths."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        parts = (batch.slice(k, TEXTS) for batch in batches for k in range(0, batch.num_rows, TEXTS))
+        for part in blocks(parts, text_at=2):
+            words = Words(part.column(2), BY_SPACE)
+            before, after, text = _neighbours(words)
+            training = part.column(1).to_numpy(zero_copy_only=False)
+            split = np.isin(before, frequent)
+            dealt = mixed(np.where(split, before + (after & DISH) * np.uint64(3), before))
+            number = (dealt % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(before, kind="stable")
+            order = order[np.argsort(number[order], kind="stable")]
+            before, after, number = before[order], after[order], number[order]
+            text = (2 * text + training[text]).astype(np.uint16)[order]
+            dishes = after.view(np.uint8).reshape(-1, 8)[:, :DISH_BYTES]
+            ends = np.flatnonzero(np.append(number[1:] != number[:-1], True)) + 1
+            rows = []
+            for a, b in zip(np.append(0, ends[:-1]), ends):
+                firsts = np.flatnonzero(np.append(True, before[a + 1:b] != before[a:b - 1]))
+                rows.append((int(number[a]), False, _joined(
+                    before[a:b][firsts], np.diff(firsts, append=b - a).astype(np.uint32), dishes[a:b], text[a:b])))
+            ids = part.column(0)
+            rows.append(((block + (block >> 32)) % buckets, True, _joined(
+                ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), np.diff(words.first) + 1)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own), pa.array(np.bincount(place, logs)), pa.array(np.bincount(place, seated)),
-                 pa.array(np.bincount(place, known).astype(np.int64))], names=["id", "logs", "seated", "known"])
+                [pa.array([r[0] for r in rows], pa.int32()), pa.array([block] * len(rows), pa.int64()),
+                 pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows], pa.binary())],
+                names=["bucket", "block", "texts", "data"])
+            block += 1
+
+    return documents.mapInArrow(run, PAIRS).repartition(buckets, "bucket")
+
+
+def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Tables that serve a dish, drawn for each number of customers; `pull` is the weight of a new table."""
+    tables, seated = np.minimum(customers, 1).astype(float), np.ones(len(customers))
+    open_ = np.flatnonzero(customers > 1)
+    while len(open_):
+        # One by one at first, then in groups, as further tables become rare.
+        group = np.minimum(np.where(seated[open_] < 16, 1, seated[open_] // 4), customers[open_] - seated[open_])
+        new = pull[open_] / (pull[open_] + seated[open_] - DISCOUNT * tables[open_])
+        tables[open_] += rng.binomial(group.astype(np.int64), new)
+        seated[open_] += group
+        open_ = open_[seated[open_] < customers[open_]]
+    return tables
+
+
+class Bucket:
+    """The distinct pairs of a bucket with their training counts, and tables per seating.
+
+    `restaurant` and `dish` number a pair's words within `restaurants` and
+    `dishes`; `pair` leads from each pair of a text to its distinct one. The
+    same pairs in any order give the same seatings.
+    """
 
-    by_word = exchange.shuffled(documents.mapInArrow(send, exchange.PACKED)).mapInArrow(count, exchange.PACKED)
-    return exchange.shuffled(by_word).mapInArrow(gather, "id long, logs double, seated double, known long")
+    def __init__(self, packets: list[bytes], seed: int):
+        parts = [_split(p, np.uint64, np.uint32, np.uint8, np.uint16) for p in packets]
+        before = np.concatenate([np.zeros(0, np.uint64), *(np.repeat(p[0], p[1]) for p in parts)])
+        after = np.zeros((len(before), 8), np.uint8)
+        after[:, :DISH_BYTES] = np.concatenate([np.zeros(0, np.uint8), *(p[2] for p in parts)]).reshape(-1, DISH_BYTES)
+        self.sizes = [len(p[3]) for p in parts]
+        self.text = np.concatenate([np.zeros(0, np.uint16), *(p[3] for p in parts)])
+        self.restaurants, restaurant = np.unique(before, return_inverse=True)
+        self.dishes, dish = np.unique(after.view(np.uint64).ravel(), return_inverse=True)
+        width = max(1, len(self.dishes))
+        pairs, self.pair = np.unique(restaurant * width + dish, return_inverse=True)
+        self.restaurant, self.dish = pairs // width, pairs % width
+        self.customers = np.bincount(self.pair, self.text & 1, len(pairs))
+        self.visits = self.per_restaurant(self.customers)
+        self.tables = [self._seated(np.random.default_rng([seed, chain])) for chain in range(CHAINS)]
+
+    def per_restaurant(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.restaurant, values, len(self.restaurants))
+
+    def per_dish(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.dish, values, len(self.dishes))
+
+    def _seated(self, rng: np.random.Generator) -> np.ndarray:
+        tables = np.minimum(self.customers, 1)
+        for _ in range(SWEEPS):
+            share = self.per_dish(tables) / max(1.0, tables.sum())
+            pull = (STRENGTH + DISCOUNT * self.per_restaurant(tables)[self.restaurant]) * share[self.dish]
+            tables = seat(self.customers, pull, rng)
+        return tables
+
+    def asked(self, frequent: np.ndarray, parents: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per bucket of the parent: the places of the dishes and of the split restaurants that it adds up."""
+        split = np.flatnonzero(np.isin(self.restaurants, frequent))
+        by_dish = mixed(self.dishes) % np.uint64(parents)
+        by_restaurant = mixed(self.restaurants[split]) % np.uint64(parents)
+        for parent in range(parents):
+            yield parent, np.flatnonzero(by_dish == parent), split[by_restaurant == parent]
+
+
+def _grouped(rows: pa.Table) -> tuple[int, list[tuple[int, bytes]]]:
+    """The bucket of rows PAIRS, and (block, data) of its pairs."""
+    found = [(block, data) for block, texts, data in _columns(rows, "block", "texts", "data") if not texts]
+    return rows.column("bucket")[0].as_py(), found
+
+
+def _seatings(pairs: DataFrame, frequent: np.ndarray, parents: int) -> DataFrame:
+    """Rows MESSAGES from every bucket to every bucket of the parent: keys, tables per seating, and customers."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        number, found = _grouped(rows)
+        bucket = Bucket([data for _, data in found], number)
+        by_dish = [bucket.per_dish(t) for t in bucket.tables]
+        by_restaurant = [bucket.per_restaurant(t) for t in bucket.tables]
+        total, sent = np.array([bucket.customers.sum()]), []
+        for _, dishes, split in bucket.asked(frequent, parents):
+            keys = np.concatenate([bucket.dishes[dishes], bucket.restaurants[split] | RESTAURANT])
+            tables = [np.concatenate([d[dishes], r[split]]).astype(np.uint32) for d, r in zip(by_dish, by_restaurant)]
+            visits = np.concatenate([np.zeros(len(dishes)), bucket.visits[split]]).astype(np.uint32)
+            sent.append(_joined(total, keys, visits, *tables))
+        return pa.table({"parent": pa.array(range(parents), pa.int32()), "bucket": pa.array([number] * parents, pa.int32()),
+                         "data": pa.array(sent, pa.binary())})
+
+    return pairs.groupBy("bucket").applyInArrow(run, MESSAGES)
+
+
+def _parent(messages: DataFrame) -> DataFrame:
+    """Rows MESSAGES back: the answer to each key in the order asked, and this bucket's part of the parent's totals.
+
+    The answer is the customers of a dish less the discount of its tables, and
+    for a split restaurant all its tables and customers.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        number = rows.column("parent")[0].as_py()
+        asked = sorted(_columns(rows, "bucket", "data"))
+        parts = [_split(data, np.float64, np.uint64, np.uint32, *[np.uint32] * CHAINS) for _, data in asked]
+        keys, place = np.unique(np.concatenate([p[1] for p in parts]), return_inverse=True)
+        visits, *tables = (np.bincount(place, np.concatenate([p[k] for p in parts]), len(keys)) for k in range(2, 3 + CHAINS))
+        dish = keys < RESTAURANT
+        known = int((tables[0][dish] > 0).sum())
+        totals, answers = [sum(p[0][0] for p in parts), known], []
+        for chain, customers in enumerate(tables):
+            rng, own = np.random.default_rng([number, chain]), np.where(dish, customers, 0)
+            served = np.minimum(own, 1)
+            for _ in range(SWEEPS):
+                # Dishes are dealt by hash, so this bucket's tables per dish are like those of all.
+                served = seat(own, np.full(len(own), STRENGTH / max(1, known) + DISCOUNT * served.sum() / max(1, known)), rng)
+            totals += [own.sum(), served.sum()]
+            answers.append(customers - DISCOUNT * served)
+        ends = np.cumsum([0, *(len(p[1]) for p in parts)])
+        sent = [_joined(np.array(totals, float), *(a[place[i:j]].astype(np.float32) for a in answers),
+                        visits[place[i:j]]) for i, j in zip(ends, ends[1:])]
+        return pa.table({"parent": rows.column("parent"), "bucket": pa.array([b for b, _ in asked], pa.int32()),
+                         "data": pa.array(sent, pa.binary())})
+
+    return messages.groupBy("parent").applyInArrow(run, MESSAGES)
+
+
+def probabilities(bucket: Bucket, answers: dict[int, bytes], frequent: np.ndarray,
+                  parents: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Per distinct pair its probability, per restaurant its customers, and the training tokens and vocabulary."""
+    parts = {p: _split(data, np.float64, *[np.float32] * CHAINS, np.float64) for p, data in answers.items()}
+    tokens = int(next(iter(parts.values()))[0][0])
+    totals = sum(p[0] for p in parts.values())
+    vocabulary, visits = int(totals[1]), bucket.visits.copy()
+    places = list(bucket.asked(frequent, parents))
+    for parent, dishes, split in places:
+        visits[split] = parts[parent][-1][len(dishes):]
+    result = np.zeros(len(bucket.dish))
+    for chain, tables in enumerate(bucket.tables):
+        customers, served = totals[2 + 2 * chain:4 + 2 * chain]
+        share, taken = np.zeros(len(bucket.dishes)), bucket.per_restaurant(tables)
+        for parent, dishes, split in places:
+            answer = parts[parent][1 + chain]
+            share[dishes], taken[split] = answer[:len(dishes)], answer[len(dishes):]
+        share = (share + (STRENGTH + DISCOUNT * served) / (vocabulary + 1)) / (STRENGTH + customers)
+        at = bucket.restaurant
+        result += (bucket.customers - DISCOUNT * tables + (STRENGTH + DISCOUNT * taken[at]) * share[bucket.dish]) / (
+            STRENGTH + visits[at]) / CHAINS
+    return result, visits, tokens, vocabulary
+
+
+def _scored(pairs: DataFrame, answers: DataFrame, frequent: np.ndarray, parents: int) -> DataFrame:
+    """Rows SUMS: per block and bucket the sums over each text's pairs, and the blocks' texts with the training tokens."""
+
+    def run(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        number, found = _grouped(rows)
+        bucket = Bucket([data for _, data in found], number)
+        probability, visits, tokens, vocabulary = probabilities(
+            bucket, dict(_columns(answered, "parent", "data")), frequent, parents)
+        score = np.log10(probability)[bucket.pair]
+        # Each word, and the start of a text in place of its end, comes first in exactly one pair.
+        visits = visits[bucket.restaurant[bucket.pair]]
+        base = np.log10((visits + 1) / (tokens + vocabulary + 1))
+        blocks_, texts, sent, at = [], [], [], 0
+        for (block, _), size in zip(found, bucket.sizes):
+            part = slice(at, at + size)
+            text, place = np.unique(bucket.text[part] >> 1, return_inverse=True)
+            blocks_.append(block)
+            texts.append(False)
+            sent.append(_joined(text, np.bincount(place, visits[part] > 0).astype(np.uint32),
+                                *(np.bincount(place, v[part]).astype(np.float32) for v in (base, score))))
+            at += size
+        for block, is_texts, data in _columns(rows, "block", "texts", "data"):
+            if is_texts:
+                blocks_.append(block)
+                texts.append(True)
+                sent.append(data + _joined(np.array([tokens])))
+        return pa.table({"block": pa.array(blocks_, pa.int64()), "texts": pa.array(texts, pa.bool_()),
+                         "data": pa.array(sent, pa.binary())})
+
+    return pairs.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(run, SUMS)
+
+
+def _text_rows(rows: pa.Table) -> pa.Table:
+    """One row per text of a block from its rows SUMS."""
+    parts = sorted(_columns(rows, "texts", "data"), reverse=True)
+    ids, valid, n_tokens, tokens = _split(parts[0][1], np.int64, np.bool_, np.int64, np.int64)
+    known, base, score = (np.zeros(len(ids)) for _ in range(3))
+    for _, data in parts[1:]:
+        text, *sums = _split(data, np.uint16, np.uint32, np.float32, np.float32)
+        for total, part in zip((known, base, score), sums):
+            total[text] += part
+    return pa.table({"id": pa.array(ids, mask=~valid), "n_tokens": n_tokens, "n_known": known.astype(np.int64),
+                     "train_tokens": np.full(len(ids), tokens[0]), "base_score": base, "score": score})
 
 
 def score_documents(df: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: n_tokens, n_known, train_tokens, base_score and score (log10 probabilities of the text).
+    """Per row: the id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities of the text).
 
-    `training` is the SQL condition of the rows to learn from. Tokens are the
-    words and one end sign; null texts have only that. Ids are whole numbers,
-    and rows that repeat an id, or have none, must be copies.
+    `training` is the SQL condition of the rows to learn from (null: not one of
+    them). Tokens are the words and one end sign; null texts have only that.
+    Ids are whole numbers and may be missing or repeat: each row is scored by
+    itself. An empty table gives an empty result, and without training rows all
+    tokens are unknown.
     """
-    documents = df.select(F.coalesce(F.col(id_col).cast("long"), F.lit(VOCABULARY + 1)).alias("id"),
-                          F.coalesce(F.expr(training), F.lit(False)).alias("training"),
+    documents = df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
                           F.coalesce(text_col, F.lit("")).alias("text"))
-    model = train(documents.where("training").select("text"))
-    frequent, counts = _frequent_words(documents, "text")
-    shared = df.sparkSession.sparkContext.broadcast((model, frequent, counts))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, counts = shared.value
-        end = np.searchsorted(frequent, END_WORD)
-        logs, seated = np.log10(counts + 1.0), _at_tables(counts)
-        for block in blocks(batches, text_at=2):
-            words, _, place = _word_counts(block.column(2), frequent)
-            text, often = words.text_of_word()[place >= 0], place[place >= 0]
-            size = block.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [block.column(0), block.column(1), pa.array(np.diff(words.first) + 1),
-                 pa.array(np.bincount(text, logs[often], size) + logs[end]),
-                 pa.array(np.bincount(text, seated[often], size) + seated[end]),
-                 pa.array(np.bincount(text, counts[often] > 0, size).astype(np.int64) + int(counts[end] > 0)),
-                 pa.array(model.scores(words, size))],
-                names=["id", "training", "n_tokens", "often_logs", "often_seated", "often_known", "spelled"])
-
-    folder = new_run_dir(df.sparkSession, "pitman-yor")
-    scored = materialize(documents.mapInArrow(
-        run, "id long, training boolean, n_tokens long, often_logs double, often_seated double, often_known long, "
-        "spelled double"),
-        os.path.join(folder, "scored"))
-    rare = materialize(_rare_words(documents, frequent), os.path.join(folder, "rare"))
-    tokens = scored.where("training").agg(F.sum("n_tokens")).first()[0] or 0
-    distinct = rare.where(F.col("id") == int(VOCABULARY)).agg(F.sum("known")).first()[0] or 0
-    vocabulary = distinct + int((counts > 0).sum())
-    log10 = lambda number: float(np.log10(max(number, 1e-300)))
-    joined = scored.join(rare.where(F.col("id") != int(VOCABULARY)), "id", "left").select(
-        F.when(F.col("id") != int(VOCABULARY + 1), F.col("id")).alias(id_col), "n_tokens", "spelled",
-        (F.col("often_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        (F.col("often_logs") + F.coalesce("logs", F.lit(0.0))).alias("logs"),
-        (F.col("often_seated") + F.coalesce("seated", F.lit(0.0))).alias("seated"))
-    new_table = log10(STRENGTH + WORD_DISCOUNT * vocabulary)
-    by_word = (F.col("seated") + (F.col("n_tokens") - F.col("n_known")) * new_table
-               - F.col("n_tokens") * log10(STRENGTH + tokens))
-    least, most = F.least(by_word, "spelled"), F.greatest(by_word, "spelled")
-    return joined.select(
-        id_col, "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * log10(tokens + vocabulary + 1)).alias("base_score"),
-        (most + F.log10((1 + F.pow(F.lit(10.0), least - most)) / 2)).alias("score"))
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = _frequent_words(documents)
+    pairs = _pairs(documents, frequent, buckets)
+    answers = _parent(_seatings(pairs, frequent, buckets))
+    sums = _scored(pairs, answers, frequent, buckets)
+    return sums.groupBy("block").applyInArrow(
+        _text_rows, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    ).withColumnRenamed("id", id_col)
