@@ -4,14 +4,16 @@ Three formats are matched as they stand: assignments such as `password=...`,
 access keys (`AKIA...`) and long hexadecimal runs. Other strings of 20 or more
 key characters without a blank go through a battery of tests:
 
-- the encoding is inferred (hexadecimal, base32 or base64) and gives each
-  character a value;
+- the encoding is inferred: the smallest alphabet with all characters of the
+  string. It gives each character a value, and each group of characters the
+  share that chance would give it;
 - the values must look uniform: a chi-squared test of their spread, a runs
   test and a serial-correlation test, none of which may reject chance;
-- the string must not look written: people switch seldom between lower case,
-  upper case, digits and signs, random strings at almost every step. The
-  binomial tail of the number of switches is a p-value that only long strings
-  can make small.
+- the string must not look written. Written strings prefer some characters, so
+  their chi-squared statistic grows with their length, and they seldom switch
+  between lower case, upper case, digits and signs, so they have few runs. How
+  far a string is from both gives one p-value, which only long strings can
+  make small.
 
 The p-values of a document's strings are controlled together (weighted
 Benjamini-Hochberg, longer strings weighing more), so a text with thousands of
@@ -34,9 +36,13 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 MIN_RANDOM = 20
-# Share of positions where the character class changes in written strings.
-WRITTEN_SWITCHES = 0.2
-FALSE_DISCOVERY_RATE = 1e-3
+# Share of positions where written strings change between upper case, lower case, digits and signs: in strings of
+# one case and digits, and in those of an alphabet with all of them, such as paths and names in mixed case.
+WRITTEN_SWITCHES, MIXED_SWITCHES = 0.08, 0.3
+# Letters by how common they are in writing, and the shares of these groups, and of digits and signs, in written strings.
+LETTERS = ("etaoinsr", "hldcumfp", "gwybvkxjqz")
+WRITTEN_LETTERS = (0.6, 0.25, 0.1, 0.05)
+FALSE_DISCOVERY_RATE = 2e-3
 # A uniformity test rejects chance below this p-value.
 CHANCE_LEVEL = 1e-3
 
@@ -53,6 +59,8 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{%d,}" % MIN_RAND
 
 _HEX_CHARS = "0123456789abcdef"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_UPPER36 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+_LOWER36 = _UPPER36.lower()
 _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 
@@ -60,22 +68,21 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def _values(text: str) -> tuple[np.ndarray, int]:
-    """Character values under the inferred encoding, and the size of its alphabet."""
-    body = text.rstrip("=")
-    if not body.strip("-") or set(body.lower()) <= set(_HEX_CHARS + "-"):
+def _values(text: str) -> tuple[np.ndarray, str]:
+    """Character values under the inferred encoding, and its alphabet."""
+    body = text.replace("=", "")
+    if set(body.lower()) <= set(_HEX_CHARS + "-"):
         alphabet, body = _HEX_CHARS, body.lower().replace("-", "")
-    elif set(body) <= set(_BASE32):
-        alphabet = _BASE32
     else:
-        alphabet, body = _BASE64, body.replace("-", "+").replace("_", "/").replace("=", "")
-    return np.array([alphabet.index(c) for c in body], dtype=float), len(alphabet)
+        body = body.replace("-", "+").replace("_", "/")
+        alphabet = next(a for a in (_BASE32, _UPPER36, _LOWER36, _BASE64) if set(body) <= set(a))
+    return np.array([alphabet.index(c) for c in body], dtype=float), alphabet
 
 
 def looks_uniform(text: str) -> bool:
     """Whether chance explains the spread, the runs and the serial correlation of the characters."""
-    values, size = _values(text)
-    n = len(values)
+    values, alphabet = _values(text)
+    n, size = len(values), len(alphabet)
     if n < MIN_RANDOM - 4:
         return False
     groups = 4 if size == 16 else 8
@@ -96,19 +103,30 @@ def looks_uniform(text: str) -> bool:
             and _two_sided(correlation * math.sqrt(n)) >= CHANCE_LEVEL)
 
 
+def _groups(characters: str) -> np.ndarray:
+    """How many characters are common, less common and rare letters, and digits or signs."""
+    letters = [sum(c in some for c in characters.lower()) for some in LETTERS]
+    return np.array([*letters, len(characters) - sum(letters)], dtype=float)
+
+
 def written_p_value(text: str) -> float:
-    """Chance that a written string switches its character class at least as often as this one."""
-    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in text]
-    n = len(kinds) - 1
-    switches = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    mean, p = n * WRITTEN_SWITCHES, switches / n
-    if switches <= mean:
+    """Chance that a written string is as evenly spread, and has as many runs, as this one."""
+    values, alphabet = _values(text)
+    n = len(values)
+    if n < 2:
         return 1.0
-    # Chernoff bound of the binomial tail: never smaller than the tail itself.
-    divergence = p * math.log(p / WRITTEN_SWITCHES)
-    if p < 1:
-        divergence += (1 - p) * math.log((1 - p) / (1 - WRITTEN_SWITCHES))
-    return math.exp(-n * divergence)
+    body = "".join(alphabet[int(v)] for v in values)
+    chance, seen, written = _groups(alphabet) / len(alphabet), _groups(body) / n, np.array(WRITTEN_LETTERS)
+    if alphabet == _HEX_CHARS:
+        # Only numbers are written with these characters.
+        chance, seen, written = (np.array([g[:3].sum(), g[3]]) for g in (chance, seen, np.eye(4)[3]))
+    distance = lambda shares: math.sqrt(n * float(((shares - chance) ** 2 / chance).sum()))
+    spread_z = distance(written) - distance(seen)
+    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in body]
+    usual = MIXED_SWITCHES if alphabet == _BASE64 else WRITTEN_SWITCHES
+    switches = sum(a != b for a, b in zip(kinds, kinds[1:]))
+    runs_z = (switches - (n - 1) * usual) / math.sqrt((n - 1) * usual * (1 - usual))
+    return 0.5 * math.erfc((spread_z + runs_z) / 2)
 
 
 def _discoveries(p_values: list[float], weights: list[int]) -> set[int]:
