@@ -42,6 +42,14 @@ def test_csv_keeps_long_and_non_ascii_text(spark, scratch_dir):
     assert back[0].user_agent == agent
 
 
+def test_csv_of_one_partition_is_written_as_files_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 3)
+    df = spark.range(10).select(F.col("id").alias("event_id")).coalesce(1)
+    csv_io.write_csv(df, scratch_dir)
+    assert len(glob.glob(os.path.join(scratch_dir, "*.csv"))) == 4
+    assert_same_rows(rows_of(csv_io.read_csv(spark, scratch_dir, df.schema)), rows_of(df), "ids")
+
+
 def test_csv_columns_are_bound_by_name(spark, scratch_dir):
     files = {"a.csv": "user_id,experiment_id,variant,assigned_at\nU1,e1,control,2026-03-01T00:00:00Z\n",
              "b.csv": 'assigned_at,variant,"user_id",experiment_id\n,treatment,U2,e1\n'}
