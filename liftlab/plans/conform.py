@@ -1,7 +1,7 @@
 """Cleaning the raw tables into analysis-ready ones.
 
 Ids and labels are repaired, each key keeps one row, and rows that no
-experiment can use are set aside with the reason. One pass over a table writes
+experiment can use are set aside with the reason. One pass over a table marks
 its usable and its quarantined rows; the keys are settled on the usable ones.
 Stored under the run folder: `clean/<table>` and `quarantine/<table>`.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.times import parse_time
 from liftlab.operators.versions import earliest_rows
-from liftlab.session import run_concurrently
+from liftlab.session import materialize, run_concurrently
 from liftlab.sources.repairs import repaired_rows, repaired_text
 from liftlab.sources.schemas import TIME_TEXT_COLUMNS
 from liftlab.sources.tables import RawTables
@@ -52,19 +52,19 @@ def marked_rows(table: str, raw: RawTables) -> DataFrame:
 def conform_table(table: str, raw: RawTables, folder: str) -> DataFrame:
     """Stores a table's clean and quarantined rows; returns its row counts (one row, not yet computed)."""
     spark = getattr(raw, table).sparkSession
-    split, clean = os.path.join(folder, "split", table), os.path.join(folder, "clean", table)
-    marked = marked_rows(table, raw)
-    marked.withColumn("usable", F.col("reason").isNull()).write.mode("overwrite").partitionBy("usable").parquet(split)
-    stored = spark.read.schema(f"{marked.schema.toDDL()}, usable boolean").parquet(split)
-    usable = stored.where("usable").drop("usable", "reason", "repaired")
+    clean = os.path.join(folder, "clean", table)
+    # Both kinds of rows go to the same files: a folder for each would have every task sort its rows.
+    stored = materialize(marked_rows(table, raw), os.path.join(folder, "marked", table))
+    usable = stored.where("reason is null").drop("reason", "repaired")
     # Rows that tie are told apart by their content, so a rerun keeps the same ones.
     rest = F.struct(*[c for c in usable.columns if c not in KEYS[table]])
-    earliest_rows(usable, KEYS[table], [*_first_in_line(table), rest]).write.mode("overwrite").parquet(clean)
-    stored.where("not usable").drop("usable", "repaired").write.mode("overwrite").parquet(
+    # Keys seldom repeat: dealt by key first, rows are sorted once, in small parts.
+    earliest_rows(usable.repartition(*KEYS[table]), KEYS[table], [*_first_in_line(table), rest]).write.mode("overwrite").parquet(clean)
+    stored.where("reason is not null").drop("repaired").write.mode("overwrite").parquet(
         os.path.join(folder, "quarantine", table))
     kept = spark.read.parquet(clean).agg(F.count("*")).scalar()
     return stored.agg(F.count("*").alias("rows"), F.count_if("repaired").alias("repaired"),
-                      F.count_if(~F.col("usable")).alias("quarantined")).select(
+                      F.count("reason").alias("quarantined")).select(
         F.lit(table).alias("table_name"), "rows", "repaired", "quarantined",
         (F.col("rows") - F.col("quarantined") - kept).alias("duplicates"), kept.alias("kept"))
 

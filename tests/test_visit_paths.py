@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlab.operators import inference, model, sessions, visit_paths
@@ -134,6 +135,14 @@ def test_cleaned_tables(spark, scratch_dir):
         assert sorted(map(str, stored("clean", table).collect())) == sorted(map(str, stored("clean", table, "b").collect()))
 
 
+def test_cleaning_sorts_no_input_split(spark, scratch_dir, monkeypatch):
+    """A write into a folder per value has every task sort its rows, with all of them in memory."""
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    raw = raw_tables(spark, frame(spark, "funnel_events", [(1, "u1", "s", "search", None, at(1), None), (2, None, "s", "search", None, at(1), None)]))
+    got = {r.table_name: r.kept for r in conform.conform_tables(raw, scratch_dir).collect()}
+    assert got == {"shoppers": 3, "arm_assignments": 0, "funnel_events": 1, "checkout_orders": 0}
+
+
 @pytest.fixture()
 def nights(spark) -> RawTables:
     """Twelve shoppers who arrive over four nights, with profiles, assignments and purchases known at different times."""
