@@ -85,16 +85,19 @@ def store_bad_time_rows(tables: dict[str, DataFrame], folder: str) -> dict[str,
 
 
 def split_by_times(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Stores each table's rows in two parts, bad_time=false and bad_time=true, in one pass; returns the bad rows.
+    """Stores each table's rows in two parts, bad_time=false and bad_time=true; returns the bad rows.
 
-    Bad rows hold an unreadable or implausibly early time text.
+    Bad rows hold an unreadable or implausibly early time text. Each part is
+    written on its own: one write into both folders would have every task sort
+    all its rows.
     """
-    def split(name: str, df: DataFrame) -> DataFrame:
-        path = os.path.join(folder, name)
-        df.withColumn("bad_time", quality.has_bad_time(name)).write.mode("overwrite").partitionBy("bad_time").parquet(path)
-        return df.sparkSession.read.schema(f"{df.schema.toDDL()}, bad_time boolean").parquet(path).where("bad_time").drop("bad_time")
+    def part(name: str, bad: bool) -> DataFrame:
+        is_bad = quality.has_bad_time(name)
+        return materialize(tables[name].where(is_bad if bad else ~is_bad), os.path.join(folder, name, f"bad_time={str(bad).lower()}"))
 
-    return run_concurrently({name: (lambda n=name: split(n, tables[n])) for name, cols in TIME_TEXT_COLUMNS.items() if cols})
+    names = [name for name, cols in TIME_TEXT_COLUMNS.items() if cols]
+    parts = run_concurrently({(name, bad): (lambda n=name, b=bad: part(n, b)) for name in names for bad in (False, True)})
+    return {name: parts[name, True] for name in names}
 
 
 def load_warehouse(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, DataFrame]:

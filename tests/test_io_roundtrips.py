@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlab.operators import inference, model, quality
@@ -160,6 +161,13 @@ def test_upserted_table_is_current_after_every_batch(spark, scratch_dir):
             assert {r.order_id: r.status for r in upserts.current_table(spark, scratch_dir).collect()} == table
 
 
+def test_storing_rows_with_bad_times_sorts_nothing(spark, data_root, scratch_dir, monkeypatch):
+    """A write into a folder per value has every task sort its rows, with all of them in memory."""
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    raw = load_raw_tables(spark, f"{data_root}/odd").as_dict()
+    assert pipeline.split_by_times(raw, scratch_dir)["funnel_events"].count() > 0
+
+
 def test_rows_with_bad_times_lie_beside_the_clean_ones(spark, data_root, scratch_dir):
     raw = load_raw_tables(spark, f"{data_root}/odd").as_dict()
     bad = pipeline.split_by_times(raw, scratch_dir)
