@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftlab.functions.times import MICROS_PER_HOUR, parse_plausible_time, utc_date
 from liftlab.operators.versions import first_receipts
+from liftlab.session import dealt_by
 
 # Lateness buckets by lag between event time and first receipt.
 LATENESS_UNKNOWN = "unknown"
@@ -31,11 +32,16 @@ def late_arrivals(funnel_events: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(funnel_events: DataFrame) -> DataFrame:
-    """Per UTC arrival day: rows, first receipts, redeliveries and exact copies."""
-    whole = (funnel_events.groupBy(*funnel_events.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per UTC arrival day: rows, first receipts, redeliveries and exact copies.
+
+    Rows are dealt by event before they are compared, so no task holds all the
+    different rows of an input split.
+    """
+    whole = (dealt_by(funnel_events, "event_id", "received_at")
+             .groupBy(*funnel_events.columns).agg(F.count(F.lit(1)).alias("_n"))
              .groupBy(utc_date("received_at").alias("received_date"))
              .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("_distinct")))
-    firsts = (funnel_events.groupBy("event_id").agg(F.min("received_at").alias("received_at"))
+    firsts = (dealt_by(funnel_events.select("event_id", "received_at"), "event_id").groupBy("event_id").agg(F.min("received_at").alias("received_at"))
               .groupBy(utc_date("received_at").alias("received_date"))
               .agg(F.count(F.lit(1)).alias("new_events")))
     df = whole.join(firsts, "received_date", "left")

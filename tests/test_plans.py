@@ -29,10 +29,10 @@ PLANNED_JOBS = [
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -75,3 +75,14 @@ def test_busy_shoppers_are_split_in_the_join(spark, data_root, name):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name", ["duplicate_deliveries"])
+def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name):
+    """Nearly all event ids differ, so a task that combined its input split would hold or sort all of it."""
+    lines = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")), "simple").splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "event_id#" in line]
+    assert scans
+    for i in scans:
+        dealt = max(k for k in range(i) if "Exchange hashpartitioning(event_id#" in lines[k])
+        assert not [line for line in lines[dealt:i] if "Aggregate" in line or "Sort" in line]
