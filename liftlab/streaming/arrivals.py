@@ -77,13 +77,13 @@ def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:
 def event_time_batch(batch: DataFrame, batch_id: int, root: str, lateness: str) -> None:
     """Per batch and event hour: rows that came within the allowance; and the latest arrival of the batch.
 
+    The batch has each event's hour as window_start (null if it has no readable time) and its received_at.
     A redelivery within the allowance counts again.
 
     An event is too late when it was received after its hour's end plus the
     allowance. That depends on the event alone, never on the batch it is in.
     """
-    hour = utc_hour(parse_plausible_time("event_at"))
-    timed = batch.select(hour.alias("window_start"), "received_at").where("window_start IS NOT NULL")
+    timed = batch.where("window_start IS NOT NULL")
     in_time = F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {lateness}")
     write_batch(timed.where(in_time).groupBy("window_start").agg(F.count(F.lit(1)).alias("events")),
                 os.path.join(root, "hours"), batch_id)
@@ -109,7 +109,8 @@ def closed_windows(spark: SparkSession, root: str, lateness: str = DEFAULT_LATEN
 
 def stream_event_time_windows(events: DataFrame, root: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Counts events by event hour to the end of the stream and returns the closed hours."""
-    q = (events.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    q = (events.select(utc_hour(parse_plausible_time("event_at")).alias("window_start"), "received_at").writeStream
+         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .foreachBatch(per_batch(lambda df, bid: event_time_batch(df, bid, root, lateness)))
          .trigger(availableNow=True).start())
     run_to_end(q)

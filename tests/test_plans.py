@@ -9,6 +9,8 @@ import os
 import pytest
 
 from liftlab.plans import jobs
+from liftlab.streaming import arrivals
+from liftlab.streaming.feeds import per_batch
 
 PLANNED_JOBS = [
     "user_funnel", "funnel_summary", "experiment_summary", "segment_results", "daily_experiment_results",
@@ -86,3 +88,15 @@ def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name)
     for i in scans:
         dealt = max(k for k in range(i) if "Exchange hashpartitioning(event_id#" in lines[k])
         assert not [line for line in lines[dealt:i] if "Aggregate" in line or "Sort" in line]
+
+
+@pytest.mark.parametrize("name, module, columns", [
+    ("streaming_event_time_windows", arrivals, [{"window_start", "received_at"}])])
+def test_streams_keep_only_the_columns_they_use(spark, data_root, monkeypatch, name, module, columns):
+    seen = []
+
+    def noted(handler):
+        return per_batch(lambda batch, batch_id: (seen.append(set(batch.columns)), handler(batch, batch_id)))
+    monkeypatch.setattr(module, "per_batch", noted)
+    getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert seen == columns
