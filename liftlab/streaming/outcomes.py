@@ -156,11 +156,11 @@ def start_flag_merge(events: DataFrame, store: OutcomeStore, arm_assignments: Da
     spark = events.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flags = model.event_flags(batch.select("user_id", "event_name"))
+        flags = model.event_flags(batch)
         write_batch(flags, store.flags, batch_id)
         stored = spark.read.parquet(batch_folder(store.flags, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"events-{batch_id:010d}")
-    return (events.writeStream.option("checkpointLocation", store.checkpoint("flags"))
+    return (events.select("user_id", "event_name").writeStream.option("checkpointLocation", store.checkpoint("flags"))
             .foreachBatch(per_batch(handle)).trigger(availableNow=True).start())
 
 
@@ -170,10 +170,11 @@ def start_order_merge(orders: DataFrame, store: OutcomeStore, arm_assignments: D
     spark = orders.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("order_id", "user_id", "revenue", "updated_at"), store.orders, batch_id)
+        write_batch(batch, store.orders, batch_id)
         stored = spark.read.parquet(batch_folder(store.orders, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"orders-{batch_id:010d}")
-    return (orders.writeStream.option("checkpointLocation", store.checkpoint("orders"))
+    return (orders.select("order_id", "user_id", "revenue", "updated_at").writeStream
+            .option("checkpointLocation", store.checkpoint("orders"))
             .foreachBatch(per_batch(handle)).trigger(availableNow=True).start())
 
 

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from liftlab.plans import jobs
-from liftlab.streaming import arrivals
+from liftlab.streaming import arrivals, outcomes
 from liftlab.streaming.feeds import per_batch
 
 PLANNED_JOBS = [
@@ -91,7 +91,8 @@ def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name)
 
 
 @pytest.mark.parametrize("name, module, columns", [
-    ("streaming_event_time_windows", arrivals, [{"window_start", "received_at"}])])
+    ("streaming_event_time_windows", arrivals, [{"window_start", "received_at"}]),
+    ("streaming_funnel_summary", outcomes, [{"user_id", "event_name"}, {"order_id", "user_id", "revenue", "updated_at"}])])
 def test_streams_keep_only_the_columns_they_use(spark, data_root, monkeypatch, name, module, columns):
     seen = []
 
