@@ -67,7 +67,8 @@ def hourly_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_arrivals(events: DataFrame, root: str) -> DataFrame:
     spark = events.sparkSession
-    q = (events.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoint"))
+    q = (events.select("event_id", "received_at", "event_name").writeStream
+         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
          .foreachBatch(per_batch(lambda df, bid: hourly_arrivals_batch(spark, df, bid, root)))
          .trigger(availableNow=True).start())
     run_to_end(q)
