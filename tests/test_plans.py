@@ -93,7 +93,8 @@ def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name)
 @pytest.mark.parametrize("name, module, columns", [
     ("streaming_event_time_windows", arrivals, [{"window_start", "received_at"}]),
     ("streaming_hourly_arrivals", arrivals, [{"event_id", "received_at", "event_name"}]),
-    ("streaming_funnel_summary", outcomes, [{"user_id", "event_name"}, {"order_id", "user_id", "revenue", "updated_at"}])])
+    ("streaming_funnel_summary", outcomes, [{"user_id", "event_name"}, {"order_id", "user_id", "revenue", "updated_at"}]),
+    ("streaming_user_outcomes", outcomes, [{"user_id", "event_name"}, {"order_id", "user_id", "revenue", "updated_at"}])])
 def test_streams_keep_only_the_columns_they_use(spark, data_root, monkeypatch, name, module, columns):
     seen = []
 
