@@ -79,7 +79,7 @@ def test_busy_shoppers_are_split_in_the_join(spark, data_root, name):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("name", ["duplicate_deliveries"])
+@pytest.mark.parametrize("name", ["duplicate_deliveries", "top_event_users"])
 def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name):
     """Nearly all event ids differ, so a task that combined its input split would hold or sort all of it."""
     lines = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")), "simple").splitlines()
