@@ -72,21 +72,28 @@ def order_visit_credit(checkout_orders: DataFrame, visits: DataFrame) -> DataFra
 
 
 def visit_next_steps(uf: DataFrame, funnel_events: DataFrame) -> DataFrame:
-    """Per experiment and arm, which event follows each kind of event in a visit, and how often none does."""
-    events = first_receipts(funnel_events.select("event_id", "received_at", "session_id", "user_id", "event_name", "event_at"))
-    owners = events.groupBy("session_id").agg(F.min("user_id").alias("user_id")).where("user_id is not null")
-    timed = events.select("session_id", "event_id", "event_name", parse_plausible_time("event_at").alias("at")).where(
-        "at is not null and event_name is not null").withColumn("hour", utc_hour("at"))
-    within = Window.partitionBy("session_id", "hour").orderBy("at", "event_id")
-    steps = timed.select("session_id", "hour", "event_name", F.lead("event_name").over(within).alias("next"))
-    # The last event of an hour is followed by the first one of the visit's next hour with events.
-    later = Window.partitionBy("session_id").orderBy("hour")
-    hours = timed.groupBy("session_id", "hour").agg(F.min_by("event_name", F.struct("at", "event_id")).alias("first")).select(
-        "session_id", "hour", F.lead("first").over(later).alias("following"))
-    counted = (steps.groupBy("session_id", "hour", "event_name", "next").agg(F.count("*").alias("times"))
-               .join(hours, ["session_id", "hour"])
-               .select("session_id", "event_name", F.coalesce("next", "following").alias("next_event_name"), "times")
-               .join(owners, "session_id").groupBy("user_id", "event_name", "next_event_name").agg(F.sum("times").alias("times")))
+    """Per experiment and arm, which event follows each kind of event in a visit, and how often none does.
+
+    Events without a time or name follow nothing, but may name the visit's
+    shopper. They are kept under their hour of receipt, after the others.
+    """
+    at = F.when(F.col("event_name").isNotNull(), parse_plausible_time("event_at"))
+    events = first_receipts(funnel_events.select("event_id", "received_at", "session_id", "user_id", "event_name", at.alias("at")))
+    rows = events.select("session_id", "user_id", "event_id", "at", F.when(F.col("at").isNotNull(), F.col("event_name")).alias("event_name"),
+                         utc_hour(F.coalesce("at", "received_at")).alias("hour"))
+    within = Window.partitionBy("session_id", "hour").orderBy(F.col("at").isNull(), "at", "event_id")
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = rows.select("session_id", "hour", "event_name", F.lead("event_name").over(within).alias("next"),
+                        F.first("event_name").over(whole).alias("first"), F.min("user_id").over(whole).alias("user_id"))
+    # The last event of an hour is followed by the first one of the visit's next hour with events: from the latest
+    # hour back, an hour's last event comes before the hour's other rows and looks at the rows already passed.
+    back = Window.partitionBy("session_id").orderBy(F.desc("hour"), F.col("next").isNotNull(), F.col("event_name").isNull())
+    following = F.last("first", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, -1))
+    owner = F.min("user_id").over(back.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = (steps.groupBy("session_id", "hour", "event_name", "next", "first", "user_id").agg(F.count("*").alias("times"))
+               .select("event_name", F.coalesce("next", following).alias("next_event_name"), owner.alias("user_id"), "times")
+               .where("event_name is not null and user_id is not null")
+               .groupBy("user_id", "event_name", "next_event_name").agg(F.sum("times").alias("times")))
     arms = uf.select("experiment_id", "user_id", "variant")
     totals = (counted.join(arms, "user_id").groupBy("experiment_id", "variant", "event_name", "next_event_name")
               .agg(F.sum("times").alias("times")))

@@ -79,7 +79,7 @@ def test_busy_shoppers_are_split_in_the_join(spark, data_root, name):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-@pytest.mark.parametrize("name", ["duplicate_deliveries", "top_event_users"])
+@pytest.mark.parametrize("name", ["duplicate_deliveries", "top_event_users", "visit_next_steps", "late_arrivals"])
 def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name):
     """Nearly all event ids differ, so a task that combined its input split would hold or sort all of it."""
     lines = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")), "simple").splitlines()
@@ -90,6 +90,12 @@ def test_events_are_dealt_out_before_repeats_are_removed(spark, data_root, name)
         assert not [line for line in lines[dealt:i] if "Aggregate" in line or "Sort" in line]
 
 
+def test_next_steps_read_the_events_of_visits_once(spark, data_root):
+    plan = _plan(jobs.visit_next_steps(spark, os.path.join(data_root, "sf0.001")))
+    # The other read is for the shoppers' outcomes.
+    assert plan.count("funnel_events.parquet") == 2
+
+
 @pytest.mark.parametrize("name, module, columns", [
     ("streaming_event_time_windows", arrivals, [{"window_start", "received_at"}]),
     ("streaming_hourly_arrivals", arrivals, [{"event_id", "received_at", "event_name"}]),

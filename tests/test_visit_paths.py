@@ -82,6 +82,14 @@ def test_next_steps_cross_hours(spark):
                    ("product_view", "product_view"): (1, 50.0), ("product_view", "search"): (1, 50.0)}
 
 
+def test_events_without_time_or_name_only_name_the_shopper_of_a_visit(spark):
+    rows = [(1, None, "s", "search", text(1, 9), at(1, 9), None), (2, "u", "s", "purchase", "soon", at(1, 10), None),
+            (3, None, "s", None, text(1, 9, 5), at(1, 9, 5), None), (4, None, "s", "product_view", text(1, 12), at(1, 12), None),
+            (5, None, "t", "search", text(1, 9), at(1, 9), None)]
+    got = visit_paths.visit_next_steps(arms(spark, [("e", "u", "control")]), frame(spark, "funnel_events", rows)).collect()
+    assert {(r.event_name, r.next_event_name, r.times) for r in got} == {("search", "product_view", 1), ("product_view", None, 1)}
+
+
 def test_visits_without_a_shopper_are_found_through_guest_ids(spark):
     named = {"direct": ["U1", " u1 "], "via-g1": ["g1"], "also-g1": ["G1", "U1"], "chain-a": ["g2"], "chain-b": ["g2", "g3"],
              "chain-c": ["g3", "U2"], "two": ["U1", "U2"], "shared-a": ["g4", "U1"], "shared-b": ["g4", "U2"], "shared-c": ["g4"],
