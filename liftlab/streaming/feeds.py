@@ -58,7 +58,8 @@ def per_batch(handler):
     The batch is persisted while the handler runs its several actions on it
     and released afterwards; a lost executor recomputes it from the source.
     Every action reads all that is persisted, so the stream should carry only
-    the columns that its handler uses.
+    the columns that its handler uses. A handler with a single action on the
+    batch releases it before that action.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

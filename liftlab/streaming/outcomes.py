@@ -156,7 +156,8 @@ def start_flag_merge(events: DataFrame, store: OutcomeStore, arm_assignments: Da
     spark = events.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flags = model.event_flags(batch)
+        # One pass over the batch: kept rows would only make its largest task read more than the files hold.
+        flags = model.event_flags(batch.unpersist())
         write_batch(flags, store.flags, batch_id)
         stored = spark.read.parquet(batch_folder(store.flags, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"events-{batch_id:010d}")
@@ -170,7 +171,7 @@ def start_order_merge(orders: DataFrame, store: OutcomeStore, arm_assignments: D
     spark = orders.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store.orders, batch_id)
+        write_batch(batch.unpersist(), store.orders, batch_id)
         stored = spark.read.parquet(batch_folder(store.orders, batch_id))
         refresh_touched(spark, store, arm_assignments, shoppers, stored, f"orders-{batch_id:010d}")
     return (orders.select("order_id", "user_id", "revenue", "updated_at").writeStream

@@ -109,3 +109,16 @@ def test_streams_keep_only_the_columns_they_use(spark, data_root, monkeypatch, n
     monkeypatch.setattr(module, "per_batch", noted)
     getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     assert seen == columns
+
+
+def test_outcome_streams_read_each_batch_from_its_files(spark, data_root, monkeypatch):
+    """Each batch is read once, so keeping its rows in memory would only add to the largest task."""
+    plans, write = [], outcomes.write_batch
+
+    def noted(df, store, batch_id):
+        plans.append(_plan(df))
+        write(df, store, batch_id)
+    monkeypatch.setattr(outcomes, "write_batch", noted)
+    jobs.streaming_user_outcomes(spark, os.path.join(data_root, "sf0.001"))
+    assert len(plans) == 2
+    assert not [plan for plan in plans if "InMemory" in plan]
